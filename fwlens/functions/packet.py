@@ -50,8 +50,12 @@ def dest_port_after(after_dpt: Column) -> Column:
 
 
 def dont_fragment(message: Column) -> Column:
-    """True when ``DF`` stands as a whole white-space-delimited token."""
-    return F.coalesce(message.rlike(r"(?:^|\s)DF(?:\s|\z)"), F.lit(False))
+    """True when ``DF`` stands as a whole white-space-delimited token.
+
+    A plain substring test runs first, so most lines never reach the pattern.
+    """
+    token = message.contains("DF") & message.rlike(r"(?:^|\s)DF(?:\s|\z)")
+    return F.coalesce(token, F.lit(False))
 
 
 def is_ipv6(source_col: Column) -> Column:
