@@ -87,7 +87,10 @@ def outcome() -> Column:
 
 
 def classify_lines(
-    lines: DataFrame, manifest: DataFrame, only: ChosenExport | None = None
+    lines: DataFrame,
+    manifest: DataFrame,
+    only: ChosenExport | None = None,
+    deliveries: DataFrame | None = None,
 ) -> DataFrame:
     """Every chosen line once, with its ``outcome`` and parsed fields.
 
@@ -109,7 +112,7 @@ def classify_lines(
     hash aggregation whose map-side half already drops the copies within
     each task, however many copies one line has.
     """
-    parsed = with_parsed_fields(with_fields(chosen_lines(lines, manifest, only)))
+    parsed = with_parsed_fields(with_fields(chosen_lines(lines, manifest, only, deliveries)))
     parsed = parsed.withColumn("outcome", outcome())
     rejected = F.col("outcome").isin(*REJECT_REASONS)
     values = F.struct(

@@ -48,7 +48,7 @@ def validate_registry(registry: DataFrame) -> DataFrame:
         .when(ipv4.has_host_bits(F.col("network"), F.col("prefix_len")), "host_bits")
         .when(copies > 1, "duplicate")
         .when(
-            F.coalesce(strip_ws(F.col("asn_country_code")) != "", F.lit(False)) & F.col("error").isNotNull(),
+            F.coalesce(F.col("asn_country_code") != "", F.lit(False)) & F.col("error").isNotNull(),
             "conflict",
         )
     )

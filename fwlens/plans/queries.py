@@ -349,7 +349,7 @@ def load_activity(spark: SparkSession, tables_dir: str, store_root: str | None =
     """Load legacy history and every export into a (new) store; return the activity table."""
     t = _tables(spark, tables_dir)
     store = Store(spark, store_root or work_dir(spark, "load_activity"))
-    full_run.load_activity(store, t, _classified(t))
+    full_run.load_activity(store, t)
     return store.activity.read()
 
 
@@ -357,7 +357,7 @@ def reload_export(spark: SparkSession, tables_dir: str, batch: str | None = None
     """Load everything, then load one export again; return the whole activity table."""
     t = _tables(spark, tables_dir)
     store = Store(spark, store_root or work_dir(spark, "reload_export"))
-    full_run.load_activity(store, t, _classified(t))
+    full_run.load_activity(store, t)
     chosen = exports.choose_export(t.manifest, batch)
     if chosen is not None:
         again = parse.classify_lines(t.lines, t.manifest, only=chosen)

@@ -4,6 +4,10 @@ Order: parse all exports -> load activity (and rejects) -> register new
 sources in the lookup table -> resolve pending sources -> write the ten
 reports and the run summary.
 
+The run is incremental: only exports whose latest delivery changed since
+the last run are parsed, and everything after the load reads the stored
+activity table (one or two columns of it), never the raw text again.
+
 Restart safety comes from determinism plus replace-style writes:
 
 * packet ids are line numbers, so a recomputed batch is byte-for-byte the
@@ -41,19 +45,48 @@ def run_fingerprint(manifest: DataFrame) -> str:
     return f"{n:x}h{h & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def load_activity(store: Store, tables: FirewallTables, classified: DataFrame, include_legacy: bool = True) -> None:
-    """Create the activity and rejects tables if absent and load every export's latest delivery.
+def exports_to_load(store: Store, manifest: DataFrame) -> DataFrame:
+    """``export_name, delivery_id`` of exports whose latest delivery is not loaded yet."""
+    latest = latest_deliveries(manifest).select("export_name", "delivery_id")
+    loaded = store.loaded_deliveries()
+    if loaded is None:
+        return latest
+    return latest.join(loaded, ["export_name", "delivery_id"], "left_anti")
+
+
+def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = True) -> None:
+    """Create the activity and rejects tables if absent and load what changed.
 
-    The legacy history is imported once, as batch ``legacy``.
+    Only exports whose latest delivery differs from the one they were last
+    loaded from are parsed; each replaces its partition (an export whose
+    latest delivery has no packets is emptied). The legacy history is
+    imported once, as batch ``legacy``. The loaded deliveries are recorded
+    last, so a stop before that point simply reloads the same exports.
     """
     activity, rejects = store.activity, store.rejects
     activity.create_if_absent()
     rejects.create_if_absent()
     if include_legacy and LEGACY_BATCH not in activity.batches():
         activity.replace_batches(legacy.import_legacy_activity(tables.history))
-    exports = latest_deliveries(tables.manifest).select(F.col("export_name").alias("batch_id"))
-    activity.replace_batches(parse.packets_of(classified), loaded=exports)
-    rejects.replace_batches(parse.rejects_of(classified), loaded=exports)
+    todo = exports_to_load(store, tables.manifest).persist()
+    try:
+        classified = parse.classify_lines(tables.lines, tables.manifest, deliveries=todo)
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batches = todo.select(F.col("export_name").alias("batch_id"))
+            activity.replace_batches(parse.packets_of(classified), loaded=batches)
+            rejects.replace_batches(parse.rejects_of(classified), loaded=batches)
+        finally:
+            classified.unpersist()
+    finally:
+        todo.unpersist()
+    latest = latest_deliveries(tables.manifest).select("export_name", "delivery_id")
+    write_table(latest, store.loaded_path)
+
+
+def export_packets(store: Store) -> DataFrame:
+    """Stored packets of every export (the legacy history left out)."""
+    return store.activity.read().where(F.col("batch_id") != F.lit(LEGACY_BATCH))
 
 
 def refresh_lookup(store: Store, tables: FirewallTables, packets: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
@@ -82,14 +115,10 @@ def incremental_run(tables: FirewallTables, store_root: str, run_id: str | None
     store = Store(spark, store_root)
     run_id = run_id or run_fingerprint(tables.manifest)
 
-    classified = parse.classify_lines(tables.lines, tables.manifest).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        load_activity(store, tables, classified)
-        packets = parse.packets_of(classified)
-        registered, final = refresh_lookup(store, tables, packets, run_id)
-        write_table(lookup.run_summary(packets, registered), store.run_summary_path)
-    finally:
-        classified.unpersist()
+    load_activity(store, tables)
+    packets = export_packets(store)
+    registered, final = refresh_lookup(store, tables, packets, run_id)
+    write_table(lookup.run_summary(packets, registered), store.run_summary_path)
 
     activity = store.activity.read()
     newest = newest_export(tables.manifest)

@@ -81,13 +81,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def chosen_lines(lines: DataFrame, manifest: DataFrame, only: ChosenExport | None = None) -> DataFrame:
+def chosen_lines(
+    lines: DataFrame,
+    manifest: DataFrame,
+    only: ChosenExport | None = None,
+    deliveries: DataFrame | None = None,
+) -> DataFrame:
     """Raw lines of each export's latest delivery, tagged with ``export_name``.
 
     With ``only``, the lines are restricted to that export's delivery by a
-    literal filter that is pushed down to the scan. Copies are not yet removed.
+    literal filter that is pushed down to the scan. With ``deliveries``
+    (``export_name, delivery_id``), only those deliveries are read, as an
+    incremental load does. Copies are not yet removed.
     """
     chosen = latest_deliveries(manifest).select("delivery_id", "export_name")
+    if deliveries is not None:
+        chosen = deliveries.select("delivery_id", "export_name")
     if only is not None:
         lines = lines.where(F.col("delivery_id") == F.lit(only.delivery_id))
         chosen = chosen.where(F.col("export_name") == F.lit(only.export_name))

@@ -5,6 +5,7 @@ Layout under one store folder::
     activity/batch_id=<export>/...   packets, one partition per export (and 'legacy')
     rejects/batch_id=<export>/...    lines set aside by the parser
     lookup/v00000001_<run>_<step>/   complete lookup snapshots, newest wins
+    loaded_deliveries/               the delivery each export was loaded from
     reports/<name>/                  one table per chart report
     run_summary/                     counts of the last run
 
@@ -205,6 +206,16 @@ class Store:
     def lookup(self) -> LookupSnapshots:
         return LookupSnapshots(self.spark, f"{self.root}/lookup")
 
+    @property
+    def loaded_path(self) -> str:
+        return f"{self.root}/loaded_deliveries"
+
+    def loaded_deliveries(self) -> DataFrame | None:
+        """``export_name, delivery_id`` of the delivery each export was last loaded from."""
+        if not path_exists(self.spark, f"{self.loaded_path}/_SUCCESS"):
+            return None
+        return self.spark.read.schema("export_name string, delivery_id bigint").parquet(self.loaded_path)
+
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 

@@ -46,3 +46,12 @@ def sf0001() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="fwlens-test-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder

@@ -13,8 +13,17 @@ SQL = reference_sql()
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, sf001, name):
-    df = getattr(q, name)(spark, sf001)
-    cols, expected = duck_rows(sf001, SQL[name])
+    check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    check(spark, odd_dir, name)
+
+
+def check(spark, folder, name):
+    df = getattr(q, name)(spark, folder)
+    cols, expected = duck_rows(folder, SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = rows_of(df)
     assert len(got) == len(expected)

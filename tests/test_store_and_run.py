@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from fwlens.operators import lookup, parse, registry
+from fwlens.operators import lookup, registry
 from fwlens.plans import run as full_run
 from fwlens.sources.store import LookupSnapshots, Store
 from fwlens.sources.tables import FirewallTables
@@ -41,15 +41,19 @@ def test_reload_replaces_batch_and_empty_redelivery_clears_it(spark, tmp_path):
     first = make_inputs(spark, str(tmp_path / "in1"), with_redelivery=False)
     store = Store(spark, str(tmp_path / "store"))
     t1 = FirewallTables(spark, first)
-    full_run.load_activity(store, t1, parse.classify_lines(t1.lines, t1.manifest))
+    full_run.load_activity(store, t1)
     assert batch_counts(store.activity.read()) == {"a.csv": 2, "b.csv": 1}
-    full_run.load_activity(store, t1, parse.classify_lines(t1.lines, t1.manifest))
+    files_before = sorted(os.listdir(str(tmp_path / "store" / "activity" / "batch_id=b.csv")))
+    full_run.load_activity(store, t1)
     once = sorted(store.activity.read().collect())
     assert batch_counts(store.activity.read()) == {"a.csv": 2, "b.csv": 1}
+    # Nothing changed, so nothing was parsed or rewritten.
+    assert sorted(os.listdir(str(tmp_path / "store" / "activity" / "batch_id=b.csv"))) == files_before
     second = make_inputs(spark, str(tmp_path / "in2"), with_redelivery=True)
     t2 = FirewallTables(spark, second)
-    full_run.load_activity(store, t2, parse.classify_lines(t2.lines, t2.manifest))
+    full_run.load_activity(store, t2)
     assert batch_counts(store.activity.read()) == {"b.csv": 1}
+    assert sorted(os.listdir(str(tmp_path / "store" / "activity" / "batch_id=b.csv"))) == files_before
     assert sorted(r for r in once if r["batch_id"] == "b.csv") == sorted(store.activity.read().collect())
 
 
@@ -82,9 +86,8 @@ def test_incremental_run_is_repeatable_and_survives_a_stop(spark, tmp_path):
     # A run stopped right after registering sources, then run again.
     store = Store(spark, str(tmp_path / "stopped"))
     run_id = full_run.run_fingerprint(tables.manifest)
-    classified = parse.classify_lines(tables.lines, tables.manifest)
-    full_run.load_activity(store, tables, classified)
-    store.lookup.write(lookup.register_sources(tables.lookup, parse.packets_of(classified)), run_id, "registered")
+    full_run.load_activity(store, tables)
+    store.lookup.write(lookup.register_sources(tables.lookup, full_run.export_packets(store)), run_id, "registered")
     resumed = full_run.incremental_run(tables, str(tmp_path / "stopped"))
     assert sorted(resumed.lookup.collect()) == expected_lookup
     assert sorted(resumed.reports.collect()) == expected_reports
