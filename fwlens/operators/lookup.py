@@ -99,8 +99,13 @@ def source_countries(packets: DataFrame, lookup: DataFrame, *keys: str) -> DataF
 
 
 def lookup_status_counts(lookup: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Lookup rows per status that their country label encodes."""
+    """Lookup rows per status that their country label encodes.
+
+    Rows are counted per label first, so the join with the country names
+    sees one row per distinct label, however many sources share one.
+    """
     names = country_codes.select(F.col("name").alias("country"), F.lit(True).alias("is_name")).distinct()
+    per_label = lookup.groupBy("country").agg(F.count("*").alias("rows"))
     c = F.col("country")
     status = (
         F.when(c.isNull(), "pending")
@@ -112,9 +117,9 @@ def lookup_status_counts(lookup: DataFrame, country_codes: DataFrame) -> DataFra
         .otherwise("other")
     )
     return (
-        lookup.join(names, "country", "left")
+        per_label.join(names, "country", "left")
         .groupBy(status.alias("status"))
-        .agg(F.count("*").alias("rows"))
+        .agg(F.sum("rows").cast("long").alias("rows"))
     )
 
 

@@ -168,3 +168,32 @@ def approx_port_heavy_hitters(activity: DataFrame, share: float = 0.01) -> DataF
     counts = with_port.groupBy("dpt").agg(F.count("*").alias("approx_hits"))
     total = with_port.agg(F.count("*").alias("n")).first()["n"]
     return counts.where(F.col("approx_hits") >= F.lit(total * share))
+
+
+def top_sources(activity: DataFrame, lookup: DataFrame, k: int | None = 15) -> DataFrame:
+    """The busiest sources: packets, distinct ports, first and last date, country label.
+
+    Distinct ports are counted through ``(source, dpt)`` groups, so a scanner
+    that hits every port still contributes at most one row per port per
+    task before the per-source step.
+    """
+    per_source = activity.groupBy("source").agg(
+        F.count("*").alias("packets"),
+        F.count_distinct("dpt").alias("ports"),
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+    )
+    ranked = top_k(per_source, [F.col("packets").desc(), F.col("source").asc()], k)
+    return (
+        ranked.join(lookup.select("source", "country"), "source", "left")
+        .select("source", "packets", "ports", "first_date", "last_date", "country")
+        .orderBy(F.col("packets").desc(), F.col("source").asc())
+    )
+
+
+def daily_activity(activity: DataFrame) -> DataFrame:
+    """Packets and distinct sources per export and event date, in date order."""
+    counts = activity.groupBy("batch_id", "event_date").agg(
+        F.count("*").alias("packets"), F.count_distinct("source").alias("sources")
+    )
+    return counts.orderBy("batch_id", "event_date")

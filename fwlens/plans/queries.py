@@ -323,6 +323,17 @@ def approx_port_heavy_hitters(spark: SparkSession, tables_dir: str, share: float
     return reports.approx_port_heavy_hitters(_all_activity(_tables(spark, tables_dir)), share)
 
 
+def top_sources(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """The sources with the most packets across all activity, for follow-up on scanners."""
+    t = _tables(spark, tables_dir)
+    return reports.top_sources(_all_activity(t), t.lookup, k)
+
+
+def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packets and distinct sources per export and day across all activity."""
+    return reports.daily_activity(_all_activity(_tables(spark, tables_dir)))
+
+
 # ---- reports after a full run's lookup refresh -----------------------------
 
 def refreshed_top_countries(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:

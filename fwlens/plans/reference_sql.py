@@ -423,6 +423,17 @@ SELECT alpha2, name, problem FROM (
          WHEN name IS NULL OR trim(name) = '' THEN 'no_name' END AS problem
   FROM country_codes) WHERE problem IS NOT NULL"""
 
+TOP_SOURCES = _with(ACTIVITY) + """
+SELECT s.source, s.packets, s.ports, s.first_date, s.last_date, l.country FROM (
+  SELECT source, count(*) AS packets, count(DISTINCT dpt) AS ports,
+         min(event_date) AS first_date, max(event_date) AS last_date
+  FROM activity GROUP BY source ORDER BY packets DESC, source ASC LIMIT 15) s
+LEFT JOIN source_lookup l ON l.source = s.source"""
+
+DAILY_ACTIVITY = _with(ACTIVITY) + """
+SELECT batch_id, event_date, count(*) AS packets, count(DISTINCT source) AS sources
+FROM activity GROUP BY batch_id, event_date ORDER BY batch_id, event_date"""
+
 _QUERIES = {
     "scan_export_lines": SCAN_EXPORT_LINES,
     "latest_deliveries": LATEST_DELIVERIES,
@@ -480,6 +491,8 @@ _QUERIES = {
     "incremental_run": INCREMENTAL_RUN,
     "register_sources": REGISTER_SOURCES,
     "refresh_countries": REFRESH_COUNTRIES,
+    "top_sources": TOP_SOURCES,
+    "daily_activity": DAILY_ACTIVITY,
     "load_activity": LOAD_ACTIVITY,
     "reload_export": LOAD_ACTIVITY,
 }
