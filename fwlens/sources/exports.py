@@ -128,13 +128,16 @@ def with_fields(chosen: DataFrame) -> DataFrame:
 
 
 def scan_export_lines(lines: DataFrame, manifest: DataFrame, only: ChosenExport | None = None) -> DataFrame:
-    """Non-blank lines of each export's latest delivery, split into CSV fields, copies removed."""
+    """Non-blank lines of each export's latest delivery, split into CSV fields, copies removed.
+
+    Copies share their key and text, so a hash ``distinct`` over the row
+    removes them, partially on the map side.
+    """
     return (
         with_fields(chosen_lines(lines, manifest, only))
         .where(~F.col("blank"))
-        .drop("blank")
-        .dropDuplicates(LINE_KEY)
         .select("delivery_id", "line_no", "export_name", "dow", "odate", "message", "extra", "n_fields")
+        .distinct()
     )
 
 

@@ -25,7 +25,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fwlens import schemas
@@ -182,6 +181,11 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a table that an existing relational database keeps (for example the older job's)."""
+    return spark.read.jdbc(url=url, table=table, properties=properties or {})
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "overwrite") -> None:
     """Copy a table into a relational database over JDBC (batched inserts per partition)."""
     df.write.jdbc(url=url, table=table, mode=mode, properties=properties or {})
@@ -231,8 +235,3 @@ class Store:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
-
-    def empty_activity(self) -> DataFrame:
-        return self.spark.createDataFrame([], schemas.ACTIVITY).select(
-            *[F.col(c) for c in schemas.ACTIVITY_COLUMNS]
-        )
