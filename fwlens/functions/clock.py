@@ -71,7 +71,11 @@ def time_from_clock(clock: Column) -> Column:
     pm = F.upper(F.substring(clock, -2, 2)) == "PM"
     hour24 = (hour % 12) + F.when(pm, 12).otherwise(0)
     valid = hour.between(1, 12) & minute.between(0, 59) & second.between(0, 59)
-    text = F.format_string("%02d:%02d:%02d.%s", hour24, minute, second, F.rpad(fraction, 6, "0"))
+
+    def two(n: Column) -> Column:
+        return F.lpad(n.cast("string"), 2, "0")
+
+    text = F.concat(two(hour24), F.lit(":"), two(minute), F.lit(":"), two(second), F.lit("."), F.rpad(fraction, 6, "0"))
     return F.when(valid, text)
 
 
