@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,13 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def batches(self) -> list[str]:
-        """Batch ids that currently have a partition folder."""
+        """Batch ids that currently have a partition folder.
+
+        Spark writes special characters of a partition value as ``%XX``
+        escapes in the folder name; they are decoded here.
+        """
         names = list_dir_names(self.spark, self.path)
-        return [n[len("batch_id="):] for n in names if n.startswith("batch_id=")]
+        return [unquote(n[len("batch_id="):]) for n in names if n.startswith("batch_id=")]
 
     def replace_batches(self, rows: DataFrame, loaded: DataFrame | None = None) -> None:
         """Overwrite the partitions of the batches in ``rows``; leave all others.

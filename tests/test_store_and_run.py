@@ -118,3 +118,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_batches_with_special_characters_are_replaced_and_emptied(spark, tmp_path):
+    from fwlens.schemas import ACTIVITY
+    from fwlens.sources.store import PartitionedTable
+
+    table = PartitionedTable(spark, str(tmp_path / "t"), ACTIVITY)
+    d = dt.date(2024, 3, 1)
+    odd_name = "fw 01:a=b%c/d.csv"
+    row = (1, "Friday", d, "01:00:00.000000", "P", "TCP", "1.1.1.1", 22, False, None)
+    table.replace_batches(spark.createDataFrame([row + (odd_name,), row + ("plain.csv",)], ACTIVITY))
+    assert sorted(table.batches()) == sorted([odd_name, "plain.csv"])
+    loaded = spark.createDataFrame([(odd_name,)], "batch_id string")
+    table.replace_batches(spark.createDataFrame([], ACTIVITY), loaded=loaded)
+    assert [r["batch_id"] for r in table.read().collect()] == ["plain.csv"]
