@@ -156,82 +156,99 @@ def import_legacy_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- sources and countries ------------------------------------------------
 
 def distinct_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sources of every export's packets."""
     return lookup.distinct_sources(_packets(_tables(spark, tables_dir)))
 
 
 def new_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packet sources the lookup table does not know yet."""
     t = _tables(spark, tables_dir)
     return lookup.new_sources(_packets(t), t.lookup)
 
 
 def pending_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup rows never looked up, or failed with a retryable HTTP error."""
     return lookup.pending_lookups(_tables(spark, tables_dir).lookup)
 
 
 def pending_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup rows without a country after registering new sources."""
     t = _tables(spark, tables_dir)
     return lookup.pending_count(lookup.register_sources(t.lookup, _packets(t)))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packets, distinct sources and sources still without a country."""
     t = _tables(spark, tables_dir)
     packets = _packets(t)
     return lookup.run_summary(packets, lookup.register_sources(t.lookup, packets))
 
 
 def batch_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export: packets, distinct sources and sources new to the lookup table."""
     t = _tables(spark, tables_dir)
     return lookup.batch_run_summary(_packets(t), t.lookup)
 
 
 def registry_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookup source's most specific containing registry network."""
     t = _tables(spark, tables_dir)
     return registry.registry_match(t.lookup, t.registry)
 
 
 def error_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short country label of each failed registry answer."""
     return registry.error_labels(_tables(spark, tables_dir).registry)
 
 
 def code_to_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registry answer's code, its country name and the label to store."""
     t = _tables(spark, tables_dir)
     return registry.code_to_name(t.registry, t.country_codes)
 
 
 def resolve_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The new country label of each pending lookup source."""
     t = _tables(spark, tables_dir)
     return registry.resolve_countries(lookup.pending_lookups(t.lookup), t.registry, t.country_codes)
 
 
 def validate_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows that would make a match wrong or ambiguous."""
     return registry.validate_registry(_tables(spark, tables_dir).registry)
 
 
 def validate_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code list rows that are malformed, repeated or nameless."""
     return registry.validate_country_codes(_tables(spark, tables_dir).country_codes)
 
 
 def lookup_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup rows per status their country label encodes."""
     t = _tables(spark, tables_dir)
     return lookup.lookup_status_counts(t.lookup, t.country_codes)
 
 
 def lookup_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sources with no lookup row, with packets and dates."""
     t = _tables(spark, tables_dir)
     return lookup.lookup_coverage(_all_activity(t), t.lookup)
 
 
 def invalid_source_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packet sources that are not valid dotted IPv4 addresses."""
     return lookup.invalid_source_addresses(_packets(_tables(spark, tables_dir)))
 
 
 def activity_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every packet with its source's country label."""
     t = _tables(spark, tables_dir)
     keyed = parse.packets_with_keys(_classified(t)).select("delivery_id", "line_no", "batch_id", "source")
     return lookup.with_country(keyed, t.lookup).select("delivery_id", "line_no", "batch_id", "source", "country")
 
 
 def unresolved_sources(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
+    """Sources behind one export's unresolved labels, with their packets."""
     t = _tables(spark, tables_dir)
     return reports.unresolved_sources(_batch_packets(t, batch), t.lookup)
 
@@ -239,23 +256,28 @@ def unresolved_sources(spark: SparkSession, tables_dir: str, batch: str | None =
 # ---- reports for one export -----------------------------------------------
 
 def latest_top_ports(spark: SparkSession, tables_dir: str, batch: str | None = None, k: int = 15) -> DataFrame:
+    """Destination ports hit most in one export (default: the newest)."""
     return reports.top_ports(_batch_packets(_tables(spark, tables_dir), batch), k)
 
 
 def latest_top_hostnames(spark: SparkSession, tables_dir: str, batch: str | None = None, k: int = 15) -> DataFrame:
+    """Host names seen most in one export, compared exactly."""
     return reports.top_hostnames(_batch_packets(_tables(spark, tables_dir), batch), k)
 
 
 def latest_policy_usage(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
+    """Packets per firewall rule in one export, the default rule included."""
     return reports.policy_usage(_batch_packets(_tables(spark, tables_dir), batch))
 
 
 def latest_top_countries(spark: SparkSession, tables_dir: str, batch: str | None = None, k: int = 15) -> DataFrame:
+    """Country labels with the most packets in one export."""
     t = _tables(spark, tables_dir)
     return reports.top_countries(_batch_packets(t, batch), t.lookup, k)
 
 
 def latest_unresolved_countries(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
+    """Packets per unresolved label in one export."""
     t = _tables(spark, tables_dir)
     return reports.unresolved_countries(_batch_packets(t, batch), t.lookup)
 
@@ -263,34 +285,41 @@ def latest_unresolved_countries(spark: SparkSession, tables_dir: str, batch: str
 # ---- reports for every export in one job ----------------------------------
 
 def batch_top_ports(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """Top destination ports of every export, in one job."""
     return reports.top_ports(_packets(_tables(spark, tables_dir)), k, BATCH).select("batch_id", "dpt", "hits")
 
 
 def batch_top_hostnames(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """Top host names of every export, in one job."""
     return reports.top_hostnames(_packets(_tables(spark, tables_dir)), k, BATCH).select("batch_id", "hostname", "hits")
 
 
 def batch_policy_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule usage of every export, in one job."""
     return reports.policy_usage(_packets(_tables(spark, tables_dir)), BATCH).select("batch_id", "policy", "hits")
 
 
 def batch_top_countries(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """Top country labels by packets of every export, in one job."""
     t = _tables(spark, tables_dir)
     return reports.top_countries(_packets(t), t.lookup, k, BATCH).select("batch_id", "country", "hits")
 
 
 def batch_unresolved_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unresolved labels by packets of every export, in one job."""
     t = _tables(spark, tables_dir)
     return reports.unresolved_countries(_packets(t), t.lookup, BATCH).select("batch_id", "country", "hits")
 
 
 def approx_unique_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sources of every export."""
     return reports.approx_unique_sources(_packets(_tables(spark, tables_dir)))
 
 
 # ---- historical reports ---------------------------------------------------
 
 def hist_top_countries(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
+    """Country labels held by the most lookup sources."""
     return reports.hist_top_countries(_tables(spark, tables_dir).lookup, k)
 
 
@@ -300,26 +329,32 @@ def hist_top_countries_14(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hist_unresolved_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup sources per unresolved label."""
     return reports.hist_unresolved_countries(_tables(spark, tables_dir).lookup)
 
 
 def hist_top_ports(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """Destination ports hit most across all activity."""
     return reports.top_ports(_all_activity(_tables(spark, tables_dir)), k)
 
 
 def hist_top_hostnames(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """Host names seen most across all activity, ignoring case."""
     return reports.hist_top_hostnames(_all_activity(_tables(spark, tables_dir)), k)
 
 
 def hist_policy_usage(spark: SparkSession, tables_dir: str, default_policy: str = schemas.DEFAULT_POLICY) -> DataFrame:
+    """Rule usage across all activity, the default drop rule left out."""
     return reports.hist_policy_usage(_all_activity(_tables(spark, tables_dir)), default_policy)
 
 
 def hist_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last date of all activity."""
     return reports.hist_date_range(_all_activity(_tables(spark, tables_dir)))
 
 
 def approx_port_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Ports carrying at least ``share`` of all activity that has a port."""
     return reports.approx_port_heavy_hitters(_all_activity(_tables(spark, tables_dir)), share)
 
 
@@ -337,19 +372,23 @@ def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reports after a full run's lookup refresh -----------------------------
 
 def refreshed_top_countries(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
+    """The historical country report on the lookup table a full run leaves."""
     return reports.hist_top_countries(_final_lookup(_tables(spark, tables_dir)), k)
 
 
 def refreshed_unresolved_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The historical unresolved report on the lookup table a full run leaves."""
     return reports.hist_unresolved_countries(_final_lookup(_tables(spark, tables_dir)))
 
 
 def refreshed_latest_top_countries(spark: SparkSession, tables_dir: str, batch: str | None = None, k: int = 15) -> DataFrame:
+    """The newest export's country report on the lookup table a full run leaves."""
     t = _tables(spark, tables_dir)
     return reports.top_countries(_batch_packets(t, batch), _final_lookup(t), k)
 
 
 def refreshed_latest_unresolved(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
+    """The newest export's unresolved report on the lookup table a full run leaves."""
     t = _tables(spark, tables_dir)
     return reports.unresolved_countries(_batch_packets(t, batch), _final_lookup(t))
 
