@@ -41,6 +41,10 @@ class FirewallTables:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
+    def fresh(self, name: str) -> DataFrame:
+        """Read ``name`` again, listing its files anew (for a table that grows, like the manifest)."""
+        return read_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])

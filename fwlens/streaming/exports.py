@@ -16,8 +16,10 @@ micro-batch with ``foreachBatch``:
   current manifest, so a later delivery replaces earlier rows even when it
   arrives empty, and a line stored twice counts once.
 
-Source registration runs as its own stream that writes a new lookup
-snapshot per micro-batch (see :class:`fwlens.sources.store.LookupSnapshots`).
+Source registration runs as its own stream. Each micro-batch records only
+its new sources, as its own partition, so the cost per micro-batch follows
+the new sources, not the size of the lookup table; the registered table is
+the seed plus every recorded partition.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fwlens import schemas
 from fwlens.operators import lookup, parse
 from fwlens.sources.exports import LINE_KEY, latest_deliveries
-from fwlens.sources.store import LookupSnapshots, path_exists
+from fwlens.sources.store import path_exists
 
 ManifestSource = Callable[[], DataFrame]
 
@@ -81,7 +83,12 @@ def start_ingest(
     checkpoint: str,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Start the ingest stream; ``manifest()`` is called once per micro-batch."""
+    """Start the ingest stream; ``manifest()`` is called once per micro-batch.
+
+    ``manifest`` should read the delivery manifest anew on each call (for
+    example ``lambda: tables.fresh("export_files")``), so deliveries listed
+    after the stream started are seen.
+    """
     def each(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(batch, manifest(), out, epoch_id)
 
@@ -130,18 +137,30 @@ def streamed_port_counts(spark: SparkSession, out: str, manifest: DataFrame) ->
     return rows.groupBy("dpt").agg(F.sum("hits").cast("long").alias("hits"))
 
 
-def register_batch(lines: DataFrame, manifest: DataFrame, seed: DataFrame, snapshots: LookupSnapshots, epoch_id: int) -> None:
-    """Register the new sources of one micro-batch as a new lookup snapshot.
+def _known_sources(spark: SparkSession, seed: DataFrame, deltas: str, except_epoch: int | None = None) -> DataFrame:
+    known = seed.select("source")
+    if path_exists(spark, deltas):
+        added = spark.read.schema("source string, country string, epoch long").parquet(deltas)
+        if except_epoch is not None:
+            added = added.where(F.col("epoch") != F.lit(except_epoch))
+        known = known.unionByName(added.select("source"))
+    return known
+
 
-    The base is the newest snapshot not written by this micro-batch (or
-    ``seed`` before the first one), so a replayed micro-batch recomputes the
-    same snapshot.
+def register_batch(lines: DataFrame, manifest: DataFrame, seed: DataFrame, deltas: str, epoch_id: int) -> None:
+    """Store the sources of one micro-batch that are new, as that micro-batch's partition.
+
+    Only the new rows are written, never the whole table. "Known" means in
+    the seed or added by any *other* micro-batch, so a replayed micro-batch
+    recomputes exactly its own partition. The new rows are checkpointed
+    before the write because the write replaces part of the folder the
+    computation reads.
     """
-    run = f"e{epoch_id}"
-    base_path = snapshots.latest(not_from_run=run)
-    base = seed if base_path is None else snapshots.read(base_path)
+    spark = lines.sparkSession
     packets = parse.packets_of(parse.classify_lines(lines, manifest))
-    snapshots.write(lookup.register_sources(base, packets), run, "registered")
+    new = lookup.new_sources(packets, _known_sources(spark, seed, deltas, except_epoch=epoch_id))
+    rows = new.select("source", F.lit(None).cast("string").alias("country")).checkpoint()
+    _replace_epoch(rows, deltas, epoch_id)
 
 
 def start_registration(
@@ -153,11 +172,9 @@ def start_registration(
     checkpoint: str,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Start the source-registration stream writing lookup snapshots under ``lookup_dir``."""
-    snapshots = LookupSnapshots(spark, lookup_dir)
-
+    """Start the source-registration stream, recording new sources under ``lookup_dir``."""
     def each(batch: DataFrame, epoch_id: int) -> None:
-        register_batch(batch, manifest(), seed, snapshots, epoch_id)
+        register_batch(batch, manifest(), seed, f"{lookup_dir}/added", epoch_id)
 
     return (
         read_line_stream(spark, landing, files_per_trigger)
@@ -168,6 +185,10 @@ def start_registration(
 
 
 def registered_lookup(spark: SparkSession, lookup_dir: str, seed: DataFrame) -> DataFrame:
-    """The newest lookup snapshot the registration stream has written (the seed before any)."""
-    latest = LookupSnapshots(spark, lookup_dir).read_latest()
-    return seed if latest is None else latest
+    """The lookup table as registered so far: the seed plus every source the stream added."""
+    deltas = f"{lookup_dir}/added"
+    out = seed.select("source", "country")
+    if path_exists(spark, deltas):
+        added = spark.read.schema("source string, country string, epoch long").parquet(deltas)
+        out = out.unionByName(added.select("source", "country"))
+    return out

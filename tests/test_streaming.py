@@ -70,3 +70,17 @@ def test_registration_adds_each_new_source_once(spark, tmp_path):
         lambda landing, manifest: stream.start_registration(spark, landing, manifest, seed, lookup_dir, ckpt))
     final = sorted(tuple(r) for r in stream.registered_lookup(spark, lookup_dir, seed).collect())
     assert final == [("10.0.0.1", "Land AA"), ("10.0.0.2", None), ("10.0.0.3", None), ("10.0.0.4", None)]
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, tmp_path):
+    out, deltas = str(tmp_path / "out"), str(tmp_path / "added")
+    manifest = spark.createDataFrame(MANIFESTS[0], EXPORT_FILES)
+    seed = spark.createDataFrame([("10.0.0.1", "Land AA")], LOOKUP)
+    batch = spark.createDataFrame(LINES[1] + LINES[2], EXPORT_LINES)
+    for _ in range(2):  # the same epoch processed twice, as after a failure
+        stream.ingest_batch(batch, manifest, out, 0)
+        stream.register_batch(batch, manifest, seed, deltas, 0)
+    activity = stream.streamed_activity(spark, out, manifest)
+    assert sorted(r.source for r in activity.collect()) == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
+    registered = sorted(tuple(r) for r in stream.registered_lookup(spark, str(tmp_path), seed).collect())
+    assert registered == [("10.0.0.1", "Land AA"), ("10.0.0.2", None), ("10.0.0.3", None)]
