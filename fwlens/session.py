@@ -29,13 +29,19 @@ def local_session(app_name: str = "fwlens", cores: int | str = "*") -> SparkSess
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set here only when unset."""
+    """The shared checkpoint folder of the session.
+
+    A folder of our own is set only for a local session without one; a
+    cluster session must name a shared folder in ``spark.checkpoint.dir``.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="fwlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
