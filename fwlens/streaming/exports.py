@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fwlens import schemas
 from fwlens.operators import lookup, parse
+from fwlens.session import checkpoint_root
 from fwlens.sources.exports import LINE_KEY, latest_deliveries
 from fwlens.sources.store import path_exists
 
@@ -157,6 +158,7 @@ def register_batch(lines: DataFrame, manifest: DataFrame, seed: DataFrame, delta
     computation reads.
     """
     spark = lines.sparkSession
+    checkpoint_root(spark)
     packets = parse.packets_of(parse.classify_lines(lines, manifest))
     new = lookup.new_sources(packets, _known_sources(spark, seed, deltas, except_epoch=epoch_id))
     rows = new.select("source", F.lit(None).cast("string").alias("country")).checkpoint()
