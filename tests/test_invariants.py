@@ -52,3 +52,22 @@ def test_one_export_at_a_time_equals_all_exports_at_once(spark, sf0001):
     for name in names:
         one_by_one |= {(name, r["dpt"], r["hits"]) for r in q.latest_top_ports(spark, sf0001, batch=name).collect()}
     assert one_by_one == all_at_once
+
+
+def test_approximate_distinct_sources_within_five_percent(spark, sf001):
+    exact = {r["batch_id"]: r["n"] for r in q.parse_exports(spark, sf001).groupBy("batch_id").agg(
+        F.count_distinct("source").alias("n")).collect()}
+    approx = {r["batch_id"]: r["approx_sources"] for r in q.approx_unique_sources(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    for batch, n in exact.items():
+        assert abs(approx[batch] - n) <= 0.05 * n
+
+
+def test_heavy_hitter_ports_meet_their_bounds(spark, sf001):
+    activity = q.load_activity(spark, sf001).where(F.col("dpt").isNotNull())
+    n = activity.count()
+    exact = {r["dpt"]: r["count"] for r in activity.groupBy("dpt").count().collect()}
+    reported = {r["dpt"]: r["approx_hits"] for r in q.approx_port_heavy_hitters(spark, sf001).collect()}
+    assert {p for p, c in exact.items() if c >= 0.01 * n} <= reported.keys()
+    assert all(exact[p] >= 0.005 * n for p in reported)
+    assert all(abs(reported[p] - exact[p]) <= 0.001 * n for p in reported)
