@@ -13,6 +13,7 @@ delivery has the greatest ``delivered_at`` (then ``delivery_id``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -433,17 +434,25 @@ def refresh_countries(spark: SparkSession, tables_dir: str, store_root: str | No
 
 
 def save_reports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """The ten chart reports on the given tables, each saved as its own table."""
+    """The ten chart reports on the given tables, each saved as its own table.
+
+    The parsed activity feeds four of the reports, so it is kept (memory,
+    then disk) while they are written and released afterwards.
+    """
     t = _tables(spark, tables_dir)
     store = Store(spark, store_root or work_dir(spark, "save_reports"))
     newest = exports.newest_export(t.manifest)
-    inputs = chart_reports.ReportInputs(
-        latest_packets=_batch_packets(t, None),
-        latest_name=None if newest is None else newest.export_name,
-        activity=_all_activity(t),
-        lookup=t.lookup,
-    )
-    return chart_reports.save_reports(store, inputs)
+    activity = _all_activity(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inputs = chart_reports.ReportInputs(
+            latest_packets=_batch_packets(t, None),
+            latest_name=None if newest is None else newest.export_name,
+            activity=activity,
+            lookup=t.lookup,
+        )
+        return chart_reports.save_reports(store, inputs)
+    finally:
+        activity.unpersist()
 
 
 def incremental_run(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

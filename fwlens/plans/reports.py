@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fwlens.operators import reports
@@ -22,7 +22,7 @@ HISTORICAL_REPORTS = [f"{name}_historical" for name in ["top_countries", "no_cou
 REPORT_NAMES = LATEST_REPORTS + HISTORICAL_REPORTS
 
 
-def period_label(export_name: F.Column) -> F.Column:
+def period_label(export_name: Column) -> Column:
     """Display label of an export: its file name up to the first dot."""
     return F.substring_index(export_name, ".", 1)
 
