@@ -434,6 +434,50 @@ DAILY_ACTIVITY = _with(ACTIVITY) + """
 SELECT batch_id, event_date, count(*) AS packets, count(DISTINCT source) AS sources
 FROM activity GROUP BY batch_id, event_date ORDER BY batch_id, event_date"""
 
+VALIDATE_REGISTRY = r"""
+SELECT cidr, problem FROM (
+  SELECT cidr,
+    CASE WHEN NOT valid THEN 'bad_cidr'
+         WHEN net % CAST(pow(2, 32 - len) AS BIGINT) <> 0 THEN 'host_bits'
+         WHEN count(*) OVER (PARTITION BY valid, net, len) > 1 THEN 'duplicate'
+         WHEN coalesce(asn_country_code <> '', false) AND error IS NOT NULL THEN 'conflict' END AS problem
+  FROM (
+    SELECT cidr, asn_country_code, error, v AS valid,
+      CASE WHEN v THEN list_reduce(list_transform(string_split(split_part(cidr, '/', 1), '.'), lambda x: TRY_CAST(x AS BIGINT)), lambda a, b: a * 256 + b) END AS net,
+      CASE WHEN v THEN TRY_CAST(split_part(cidr, '/', 2) AS INT) END AS len
+    FROM (
+      SELECT *, coalesce(regexp_matches(cidr, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}/\d{1,2}$')
+                 AND TRY_CAST(split_part(cidr, '/', 2) AS INT) <= 32
+                 AND list_bool_and(list_transform(string_split(split_part(cidr, '/', 1), '.'), lambda x: TRY_CAST(x AS INT) <= 255)), false) AS v
+      FROM ip_registry)))
+WHERE problem IS NOT NULL"""
+
+
+def _saved(report: str, sql: str, key: str, period: str) -> str:
+    return (
+        f"SELECT '{report}' AS report, ({period}) AS period, CAST({key} AS VARCHAR) AS label, "
+        f"CAST(hits AS BIGINT) AS hits FROM ({sql})"
+    )
+
+
+_LATEST_PERIOD = "SELECT split_part(export_name, '.', 1) FROM export_files ORDER BY delivered_at DESC, delivery_id DESC LIMIT 1"
+_HIST_PERIOD = (
+    "SELECT strftime(start_date, '%Y-%m-%d') || ' - ' || strftime(end_date, '%Y-%m-%d') FROM (" + HIST_DATE_RANGE + ")"
+)
+
+SAVE_REPORTS = "\nUNION ALL\n".join([
+    _saved("top_ports", LATEST_TOP_PORTS, "dpt", _LATEST_PERIOD),
+    _saved("top_hostnames", LATEST_TOP_HOSTNAMES, "hostname", _LATEST_PERIOD),
+    _saved("fw_policy_usage", LATEST_POLICY_USAGE, "policy", _LATEST_PERIOD),
+    _saved("top_countries", LATEST_TOP_COUNTRIES, "country", _LATEST_PERIOD),
+    _saved("no_countries", LATEST_UNRESOLVED_COUNTRIES, "country", _LATEST_PERIOD),
+    _saved("top_countries_historical", HIST_TOP_COUNTRIES, "country", _HIST_PERIOD),
+    _saved("no_countries_historical", HIST_UNRESOLVED_COUNTRIES, "country", _HIST_PERIOD),
+    _saved("top_ports_historical", HIST_TOP_PORTS, "dpt", _HIST_PERIOD),
+    _saved("top_hostnames_historical", HIST_TOP_HOSTNAMES, "hostname", _HIST_PERIOD),
+    _saved("fw_policy_usage_historical", HIST_POLICY_USAGE, "policy", _HIST_PERIOD),
+])
+
 _QUERIES = {
     "scan_export_lines": SCAN_EXPORT_LINES,
     "latest_deliveries": LATEST_DELIVERIES,
@@ -461,6 +505,7 @@ _QUERIES = {
     "error_label": ERROR_LABEL,
     "code_to_name": CODE_TO_NAME,
     "resolve_countries": RESOLVE_COUNTRIES,
+    "validate_registry": VALIDATE_REGISTRY,
     "validate_country_codes": VALIDATE_COUNTRY_CODES,
     "lookup_status_counts": LOOKUP_STATUS_COUNTS,
     "lookup_coverage": LOOKUP_COVERAGE,
@@ -493,6 +538,7 @@ _QUERIES = {
     "refresh_countries": REFRESH_COUNTRIES,
     "top_sources": TOP_SOURCES,
     "daily_activity": DAILY_ACTIVITY,
+    "save_reports": SAVE_REPORTS,
     "load_activity": LOAD_ACTIVITY,
     "reload_export": LOAD_ACTIVITY,
 }
