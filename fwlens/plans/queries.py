@@ -23,7 +23,7 @@ from fwlens.plans import reports as chart_reports
 from fwlens.plans import run as full_run
 from fwlens.session import work_dir
 from fwlens.sources import exports
-from fwlens.sources.store import LookupSnapshots, Store
+from fwlens.sources.store import LookupSnapshots, Store, write_table
 from fwlens.sources.tables import FirewallTables
 
 BATCH = ["batch_id"]
@@ -123,14 +123,25 @@ def period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.select("export_name", chart_reports.period_label(F.col("export_name")).alias("period"))
 
 
-def parse_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed packet rows of every export's latest delivery."""
-    return _packets(_tables(spark, tables_dir))
+def _parsed_store(spark: SparkSession, tables_dir: str, name: str, store_root: str | None) -> Store:
+    """Parse every export into a store: packets in ``activity``, rejected lines beside them."""
+    store = Store(spark, store_root or work_dir(spark, name))
+    full_run.load_activity(store, _tables(spark, tables_dir), include_legacy=False)
+    return store
 
 
-def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that fail a parser check, with the first reason."""
-    return parse.rejects_of(_classified(_tables(spark, tables_dir)))
+def parse_exports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Typed packet rows of every export's latest delivery.
+
+    Rejected lines are written with their reason to a side table next to the
+    packets; the packets are returned as read back.
+    """
+    return _parsed_store(spark, tables_dir, "parse_exports", store_root).activity.read()
+
+
+def rejected_lines(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Lines that fail a parser check, with the first reason, as written next to the packets."""
+    return _parsed_store(spark, tables_dir, "rejected_lines", store_root).rejects.read()
 
 
 def drop_ipv6(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,9 +225,18 @@ def resolve_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.resolve_countries(lookup.pending_lookups(t.lookup), t.registry, t.country_codes)
 
 
-def validate_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registry rows that would make a match wrong or ambiguous."""
-    return registry.validate_registry(_tables(spark, tables_dir).registry)
+def validate_registry(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Registry rows that would make a match wrong or ambiguous, with the first problem.
+
+    The quarantined rows and the clean registry are written apart, as
+    ``registry_quarantined`` and ``registry_clean``; the quarantine is
+    returned as read back.
+    """
+    t = _tables(spark, tables_dir)
+    root = store_root or work_dir(spark, "validate_registry")
+    write_table(registry.validate_registry(t.registry), f"{root}/registry_quarantined")
+    write_table(registry.clean_registry(t.registry), f"{root}/registry_clean")
+    return spark.read.schema("cidr string, problem string").parquet(f"{root}/registry_quarantined")
 
 
 def validate_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ class PartitionedTable:
         ensure_table(self.spark, self.path, self.schema, "batch_id")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        cols = [f.name for f in self.schema.fields]
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*cols)
 
     def batches(self) -> list[str]:
         """Batch ids that currently have a partition folder.

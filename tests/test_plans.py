@@ -12,7 +12,7 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", [
-    "parse_exports", "hist_top_hostnames", "batch_top_countries", "refreshed_latest_top_countries",
+    "invalid_source_addresses", "hist_top_hostnames", "batch_top_countries", "refreshed_latest_top_countries",
     "registry_match", "line_accounting", "lookup_coverage",
 ])
 def test_no_python_evaluation(spark, sf0001, name):
