@@ -12,8 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm import packing, quality, repeats, secrets, sharding, top_k
+from fwlens.llm import mixing, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, top_k, toxicity
 from fwlens.llm.storage import read_table, text_of
+from fwlens.session import work_dir
+
+#: Target shares of all tokens, by what reviewers say of a text.
+WEIGHTS = {"good": 0.95, "poor": 0.03, "toxic": 0.02}
 
 
 def tokenizer_file() -> str:
@@ -28,6 +32,21 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rated.select("doc_id", *(F.col(f"quality.{name}") for name in names))
 
 
+def reviewed_domains(labels: DataFrame) -> DataFrame:
+    """doc_id and domain of each reviewed document: toxic, poor or good."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return labels.select("doc_id", domain.alias("domain")).dropna()
+
+
+def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to use each document so that poor and toxic text make up a small, fixed share of all tokens."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labelled = reviewed_domains(read_table(spark, tables_dir, "labels"))
+    return mixing.mixed_documents(docs, labelled, WEIGHTS, keep_whole="good").select(
+        "doc_id", "n_tokens", *(F.col("part")[domain].alias(f"{domain}_part") for domain in WEIGHTS), "rate"
+    )
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return packing.packed(read_table(spark, tables_dir, "documents"), tokenizer_file())
@@ -69,6 +88,29 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is directly alike."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links")
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after loading all documents into a new store."""
+    store = token_counts.TokenTotals(spark, work_dir(spark, "token-totals"))
+    store.commit(0, token_counts.counted(read_table(spark, tables_dir, "documents"), tokenizer_file(), "byte_bpe_50k"))
+    return store.totals()
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, from a classifier that never sees a fifth of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.learn(docs, read_table(spark, tables_dir, "labels"), ~held_out)
+    return toxicity.with_scores(docs, *model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def best_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
