@@ -24,7 +24,7 @@ from fwlens.llm.storage import settled, text_of
 from fwlens.llm.text_features import descend, linear_scores, sampled_features, table_of, telling
 
 FEATURES = 300
-SHRINK = 1e-3
+SHRINK = 0.03
 STEPS, CLOSE = 40, 1e-4
 
 
