@@ -2,66 +2,61 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: A text is cut before a single space that starts a word: byte-level BPE never joins tokens there.
-WORD_START = re.compile(r" (?=\S)")
 #: How byte-level BPE divides a text before it joins bytes within each part.
 PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-MOST_WORDS = 1_000_000
+MOST_PARTS = 600_000
+TEXTS_AT_ONCE = 200
 
 
-class WordEncoder:
+class PartEncoder:
     """Encodes texts with a byte-level BPE tokenizer, as ``Tokenizer.encode`` without special tokens does.
 
     Words recur, so their ids are kept as bytes (unsigned 32-bit,
-    little-endian) and a text's ids are the joined bytes of its words. The
-    memory for words is bounded; when full, it starts anew.
+    little-endian) and a text's ids are the joined bytes of its parts. The
+    memory for parts is bounded; when full, it starts anew.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode new words from their parts: many new words are known ones with other punctuation."""
-        divided = {word: PARTS.findall(f" {word}") for word in words}
-        new = list(set(chain.from_iterable(divided.values())) - self.parts.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(new, encoded, strict=True))
-        self.words.update((word, b"".join(map(self.parts.__getitem__, parts))) for word, parts in divided.items())
+    def learn(self, parts: set[str]) -> None:
+        encoded = self.tokenizer.encode_batch_fast(list(parts), add_special_tokens=False)
+        self.known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(parts, encoded, strict=True))
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's token ids, as the bytes of little-endian unsigned 32-bit numbers."""
-        if len(self.words) > MOST_WORDS:
-            self.words.clear()
-            self.parts.clear()
-        parts = [WORD_START.split(text) for text in texts]
-        self.learn({word for _, *rest in parts for word in rest if word not in self.words})
-        return [
-            self.ids(text).tobytes()
-            if any(token in text for token in self.special)
-            else self.ids(first).tobytes() + b"".join(map(self.words.__getitem__, rest))
-            for text, (first, *rest) in zip(texts, parts, strict=True)
-        ]
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def encoder(path: str) -> WordEncoder:
-    """The worker process's encoder for a tokenizer file; its words serve later tasks too."""
+        found = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[at : at + TEXTS_AT_ONCE]
+            divided = [PARTS.findall(text) for text in some]
+            new = {part for part in chain.from_iterable(divided) if part not in self.known}
+            if len(self.known) + len(new) > MOST_PARTS:
+                self.known.clear()
+                new = set(chain.from_iterable(divided))
+            self.learn(new)
+            for text, parts in zip(some, divided, strict=True):
+                if any(token in text for token in self.special):
+                    ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                    found.append(np.array(ids, "<u4").tobytes())
+                else:
+                    found.append(b"".join(map(self.known.__getitem__, parts)))
+        return found
+
+
+_encoders: dict[str, PartEncoder] = {}
+
+
+def encoder(path: str) -> PartEncoder:
+    """The worker process's encoder for a tokenizer file; its parts serve later tasks too."""
     if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
+        _encoders[path] = PartEncoder(path)
     return _encoders[path]
