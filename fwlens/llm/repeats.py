@@ -62,6 +62,16 @@ def among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
     return hit
 
 
+def written(names: np.ndarray) -> bytes:
+    """Sorted names as bytes that compress well: their differences, all first bytes first, then all second ones."""
+    return np.diff(names, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def read(data: bytes) -> np.ndarray:
+    """The names behind ``written``."""
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 class Chunk:
     """The texts of one chunk, side by side."""
 
@@ -104,22 +114,22 @@ def sent(chunk: int, names: np.ndarray, buckets: int) -> pa.Table:
     return pa.table({
         "bucket": pa.array(full, pa.int64()),
         "chunk": pa.array(np.full(len(full), chunk), pa.int64()),
-        "names": pa.array([names[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
+        "names": pa.array([written(names[cuts[b] : cuts[b + 1]]) for b in full], pa.binary()),
     })
 
 
 def recurring(rows: pa.Table) -> pa.Table:
     """For each chunk of a bucket, those of its names that occur at two places or more."""
-    lists = [np.frombuffer(names, np.uint64) for names in rows.column("names").to_pylist()]
+    lists = [read(names) for names in rows.column("names").to_pylist()]
     names = np.sort(np.concatenate(lists))
     twice = np.unique(names[1:][names[1:] == names[:-1]])
-    found = [np.unique(own[among(own, twice)]).tobytes() for own in lists]
+    found = [written(np.unique(own[among(own, twice)])) for own in lists]
     back = pa.table({"chunk": rows.column("chunk"), "names": pa.array(found, pa.binary())})
     return back.filter(pa.array([bool(f) for f in found], pa.bool_()))
 
 
 def known_names(rows: pa.Table) -> np.ndarray:
-    return np.sort(np.frombuffer(b"".join(rows.column("names").to_pylist()), np.uint64))
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(read, rows.column("names").to_pylist())]))
 
 
 def texts_of(rows: pa.Table) -> list[bytes]:
