@@ -26,9 +26,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def well_mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents drawn so that poor and toxic texts keep a small share and good ones stay."""
-    labelled = reviewed_domains(read_table(spark, tables_dir, "labels"))
-    return mixing.drawn(mixing.mixed_documents(docs, labelled, WEIGHTS, keep_whole="good"), always="good")
+    """Documents drawn so that toxic texts make up a small, fixed share of all tokens and good ones stay."""
+    weights = {domain: weight for domain, weight in WEIGHTS.items() if domain != "poor"}  # the quality rules' task
+    labelled = reviewed_domains(read_table(spark, tables_dir, "labels")).where("domain != 'poor'")
+    return mixing.drawn(mixing.mixed_documents(docs, labelled, weights, keep_whole="good"), always="good")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ from fwlens.llm.storage import settled, text_of
 from fwlens.llm.text_features import descend, linear_scores, sampled_features, table_of, telling
 
 FEATURES = 300
-SHRINK = 0.03
-STEPS, CLOSE = 40, 1e-4
+#: How much large weights cost, divided by the number of texts to learn from.
+SHRINK = 10.0
+STEPS, CLOSE = 30, 1e-3
 
 
 def shares(scores: np.ndarray) -> np.ndarray:
@@ -57,7 +58,7 @@ class DomainClassifier:
         weight = member @ np.array([counts.get(d, 0) / max(1, n) for d, n in zip(self.domains, member.sum(axis=0), strict=True)])
         weight /= max(1e-9, weight.sum())
         self.weights = descend(
-            lambda w: held.T @ (weight[:, None] * (shares(held @ w) - member)) + SHRINK * np.vstack([w[:-1], 0 * w[-1:]]),
+            lambda w: held.T @ (weight[:, None] * (shares(held @ w) - member)) + SHRINK / max(1, len(names)) * np.vstack([w[:-1], 0 * w[-1:]]),
             (len(self.features) + 1, len(self.domains)),
         )
 
@@ -87,15 +88,18 @@ def fitted_steps(supply: DataFrame, targets: Sequence[float]) -> list[np.ndarray
 
     ``supply`` has n_tokens and ``part``, an array of shares. Each step
     weighs the domains' excesses by how much the domains overlap in documents
-    that are still in use. Where no rate is cut off at 0, one step fits.
+    that are still in use. Where no rate is cut off at 0, one step fits. A step
+    that made things worse is replaced by a shorter one, weighed by the
+    overlap in all documents, which never does.
     """
     size = range(len(targets))
     tokens = F.col("n_tokens").cast("double")
     part = F.col("part")
     sums = lambda values: F.array(*(F.coalesce(F.sum(v), F.lit(0.0)) for v in values))
+    inverse = lambda overlap: np.linalg.pinv(np.reshape(overlap, (len(targets), len(targets))), rcond=1e-9, hermitian=True)
     steps: list[np.ndarray] = []
-    offs: list[float] = []
-    while len(steps) < STEPS:
+    best, safe, kept, short = np.inf, None, None, False
+    for _ in range(STEPS):
         rated = supply.select("part", tokens.alias("n_tokens"), rate_after(steps, part).alias("rate"))
         used = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0.0)
         totals, overlap = rated.agg(
@@ -103,12 +107,21 @@ def fitted_steps(supply: DataFrame, targets: Sequence[float]) -> list[np.ndarray
             sums(used * part[i] * part[k] for i in size for k in size),
         ).first()
         excess = np.array(totals) - targets
-        offs.append(float(np.abs(excess).sum()) / max(1.0, float(np.sum(targets))))
-        if offs[-1] < CLOSE or len(offs) > 3 and min(offs[-3:]) > 0.99 * min(offs[:-3]):
-            break
-        inverse = np.linalg.pinv(np.reshape(overlap, (len(targets), len(targets))), rcond=1e-9, hermitian=True)
-        steps.append(inverse @ excess)
-    return steps[: int(np.argmin(offs))]
+        off = float(np.abs(excess).sum()) / max(1.0, float(np.sum(targets)))
+        safe = inverse(overlap) if safe is None else safe
+        loss = float(excess @ safe @ excess)
+        if loss < best:
+            best, kept, short = loss, excess, False
+            if off < CLOSE:
+                return steps
+            steps.append(inverse(overlap) @ excess)
+        else:
+            steps.pop()
+            if short:
+                return steps
+            short = True
+            steps.append(safe @ kept)
+    return steps[:-1]
 
 
 def mixed_documents(

@@ -17,7 +17,7 @@ from fwlens.llm.storage import read_table, text_of
 from fwlens.session import work_dir
 
 #: Target shares of all tokens, by what reviewers say of a text.
-WEIGHTS = {"good": 0.95, "poor": 0.03, "toxic": 0.02}
+WEIGHTS = {"good": 0.93, "poor": 0.02, "toxic": 0.05}
 
 
 def tokenizer_file() -> str:
