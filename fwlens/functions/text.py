@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted field that may hold commas (and "" for a
-# quote), or else any run of characters up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One CSV field after its comma: a double-quoted field that may hold commas
+# (and "" for a quote), or else any run of characters up to the next comma. The
+# possessive quantifier keeps long quoted fields from recursing per character.
+_CSV_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 _QUOTED = r'(?s)^".*"\z'
 
 
@@ -45,7 +46,7 @@ def csv_fields(line: Column) -> Column:
     and a doubled quote inside it stands for one quote. Unquoted fields are
     returned exactly as written, spaces kept.
     """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

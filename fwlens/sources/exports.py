@@ -67,20 +67,6 @@ def choose_export(manifest: DataFrame, batch: str | None) -> ChosenExport | None
     return ChosenExport(batch, None if row is None else row["delivery_id"])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least the session's default parallelism.
-
-    Parsing is CPU-bound and happens in the scan stage. A scan of a few
-    large files without row-group splits can yield fewer partitions than
-    there are cores; only then are its rows redistributed. A scan of many
-    files already has enough partitions and is left as it is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def chosen_lines(
     lines: DataFrame,
     manifest: DataFrame,
@@ -100,7 +86,7 @@ def chosen_lines(
     if only is not None:
         lines = lines.where(F.col("delivery_id") == F.lit(only.delivery_id))
         chosen = chosen.where(F.col("export_name") == F.lit(only.export_name))
-    return spread(lines).join(chosen, "delivery_id")
+    return lines.join(chosen, "delivery_id")
 
 
 def with_fields(chosen: DataFrame) -> DataFrame:
