@@ -120,8 +120,10 @@ def hist_top_hostnames(activity: DataFrame, k: int | None = 15) -> DataFrame:
     counts = (
         activity.select(name.alias("name"))
         .where(F.col("name").isNotNull() & (F.col("name") != ""))
+        .groupBy("name")
+        .agg(F.count("*").alias("hits"))
         .groupBy(F.lower("name").alias("group"))
-        .agg(F.min("name").alias("hostname"), F.count("*").alias("hits"))
+        .agg(F.min("name").alias("hostname"), F.sum("hits").alias("hits"))
     )
     ranked = top_k(counts, [_hits_desc(), F.col("group").asc()], k)
     return ranked.select("hostname", "hits")
@@ -133,8 +135,10 @@ def hist_policy_usage(activity: DataFrame, default_policy: str = DEFAULT_POLICY)
     counts = (
         activity.select(name.alias("name"))
         .where(F.lower("name") != F.lower(strip_ws(F.lit(default_policy))))
+        .groupBy("name")
+        .agg(F.count("*").alias("hits"))
         .groupBy(F.lower("name").alias("group"))
-        .agg(F.min("name").alias("policy"), F.count("*").alias("hits"))
+        .agg(F.min("name").alias("policy"), F.sum("hits").alias("hits"))
     )
     return top_k(counts, [F.col("group").asc()], None).select("policy", "hits")
 
