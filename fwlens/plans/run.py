@@ -45,20 +45,29 @@ def run_fingerprint(manifest: DataFrame) -> str:
     return f"{n:x}h{h & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def exports_to_load(store: Store, manifest: DataFrame) -> DataFrame:
-    """``export_name, delivery_id`` of exports whose latest delivery is not loaded yet."""
-    latest = latest_deliveries(manifest).select("export_name", "delivery_id")
+def arrived_lines(tables: FirewallTables) -> DataFrame:
+    """``export_name, delivery_id, n_lines``: each export's latest delivery and how much of it is there."""
+    counts = tables.lines.groupBy("delivery_id").agg(F.count("*").alias("n_lines"))
+    return (
+        latest_deliveries(tables.manifest)
+        .join(counts, "delivery_id", "left")
+        .select("export_name", "delivery_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+    )
+
+
+def exports_to_load(store: Store, arrived: DataFrame) -> DataFrame:
+    """Those of the ``arrived`` deliveries that are not loaded yet, or not with all lines they have now."""
     loaded = store.loaded_deliveries()
     if loaded is None:
-        return latest
-    return latest.join(loaded, ["export_name", "delivery_id"], "left_anti")
+        return arrived
+    return arrived.join(loaded, ["export_name", "delivery_id", "n_lines"], "left_anti")
 
 
 def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = True) -> None:
     """Create the activity and rejects tables if absent and load what changed.
 
-    Only exports whose latest delivery differs from the one they were last
-    loaded from are parsed; each replaces its partition (an export whose
+    Only exports whose latest delivery, or its number of lines, differs from
+    what they were last loaded from are parsed; each replaces its partition (an export whose
     latest delivery has no packets is emptied). The legacy history is
     imported once, as batch ``legacy``. The loaded deliveries are recorded
     last, so a stop before that point simply reloads the same exports.
@@ -68,7 +77,11 @@ def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = T
     rejects.create_if_absent()
     if include_legacy and LEGACY_BATCH not in activity.batches():
         activity.replace_batches(legacy.import_legacy_activity(tables.history))
-    todo = exports_to_load(store, tables.manifest).persist()
+    # Counted before parsing: lines that arrive meanwhile make the next run load the export again.
+    arriving = f"{store.loaded_path}-next"
+    write_table(arrived_lines(tables), arriving)
+    arrived = tables.spark.read.parquet(arriving)
+    todo = exports_to_load(store, arrived).persist()
     try:
         classified = parse.classify_lines(tables.lines, tables.manifest, deliveries=todo)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
@@ -80,8 +93,7 @@ def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = T
             classified.unpersist()
     finally:
         todo.unpersist()
-    latest = latest_deliveries(tables.manifest).select("export_name", "delivery_id")
-    write_table(latest, store.loaded_path)
+    write_table(arrived, store.loaded_path)
 
 
 def export_packets(store: Store) -> DataFrame:

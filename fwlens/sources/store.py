@@ -221,10 +221,10 @@ class Store:
         return f"{self.root}/loaded_deliveries"
 
     def loaded_deliveries(self) -> DataFrame | None:
-        """``export_name, delivery_id`` of the delivery each export was last loaded from."""
+        """``export_name, delivery_id, n_lines``: the delivery each export was last loaded from, and its lines then."""
         if not path_exists(self.spark, f"{self.loaded_path}/_SUCCESS"):
             return None
-        return self.spark.read.schema("export_name string, delivery_id bigint").parquet(self.loaded_path)
+        return self.spark.read.schema("export_name string, delivery_id bigint, n_lines bigint").parquet(self.loaded_path)
 
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"

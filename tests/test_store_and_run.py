@@ -57,6 +57,21 @@ def test_reload_replaces_batch_and_empty_redelivery_clears_it(spark, tmp_path):
     assert sorted(r for r in once if r["batch_id"] == "b.csv") == sorted(store.activity.read().collect())
 
 
+def test_lines_that_arrive_after_a_load_are_loaded_next_time(spark, tmp_path):
+    folder = make_inputs(spark, str(tmp_path / "all"), with_redelivery=False)
+    lines = FirewallTables(spark, folder).lines
+    store = Store(spark, str(tmp_path / "store"))
+    for step, (there, expected) in enumerate([
+        ("delivery_id = 2", {"b.csv": 1}),
+        ("delivery_id = 2 or line_no = 1", {"a.csv": 1, "b.csv": 1}),
+        ("true", {"a.csv": 2, "b.csv": 1}),
+    ]):
+        part = make_inputs(spark, str(tmp_path / f"in{step}"), with_redelivery=False)
+        lines.where(there).write.mode("overwrite").parquet(f"{part}/fw_export_lines.parquet")
+        full_run.load_activity(store, FirewallTables(spark, part))
+        assert batch_counts(store.activity.read()) == expected
+
+
 def test_lookup_snapshots_never_reuse_numbers(spark, tmp_path):
     snaps = LookupSnapshots(spark, str(tmp_path / "lookup"))
     df = spark.createDataFrame([("1.1.1.1", None)], "source string, country string")
