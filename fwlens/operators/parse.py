@@ -16,6 +16,8 @@ the already-narrowed rows (raw text is kept only for rejected lines).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from fwlens.sources.exports import LINE_KEY, ChosenExport, chosen_lines, with_fi
 REJECT_REASONS = ["bad_csv", "bad_date", "bad_time", "no_policy", "no_source"]
 OUTCOMES = ["blank", *REJECT_REASONS, "ipv6", "packet"]
 
+REJECT_FIELDS = ["batch_id", "raw_dow", "odate", "message", "extra"]
+
 PARSED_COLUMNS = [
     "event_date", "event_time", "policy", "protocol", "source", "dpt",
     "do_not_fragment", "hostname",
@@ -86,19 +90,17 @@ def outcome() -> Column:
     )
 
 
-def classify_lines(
-    lines: DataFrame,
-    manifest: DataFrame,
-    only: ChosenExport | None = None,
-    deliveries: DataFrame | None = None,
-) -> DataFrame:
-    """Every chosen line once, with its ``outcome`` and parsed fields.
+def classify(chosen: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every line of ``chosen`` once, with its ``outcome`` and parsed fields.
 
-    Columns: ``delivery_id, line_no, batch_id, outcome`` and the activity
+    ``chosen`` has ``delivery_id, line_no, line`` and ``export_name``.
+    Columns: ``delivery_id, line_no, outcome, id, batch_id`` and the activity
     fields (``dow`` trimmed), plus the raw ``raw_dow, odate, message, extra``
     for rejected lines only (NULL otherwise, to keep the shuffle narrow).
-    ``id`` is the line number: unique within an export, because an export's
-    rows all come from one delivery, and stable across reruns and retries.
+    ``columns`` names those that the caller needs besides the line key,
+    ``outcome`` and ``id``; no others are shuffled. ``id`` is the line number:
+    unique within an export, because an export's rows all come from one
+    delivery, and stable across reruns and retries.
 
     The parsed values leave the parse through a single generator
     (``inline`` of a one-element array). Catalyst pushes filters through
@@ -112,36 +114,42 @@ def classify_lines(
     hash aggregation whose map-side half already drops the copies within
     each task, however many copies one line has.
     """
-    parsed = with_parsed_fields(with_fields(chosen_lines(lines, manifest, only, deliveries)))
-    parsed = parsed.withColumn("outcome", outcome())
+    parsed = with_parsed_fields(with_fields(chosen)).withColumn("outcome", outcome())
     rejected = F.col("outcome").isin(*REJECT_REASONS)
-    values = F.struct(
-        F.col("export_name").alias("batch_id"),
-        "outcome",
-        strip_ws(F.col("dow")).alias("dow"),
-        *PARSED_COLUMNS,
-        F.when(rejected, F.col("dow")).alias("raw_dow"),
-        F.when(rejected, F.col("odate")).alias("odate"),
-        F.when(rejected, F.col("message")).alias("message"),
-        F.when(rejected, F.col("extra")).alias("extra"),
-    )
-    fenced = parsed.select(*LINE_KEY, F.inline(F.array(values)))
-    return fenced.select(
-        *LINE_KEY, "batch_id", "outcome", F.col("line_no").alias("id"), "dow", *PARSED_COLUMNS,
-        "raw_dow", "odate", "message", "extra",
-    ).distinct()
+    values = {
+        "batch_id": F.col("export_name"),
+        "dow": strip_ws(F.col("dow")),
+        **{name: F.col(name) for name in PARSED_COLUMNS},
+        "raw_dow": F.when(rejected, F.col("dow")),
+        **{name: F.when(rejected, F.col(name)) for name in ("odate", "message", "extra")},
+    }
+    wanted = [name for name in values if columns is None or name in columns]
+    row = F.struct("outcome", *[values[name].alias(name) for name in wanted])
+    once = parsed.select(*LINE_KEY, F.inline(F.array(row))).distinct()
+    return once.select(*LINE_KEY, "outcome", F.col("line_no").alias("id"), *wanted)
+
+
+def classify_lines(
+    lines: DataFrame,
+    manifest: DataFrame,
+    only: ChosenExport | None = None,
+    deliveries: DataFrame | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """:func:`classify` over the lines of each export's latest delivery (see :func:`chosen_lines`)."""
+    return classify(chosen_lines(lines, manifest, only, deliveries), columns)
 
 
 def packets_of(classified: DataFrame) -> DataFrame:
-    """Packet rows in the activity schema."""
-    return classified.where(F.col("outcome") == "packet").select(*schemas.ACTIVITY_COLUMNS)
+    """Packet rows in the activity schema, as far as ``classified`` has its columns."""
+    present = [c for c in schemas.ACTIVITY_COLUMNS if c in classified.columns]
+    return classified.where(F.col("outcome") == "packet").select(*present)
 
 
 def packets_with_keys(classified: DataFrame) -> DataFrame:
-    """Packet rows in the activity schema plus the line key they came from."""
-    return classified.where(F.col("outcome") == "packet").select(
-        *LINE_KEY, *schemas.ACTIVITY_COLUMNS
-    )
+    """Packet rows like :func:`packets_of` plus the line key they came from."""
+    present = [c for c in schemas.ACTIVITY_COLUMNS if c in classified.columns]
+    return classified.where(F.col("outcome") == "packet").select(*LINE_KEY, *present)
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:

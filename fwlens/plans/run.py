@@ -21,6 +21,7 @@ Restart safety comes from determinism plus replace-style writes:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -45,13 +46,15 @@ def run_fingerprint(manifest: DataFrame) -> str:
     return f"{n:x}h{h & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def arrived_lines(tables: FirewallTables) -> DataFrame:
-    """``export_name, delivery_id, n_lines``: each export's latest delivery and how much of it is there."""
-    counts = tables.lines.groupBy("delivery_id").agg(F.count("*").alias("n_lines"))
+def arrived_lines(manifest: DataFrame, counts: DataFrame) -> DataFrame:
+    """``export_name, delivery_id, n_lines``: each export's latest delivery and how much of it is there.
+
+    ``counts`` has the lines that arrived so far, as ``delivery_id, n_lines``.
+    """
     return (
-        latest_deliveries(tables.manifest)
+        latest_deliveries(manifest)
         .join(counts, "delivery_id", "left")
-        .select("export_name", "delivery_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+        .select("export_name", "delivery_id", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"))
     )
 
 
@@ -63,32 +66,31 @@ def exports_to_load(store: Store, arrived: DataFrame) -> DataFrame:
     return arrived.join(loaded, ["export_name", "delivery_id", "n_lines"], "left_anti")
 
 
-def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = True) -> None:
-    """Create the activity and rejects tables if absent and load what changed.
+def load_exports(store: Store, arrived: DataFrame, classified_lines: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring the activity and rejects tables up to date with the ``arrived`` deliveries.
 
     Only exports whose latest delivery, or its number of lines, differs from
-    what they were last loaded from are parsed; each replaces its partition (an export whose
-    latest delivery has no packets is emptied). The legacy history is
-    imported once, as batch ``legacy``. The loaded deliveries are recorded
-    last, so a stop before that point simply reloads the same exports.
+    what they were last loaded from are read: ``classified_lines`` gets those
+    (``export_name, delivery_id``) and returns their classified lines. Each
+    export replaces its partition (one whose latest delivery has no packets
+    is emptied). The loaded deliveries are recorded last, so a stop before
+    that point simply reloads the same exports.
     """
-    activity, rejects = store.activity, store.rejects
-    activity.create_if_absent()
-    rejects.create_if_absent()
-    if include_legacy and LEGACY_BATCH not in activity.batches():
-        activity.replace_batches(legacy.import_legacy_activity(tables.history))
+    store.activity.create_if_absent()
+    store.rejects.create_if_absent()
     # Counted before parsing: lines that arrive meanwhile make the next run load the export again.
     arriving = f"{store.loaded_path}-next"
-    write_table(arrived_lines(tables), arriving)
-    arrived = tables.spark.read.parquet(arriving)
+    write_table(arrived, arriving)
+    arrived = store.spark.read.parquet(arriving)
     todo = exports_to_load(store, arrived).persist()
     try:
-        classified = parse.classify_lines(tables.lines, tables.manifest, deliveries=todo)
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        if todo.isEmpty():
+            return
+        classified = classified_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             batches = todo.select(F.col("export_name").alias("batch_id"))
-            activity.replace_batches(parse.packets_of(classified), loaded=batches)
-            rejects.replace_batches(parse.rejects_of(classified), loaded=batches)
+            store.activity.replace_batches(parse.packets_of(classified), loaded=batches)
+            store.rejects.replace_batches(parse.rejects_of(classified), loaded=batches)
         finally:
             classified.unpersist()
     finally:
@@ -96,6 +98,23 @@ def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = T
     write_table(arrived, store.loaded_path)
 
 
+def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = True) -> None:
+    """Create the activity and rejects tables if absent and load what changed.
+
+    The legacy history is imported once, as batch ``legacy``; exports load
+    as :func:`load_exports` describes.
+    """
+    store.activity.create_if_absent()
+    if include_legacy and LEGACY_BATCH not in store.activity.batches():
+        store.activity.replace_batches(legacy.import_legacy_activity(tables.history))
+    counts = tables.lines.groupBy("delivery_id").agg(F.count("*").alias("n_lines"))
+    load_exports(
+        store,
+        arrived_lines(tables.manifest, counts),
+        lambda todo: parse.classify_lines(tables.lines, tables.manifest, deliveries=todo),
+    )
+
+
 def export_packets(store: Store) -> DataFrame:
     """Stored packets of every export (the legacy history left out)."""
     return store.activity.read().where(F.col("batch_id") != F.lit(LEGACY_BATCH))

@@ -2,40 +2,38 @@
 
 Export lines arrive as files in a landing folder (any number of lines of any
 deliveries per file; the collector writes each delivered file as it comes).
-The stream reads them with an explicit schema and processes each
-micro-batch with ``foreachBatch``:
-
-* lines are parsed by the same classifier as the batch jobs, joined with the
-  manifest as it stands at that micro-batch, so lines of a delivery that is
-  already superseded are skipped at once;
-* packets (with their line key), rejected lines and per-port partial counts
-  are written as the micro-batch's own partition (``epoch=<id>``) with a
-  dynamic partition overwrite. A micro-batch replayed after a failure
-  rewrites exactly its partition, so restarts never lose or duplicate rows;
-* readers keep, per export, only the rows of its latest delivery under the
-  current manifest, so a later delivery replaces earlier rows even when it
-  arrives empty, and a line stored twice counts once.
-
-Source registration runs as its own stream. Each micro-batch records only
-its new sources, as its own partition, so the cost per micro-batch follows
-the new sources, not the size of the lookup table; the registered table is
-the seed plus every recorded partition.
+The manifest that says which delivery of an export counts may arrive before
+or after the lines, so the stream decides nothing by it for good:
+
+* each micro-batch is parsed by the same classifier as the batch jobs and
+  stored whole, as its own partition (``epoch=<id>``). A micro-batch replayed
+  after a failure rewrites exactly its partition, so restarts never lose or
+  duplicate rows;
+* then the store's activity and rejects tables are brought up to date: every
+  export whose latest delivery, or its number of arrived lines, changed is
+  loaded again from the parsed lines. Stored reports and batch runs
+  therefore see streamed packets like any others;
+* :func:`load_streamed` does that last step on its own, for a manifest row
+  that arrives when no more lines do.
+
+Source registration runs as its own stream. Each micro-batch records the
+sources it saw per delivery; which of them are new follows from the manifest
+and the lookup table when the registered table is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fwlens import schemas
-from fwlens.operators import lookup, parse
-from fwlens.session import checkpoint_root
+from fwlens.operators import lookup, parse, reports
+from fwlens.plans.run import arrived_lines, export_packets, load_exports
 from fwlens.sources.exports import LINE_KEY, latest_deliveries
-from fwlens.sources.store import path_exists
+from fwlens.sources.store import Store, path_exists
 
 ManifestSource = Callable[[], DataFrame]
 
@@ -50,147 +48,103 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int =
 
 
 def _replace_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    (
-        df.withColumn("epoch", F.lit(epoch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
-        .parquet(path)
+    """Write ``df`` as the partition of one micro-batch, in place of what an earlier try left there."""
+    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+
+
+def _run(
+    spark: SparkSession, landing: str, files_per_trigger: int, checkpoint: str, each: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    return (
+        read_line_stream(spark, landing, files_per_trigger)
+        .writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .start()
     )
 
 
-def ingest_batch(lines: DataFrame, manifest: DataFrame, out: str, epoch_id: int) -> None:
-    """Parse one micro-batch of lines and store its packets, rejects and port counts."""
-    classified = parse.classify_lines(lines, manifest).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        packets = parse.packets_with_keys(classified)
-        _replace_epoch(packets, f"{out}/packets", epoch_id)
-        _replace_epoch(parse.rejects_of(classified), f"{out}/rejects", epoch_id)
-        counts = (
-            packets.where(F.col("dpt").isNotNull())
-            .groupBy("batch_id", "delivery_id", "dpt")
-            .agg(F.count("*").alias("hits"))
-        )
-        _replace_epoch(counts, f"{out}/port_counts", epoch_id)
-    finally:
-        classified.unpersist()
+# ---- packets and rejected lines ---------------------------------------------
+
+def ingest_batch(lines: DataFrame, store: Store, epoch_id: int) -> None:
+    """Store one micro-batch: its parsed lines, and how many lines of each delivery it held."""
+    unnamed = lines.withColumn("export_name", F.lit(None).cast("string"))
+    _replace_epoch(parse.classify(unnamed).drop("batch_id"), f"{store.root}/streamed_lines", epoch_id)
+    counts = lines.groupBy("delivery_id").agg(F.count("*").alias("n_lines"))
+    _replace_epoch(counts, f"{store.root}/streamed_counts", epoch_id)
+
+
+def load_streamed(store: Store, manifest: DataFrame) -> None:
+    """Bring the activity and rejects tables up to date with all streamed lines under ``manifest``.
+
+    Only the micro-batches that hold lines of a changed export are read: the
+    join on ``epoch`` prunes the other partitions.
+    """
+    spark = store.spark
+    if not path_exists(spark, f"{store.root}/streamed_counts"):
+        store.activity.create_if_absent()
+        store.rejects.create_if_absent()
+        return
+    counts = spark.read.parquet(f"{store.root}/streamed_counts")
+    parsed = spark.read.parquet(f"{store.root}/streamed_lines")
+
+    def classified_lines(todo: DataFrame) -> DataFrame:
+        wanted = counts.join(todo.select("delivery_id", F.col("export_name").alias("batch_id")), "delivery_id")
+        rows = parsed.join(wanted.drop("n_lines"), ["epoch", "delivery_id"]).drop("epoch")
+        return rows.distinct()  # copies of a line may have come in different micro-batches
+
+    per_delivery = counts.groupBy("delivery_id").agg(F.sum("n_lines").alias("n_lines"))
+    load_exports(store, arrived_lines(manifest, per_delivery), classified_lines)
 
 
 def start_ingest(
     spark: SparkSession,
     landing: str,
     manifest: ManifestSource,
-    out: str,
+    store: Store,
     checkpoint: str,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Start the ingest stream; ``manifest()`` is called once per micro-batch.
+    """Start the ingest stream into ``store``; ``manifest()`` is called once per micro-batch.
 
     ``manifest`` should read the delivery manifest anew on each call (for
     example ``lambda: tables.fresh("export_files")``), so deliveries listed
     after the stream started are seen.
     """
     def each(batch: DataFrame, epoch_id: int) -> None:
-        ingest_batch(batch, manifest(), out, epoch_id)
+        ingest_batch(batch, store, epoch_id)
+        load_streamed(store, manifest())
 
-    return (
-        read_line_stream(spark, landing, files_per_trigger)
-        .writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
-
-
-def _latest_rows(spark: SparkSession, path: str, schema_cols: list[str], manifest: DataFrame) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    stored = spark.read.parquet(path)
-    chosen = latest_deliveries(manifest).select("delivery_id", F.col("export_name").alias("batch_id"))
-    return stored.join(chosen, ["delivery_id", "batch_id"], "left_semi").select(*schema_cols)
-
-
-def streamed_activity(spark: SparkSession, out: str, manifest: DataFrame) -> DataFrame:
-    """Packets ingested so far, each export by its latest delivery, copies counted once."""
-    rows = _latest_rows(spark, f"{out}/packets", [*LINE_KEY, *schemas.ACTIVITY_COLUMNS], manifest)
-    if rows is None:
-        return spark.createDataFrame([], schemas.ACTIVITY)
-    return rows.distinct().select(*schemas.ACTIVITY_COLUMNS)
+    return _run(spark, landing, files_per_trigger, checkpoint, each)
 
 
-def streamed_rejects(spark: SparkSession, out: str, manifest: DataFrame) -> DataFrame:
-    """Rejected lines ingested so far, each export by its latest delivery."""
-    rows = _latest_rows(spark, f"{out}/rejects", schemas.REJECT_COLUMNS, manifest)
-    if rows is None:
-        return spark.createDataFrame([], schemas.REJECTS)
-    return rows.distinct()
+def streamed_port_counts(store: Store) -> DataFrame:
+    """Packets per destination port over the exports ingested so far, each by its latest delivery."""
+    return reports.top_ports(export_packets(store), k=None)
 
 
-def streamed_port_counts(spark: SparkSession, out: str, manifest: DataFrame) -> DataFrame:
-    """Running packets per port: the micro-batches' partial counts of latest deliveries, summed.
+# ---- source registration ----------------------------------------------------
 
-    Each micro-batch removes copies of a line within itself; a delivered
-    file is read whole by one micro-batch (file sources never split a file),
-    so copies within a delivery never reach two micro-batches.
-    """
-    rows = _latest_rows(spark, f"{out}/port_counts", ["batch_id", "delivery_id", "dpt", "hits"], manifest)
-    if rows is None:
-        return spark.createDataFrame([], "dpt int, hits bigint")
-    return rows.groupBy("dpt").agg(F.sum("hits").cast("long").alias("hits"))
-
-
-def _known_sources(spark: SparkSession, seed: DataFrame, deltas: str, except_epoch: int | None = None) -> DataFrame:
-    known = seed.select("source")
-    if path_exists(spark, deltas):
-        added = spark.read.schema("source string, country string, epoch long").parquet(deltas)
-        if except_epoch is not None:
-            added = added.where(F.col("epoch") != F.lit(except_epoch))
-        known = known.unionByName(added.select("source"))
-    return known
-
-
-def register_batch(lines: DataFrame, manifest: DataFrame, seed: DataFrame, deltas: str, epoch_id: int) -> None:
-    """Store the sources of one micro-batch that are new, as that micro-batch's partition.
-
-    Only the new rows are written, never the whole table. "Known" means in
-    the seed or added by any *other* micro-batch, so a replayed micro-batch
-    recomputes exactly its own partition. The new rows are checkpointed
-    before the write because the write replaces part of the folder the
-    computation reads.
-    """
-    spark = lines.sparkSession
-    checkpoint_root(spark)
-    packets = parse.packets_of(parse.classify_lines(lines, manifest))
-    new = lookup.new_sources(packets, _known_sources(spark, seed, deltas, except_epoch=epoch_id))
-    rows = new.select("source", F.lit(None).cast("string").alias("country")).checkpoint()
-    _replace_epoch(rows, deltas, epoch_id)
+def register_batch(lines: DataFrame, seen: str, epoch_id: int) -> None:
+    """Store the packet sources of one micro-batch with the deliveries they came in."""
+    unnamed = lines.withColumn("export_name", F.lit(None).cast("string"))
+    packets = parse.packets_with_keys(parse.classify(unnamed, ["source"]))
+    _replace_epoch(packets.select(LINE_KEY[0], "source").distinct(), seen, epoch_id)
 
 
 def start_registration(
-    spark: SparkSession,
-    landing: str,
-    manifest: ManifestSource,
-    seed: DataFrame,
-    lookup_dir: str,
-    checkpoint: str,
-    files_per_trigger: int = 1,
+    spark: SparkSession, landing: str, seen: str, checkpoint: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Start the source-registration stream, recording new sources under ``lookup_dir``."""
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        register_batch(batch, manifest(), seed, f"{lookup_dir}/added", epoch_id)
-
-    return (
-        read_line_stream(spark, landing, files_per_trigger)
-        .writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .start()
+    """Start the source-registration stream, recording the sources it sees under ``seen``."""
+    return _run(
+        spark, landing, files_per_trigger, checkpoint,
+        lambda batch, epoch_id: register_batch(batch, seen, epoch_id),
     )
 
 
-def registered_lookup(spark: SparkSession, lookup_dir: str, seed: DataFrame) -> DataFrame:
-    """The lookup table as registered so far: the seed plus every source the stream added."""
-    deltas = f"{lookup_dir}/added"
-    out = seed.select("source", "country")
-    if path_exists(spark, deltas):
-        added = spark.read.schema("source string, country string, epoch long").parquet(deltas)
-        out = out.unionByName(added.select("source", "country"))
-    return out
+def registered_lookup(spark: SparkSession, seen: str, manifest: DataFrame, known: DataFrame) -> DataFrame:
+    """The lookup table ``known`` plus every new source of the latest deliveries, without a country."""
+    if not path_exists(spark, seen):
+        return known.select("source", "country")
+    sources = spark.read.schema("delivery_id bigint, source string, epoch bigint").parquet(seen)
+    counted = sources.join(latest_deliveries(manifest).select("delivery_id"), "delivery_id", "left_semi")
+    return lookup.register_sources(known, counted)

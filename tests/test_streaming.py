@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from fwlens.schemas import EXPORT_FILES, EXPORT_LINES, LOOKUP
+from fwlens.sources.store import Store
 from fwlens.streaming import exports as stream
 
 LINE = "Friday, March 1, 2024 1:02:03.4 PM [R]IN=eth0 OUT= SRC={src} DST=192.0.2.1 PROTO=TCP SPT=1 DPT={port}"
@@ -47,40 +48,63 @@ def run_two_phases(spark, root, start):
     return spark.createDataFrame(MANIFESTS[1], EXPORT_FILES)
 
 
+def packets(store):
+    return sorted((r.batch_id, r.source, r.dpt) for r in store.activity.read().collect())
+
+
 def test_later_deliveries_replace_earlier_rows_across_restarts(spark, tmp_path):
-    root, out, ckpt = str(tmp_path), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    final_manifest = run_two_phases(
-        spark, root, lambda landing, manifest: stream.start_ingest(spark, landing, manifest, out, ckpt))
-    activity = stream.streamed_activity(spark, out, final_manifest)
-    assert sorted((r.batch_id, r.source, r.dpt) for r in activity.collect()) == [("a.csv", "10.0.0.4", 443)]
-    assert stream.streamed_rejects(spark, out, final_manifest).count() == 0
-    assert [tuple(r) for r in stream.streamed_port_counts(spark, out, final_manifest).collect()] == [(443, 1)]
-    # Under the first manifest the first phase's rows were the latest ones, copies counted once.
-    first = stream.streamed_activity(spark, out, spark.createDataFrame(MANIFESTS[0], EXPORT_FILES))
-    assert sorted(r.source for r in first.collect()) == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
-    rejects = stream.streamed_rejects(spark, out, spark.createDataFrame(MANIFESTS[0], EXPORT_FILES))
-    assert [r.reject_reason for r in rejects.collect()] == ["bad_csv"]
-
-
-def test_registration_adds_each_new_source_once(spark, tmp_path):
-    root, lookup_dir, ckpt = str(tmp_path), str(tmp_path / "lookup"), str(tmp_path / "ckpt")
-    seed = spark.createDataFrame([("10.0.0.1", "Land AA")], LOOKUP)
+    store = Store(spark, str(tmp_path / "store"))
     run_two_phases(
-        spark, root,
-        lambda landing, manifest: stream.start_registration(spark, landing, manifest, seed, lookup_dir, ckpt))
-    final = sorted(tuple(r) for r in stream.registered_lookup(spark, lookup_dir, seed).collect())
-    assert final == [("10.0.0.1", "Land AA"), ("10.0.0.2", None), ("10.0.0.3", None), ("10.0.0.4", None)]
+        spark, str(tmp_path),
+        lambda landing, manifest: stream.start_ingest(spark, landing, manifest, store, str(tmp_path / "ckpt")))
+    assert packets(store) == [("a.csv", "10.0.0.4", 443)]
+    assert store.rejects.read().count() == 0
+    assert [tuple(r) for r in stream.streamed_port_counts(store).collect()] == [(443, 1)]
+
+
+def test_a_manifest_row_may_arrive_after_its_lines(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    stream.ingest_batch(spark.createDataFrame(LINES[1] + LINES[2], EXPORT_LINES), store, 0)
+    stream.load_streamed(store, spark.createDataFrame(MANIFESTS[0][1:], EXPORT_FILES))
+    assert packets(store) == [("b.csv", "10.0.0.2", 80), ("b.csv", "10.0.0.3", 80)]
+    stream.load_streamed(store, spark.createDataFrame(MANIFESTS[0], EXPORT_FILES))
+    assert packets(store) == [("a.csv", "10.0.0.1", 22), ("b.csv", "10.0.0.2", 80), ("b.csv", "10.0.0.3", 80)]
+    assert [r.reject_reason for r in store.rejects.read().collect()] == ["bad_csv"]
+
+
+def test_copies_of_a_line_in_two_micro_batches_count_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    manifest = spark.createDataFrame(MANIFESTS[0], EXPORT_FILES)
+    for epoch, rows in enumerate([LINES[1], LINES[1][:1]]):
+        stream.ingest_batch(spark.createDataFrame(rows, EXPORT_LINES), store, epoch)
+        stream.load_streamed(store, manifest)
+    assert packets(store) == [("a.csv", "10.0.0.1", 22)]
+    assert [tuple(r) for r in stream.streamed_port_counts(store).collect()] == [(22, 1)]
+
+
+def test_registration_adds_each_new_source_of_a_latest_delivery_once(spark, tmp_path):
+    known = spark.createDataFrame([("10.0.0.1", "Land AA")], LOOKUP)
+    seen = str(tmp_path / "seen")
+    final = run_two_phases(
+        spark, str(tmp_path),
+        lambda landing, manifest: stream.start_registration(spark, landing, seen, str(tmp_path / "ckpt")))
+    first = spark.createDataFrame(MANIFESTS[0], EXPORT_FILES)
+
+    def registered(manifest):
+        return sorted(tuple(r) for r in stream.registered_lookup(spark, seen, manifest, known).collect())
+
+    assert registered(final) == [("10.0.0.1", "Land AA"), ("10.0.0.4", None)]
+    assert registered(first) == [("10.0.0.1", "Land AA"), ("10.0.0.2", None), ("10.0.0.3", None)]
 
 
 def test_a_replayed_micro_batch_changes_nothing(spark, tmp_path):
-    out, deltas = str(tmp_path / "out"), str(tmp_path / "added")
+    store, seen = Store(spark, str(tmp_path / "store")), str(tmp_path / "seen")
     manifest = spark.createDataFrame(MANIFESTS[0], EXPORT_FILES)
-    seed = spark.createDataFrame([("10.0.0.1", "Land AA")], LOOKUP)
     batch = spark.createDataFrame(LINES[1] + LINES[2], EXPORT_LINES)
     for _ in range(2):  # the same epoch processed twice, as after a failure
-        stream.ingest_batch(batch, manifest, out, 0)
-        stream.register_batch(batch, manifest, seed, deltas, 0)
-    activity = stream.streamed_activity(spark, out, manifest)
-    assert sorted(r.source for r in activity.collect()) == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
-    registered = sorted(tuple(r) for r in stream.registered_lookup(spark, str(tmp_path), seed).collect())
-    assert registered == [("10.0.0.1", "Land AA"), ("10.0.0.2", None), ("10.0.0.3", None)]
+        stream.ingest_batch(batch, store, 0)
+        stream.load_streamed(store, manifest)
+        stream.register_batch(batch, seen, 0)
+    assert [source for _, source, _ in packets(store)] == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
+    registered = stream.registered_lookup(spark, seen, manifest, spark.createDataFrame([], LOOKUP))
+    assert sorted(r.source for r in registered.collect()) == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
