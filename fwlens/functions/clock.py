@@ -87,3 +87,27 @@ def event_date(odate: Column, message: Column) -> Column:
 def event_time(message: Column) -> Column:
     """The clock after the year as ``HH:mm:ss.SSSSSS``; NULL when missing or invalid."""
     return time_from_clock(clock_text(message))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def micros_of(date: Column, time: Column) -> Column:
+    """Microseconds since 1970 of a date and its ``HH:mm:ss.SSSSSS`` clock text, in no time zone."""
+    parts = [(1, 2, 3_600_000_000), (4, 2, 60_000_000), (7, 2, 1_000_000), (10, 6, 1)]
+    micros = F.unix_date(date).cast("long") * F.lit(_DAY_MICROS)
+    for position, length, unit in parts:
+        micros = micros + F.substring(time, position, length).cast("long") * F.lit(unit)
+    return micros
+
+
+def day_and_time_of(micros: Column) -> tuple[Column, Column]:
+    """The date and clock text that :func:`micros_of` was given."""
+    of_day = F.pmod(micros, F.lit(_DAY_MICROS))
+    day = F.date_from_unix_date(((micros - of_day) / F.lit(_DAY_MICROS)).cast("int"))
+
+    def digits(unit: int, limit: int, width: int) -> Column:
+        return F.lpad((F.floor(of_day / F.lit(unit)) % F.lit(limit)).cast("string"), width, "0")
+
+    clock = F.concat_ws(":", digits(3_600_000_000, 24, 2), digits(60_000_000, 60, 2), digits(1_000_000, 60, 2))
+    return day, F.concat(clock, F.lit("."), digits(1, 1_000_000, 6))

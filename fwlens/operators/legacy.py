@@ -10,7 +10,7 @@ and keeps everything else as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fwlens import schemas
@@ -51,3 +51,46 @@ def all_activity(legacy: DataFrame, packets: DataFrame) -> DataFrame:
     """Legacy history plus parsed export packets, in the activity schema."""
     cols = schemas.ACTIVITY_COLUMNS
     return legacy.select(*cols).unionByName(packets.select(*cols))
+
+
+def mark_repeated_loads(history: DataFrame, block_rows: int = 1_000_000) -> DataFrame:
+    """The stored history with ``repeated``: whether the row belongs to a second load of the same day.
+
+    A load is a longest run of consecutive ids with one ``event_date``. It is
+    repeated if an earlier load of that date holds the same rows, each
+    equally often, apart from their ids. Equal rows within a load are real
+    packets.
+
+    Runs are found within blocks of ids, so no task sorts a whole day, and
+    joined across blocks from one row per run. Loads are compared by their
+    number of rows and the sums of two 64-bit hashes of every row.
+    """
+    block = Window.partitionBy("event_date", "block").orderBy("id")
+    rows = history.withColumn("block", F.floor(F.col("id") / F.lit(block_rows))).withColumn(
+        "run", F.col("id") - F.row_number().over(block)
+    )
+    content = []
+    for c in history.columns:
+        if c != "id":
+            content += [F.col(c), F.col(c).isNull()]  # a hash skips NULLs, so their places are hashed too
+
+    def total(seed: int) -> Column:
+        return F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)"))
+
+    runs = rows.groupBy("event_date", "block", "run").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+        F.count("*").alias("n"), total(1).alias("h1"), total(2).alias("h2"),
+    )
+    by_id = Window.partitionBy("event_date").orderBy("first_id")
+    starts = F.coalesce(F.col("first_id") != F.lag("last_id").over(by_id) + 1, F.lit(True))
+    pieces = runs.withColumn("starts", starts.cast("int")).withColumn("load", F.sum("starts").over(by_id))
+    loads = pieces.groupBy("event_date", "load").agg(
+        F.min("first_id").alias("first_id"), *[F.sum(c).alias(c) for c in ("n", "h1", "h2")]
+    )
+    same = Window.partitionBy("event_date", "n", "h1", "h2").orderBy("first_id")
+    repeats = loads.withColumn("copy", F.row_number().over(same)).where(F.col("copy") > 1)
+    repeated_runs = pieces.join(repeats.select("event_date", "load"), ["event_date", "load"], "left_semi").select(
+        "event_date", "block", "run", F.lit(True).alias("repeated")
+    )
+    marked = rows.join(repeated_runs, ["event_date", "block", "run"], "left")
+    return marked.select(*history.columns, F.coalesce("repeated", F.lit(False)).alias("repeated"))

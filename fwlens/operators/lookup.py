@@ -47,24 +47,26 @@ def pending_count(registered: DataFrame) -> DataFrame:
     return registered.agg(F.count_if(F.col("country").isNull()).alias("pending"))
 
 
-def run_summary(packets: DataFrame, registered: DataFrame) -> DataFrame:
-    """One row: packets, distinct sources among them, and sources still without a country.
+def run_summary(packets: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row: packets, distinct sources among them, and sources without a country once all are registered.
 
-    Both inputs feed one aggregation over their union, so no join is needed.
+    Packets and lookup rows meet in one aggregation per source, so each
+    input is read once and no join is needed.
     """
-    rows = packets.select(
-        F.col("source"), F.lit(True).alias("is_packet"), F.lit(False).alias("no_country")
-    ).unionByName(
-        registered.select(
-            F.lit(None).cast("string").alias("source"),
-            F.lit(False).alias("is_packet"),
-            F.col("country").isNull().alias("no_country"),
+    none = F.lit(0).cast("long")
+    per_source = packets.groupBy("source").agg(F.count("*").alias("packets"))
+    rows = per_source.select("source", "packets", none.alias("known"), none.alias("open")).unionByName(
+        lookup.select(
+            "source", none.alias("packets"), F.lit(1).cast("long").alias("known"),
+            F.col("country").isNull().cast("long").alias("open"),
         )
     )
-    return rows.agg(
-        F.count_if("is_packet").alias("entries"),
-        F.count_distinct("source").alias("unique_sources"),
-        F.count_if("no_country").alias("pending"),
+    totals = rows.groupBy("source").agg(*[F.sum(c).alias(c) for c in ("packets", "known", "open")])
+    pending = F.when(F.col("known") == 0, F.lit(1)).otherwise(F.col("open"))
+    return totals.agg(
+        F.coalesce(F.sum("packets"), none).alias("entries"),
+        F.count_if(F.col("packets") > 0).alias("unique_sources"),
+        F.coalesce(F.sum(pending), none).alias("pending"),
     )
 
 

@@ -179,3 +179,31 @@ def refresh_countries(lookup: DataFrame, registry: DataFrame, country_codes: Dat
         "source",
         F.when(needs_lookup(F.col("country")), F.col("resolved")).otherwise(F.col("country")).alias("country"),
     )
+
+
+def recheck_countries(lookup: DataFrame, registry: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Settled labels checked against today's answers: ``source, old_country, country``.
+
+    A settled row takes the country name of its network's answer, else the
+    name of the bare code it holds, else it keeps its label; so a failed,
+    missing or nameless answer never replaces one. Rows that still wait for
+    a lookup stay as they are.
+    """
+    names = clean_country_codes(country_codes)
+    settled = lookup.where(~needs_lookup(F.col("country"))).select("source")
+    answers = (
+        registry_match(settled, registry)
+        .where(F.col("matched") & F.col("error").isNull())
+        .select("source", clean_code(F.col("asn_country_code")).alias("code"))
+        .join(F.broadcast(names.withColumnRenamed("name", "answer")), "code")
+        .select("source", "answer")
+    )
+    old = F.col("country")
+    codes = F.broadcast(names.withColumnRenamed("name", "code_name"))
+    checked = (
+        lookup.withColumn("code", F.when(F.length(old) == 2, F.upper(old)))
+        .join(codes, "code", "left")
+        .join(answers, "source", "left")
+    )
+    new = F.when(needs_lookup(old), old).otherwise(F.coalesce("answer", "code_name", old))
+    return checked.select("source", old.alias("old_country"), new.alias("country"))

@@ -166,12 +166,35 @@ def approx_port_heavy_hitters(activity: DataFrame, share: float = 0.01) -> DataF
     Ports are a small key space, so a partial count per port is itself a
     sketch of bounded size: the shuffle moves at most one row per port per
     task, and the counts come out exact, which is within any error bound.
-    The total is fetched as one number and applied as a literal threshold.
+    The total is summed over those counts (one row per port, 65,536 at most).
     """
-    with_port = activity.where(F.col("dpt").isNotNull())
-    counts = with_port.groupBy("dpt").agg(F.count("*").alias("approx_hits"))
-    total = with_port.agg(F.count("*").alias("n")).first()["n"]
-    return counts.where(F.col("approx_hits") >= F.lit(total * share))
+    counts = activity.where(F.col("dpt").isNotNull()).groupBy("dpt").agg(F.count("*").alias("approx_hits"))
+    total = F.sum("approx_hits").over(Window.partitionBy())
+    return counts.withColumn("total", total).where(F.col("approx_hits") >= F.col("total") * F.lit(share)).drop("total")
+
+
+def port_trends(activity: DataFrame, days: int = 7) -> DataFrame:
+    """Per port: hits and share in the last ``days`` days and before them, and the ratio of the shares.
+
+    The period ends with the latest date of all activity, rows without a
+    port included. Packets are counted per port and day once, and the rest
+    works on those counts.
+    """
+    daily = activity.groupBy("dpt", "event_date").agg(F.count("*").alias("hits")).checkpoint()
+    last = daily.agg(F.max("event_date")).first()[0]
+    recent = F.col("event_date") > F.date_sub(F.lit(last).cast("date"), days)
+    none = F.lit(0).cast("long")
+    hits = daily.where(F.col("dpt").isNotNull()).groupBy("dpt").agg(
+        F.sum(F.when(recent, F.col("hits")).otherwise(none)).alias("recent_hits"),
+        F.sum(F.when(recent, none).otherwise(F.col("hits"))).alias("earlier_hits"),
+    )
+    every_port = Window.partitionBy()  # one row per port, 65,536 at most
+    shares = hits.select(
+        "*",
+        F.try_divide("recent_hits", F.sum("recent_hits").over(every_port)).alias("recent_share"),
+        F.try_divide("earlier_hits", F.sum("earlier_hits").over(every_port)).alias("earlier_share"),
+    )
+    return shares.withColumn("lift", F.try_divide("recent_share", "earlier_share"))
 
 
 def top_sources(activity: DataFrame, lookup: DataFrame, k: int | None = 15) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwlens import schemas
-from fwlens.operators import legacy, lookup, parse, registry, reports
+from fwlens.operators import legacy, lookup, networks, parse, registry, reports, sessions
 from fwlens.plans import reports as chart_reports
 from fwlens.plans import run as full_run
-from fwlens.session import work_dir
+from fwlens.session import checkpoint_root, work_dir
 from fwlens.sources import exports
 from fwlens.sources.store import LookupSnapshots, Store, write_table
 from fwlens.sources.tables import FirewallTables
@@ -33,31 +33,31 @@ def _tables(spark: SparkSession, tables_dir: str) -> FirewallTables:
     return FirewallTables(spark, tables_dir)
 
 
-def _classified(t: FirewallTables, batch: str | None = None, newest: bool = False) -> DataFrame:
-    """Classified lines of every export, or of one export (``batch``, or the newest)."""
-    if batch is None and not newest:
-        return parse.classify_lines(t.lines, t.manifest)
-    chosen = exports.choose_export(t.manifest, batch)
-    if chosen is None:
-        chosen = exports.ChosenExport("", None)
-    return parse.classify_lines(t.lines, t.manifest, only=chosen)
+def _classified(t: FirewallTables, *columns: str) -> DataFrame:
+    """Classified lines of every export with the named columns only; the fewer, the less is shuffled."""
+    return parse.classify_lines(t.lines, t.manifest, columns=columns)
 
 
-def _packets(t: FirewallTables) -> DataFrame:
-    return parse.packets_of(_classified(t))
+def _packets(t: FirewallTables, *columns: str) -> DataFrame:
+    """Packets of every export with the named columns."""
+    return parse.packets_of(_classified(t, *columns))
 
 
-def _batch_packets(t: FirewallTables, batch: str | None) -> DataFrame:
-    return parse.packets_of(_classified(t, batch, newest=True))
+def _batch_packets(t: FirewallTables, batch: str | None, *columns: str) -> DataFrame:
+    """Packets of one export (``batch``, or the newest) with the named columns."""
+    chosen = exports.choose_export(t.manifest, batch) or exports.ChosenExport("", None)
+    return parse.packets_of(parse.classify_lines(t.lines, t.manifest, only=chosen, columns=columns))
 
 
-def _all_activity(t: FirewallTables) -> DataFrame:
-    return legacy.all_activity(legacy.import_legacy_activity(t.history), _packets(t))
+def _all_activity(t: FirewallTables, *columns: str) -> DataFrame:
+    """Legacy history and every export's packets with the named columns."""
+    history = legacy.import_legacy_activity(t.history)
+    return history.select(*columns).unionByName(_packets(t, *columns).select(*columns))
 
 
 def _final_lookup(t: FirewallTables) -> DataFrame:
     """The lookup table a full run leaves: registered, then refreshed."""
-    registered = lookup.register_sources(t.lookup, _packets(t))
+    registered = lookup.register_sources(t.lookup, _packets(t, "source"))
     return registry.refresh_countries(registered, t.registry, t.country_codes)
 
 
@@ -123,41 +123,38 @@ def period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.select("export_name", chart_reports.period_label(F.col("export_name")).alias("period"))
 
 
-def _parsed_store(spark: SparkSession, tables_dir: str, name: str, store_root: str | None) -> Store:
-    """Parse every export into a store: packets in ``activity``, rejected lines beside them."""
-    store = Store(spark, store_root or work_dir(spark, name))
-    full_run.load_activity(store, _tables(spark, tables_dir), include_legacy=False)
-    return store
-
-
 def parse_exports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Typed packet rows of every export's latest delivery.
 
     Rejected lines are written with their reason to a side table next to the
     packets; the packets are returned as read back.
     """
-    return _parsed_store(spark, tables_dir, "parse_exports", store_root).activity.read()
+    store = Store(spark, store_root or work_dir(spark, "parse_exports"))
+    full_run.load_activity(store, _tables(spark, tables_dir), include_legacy=False)
+    return store.activity.read()
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Lines that fail a parser check, with the first reason, as written next to the packets."""
-    return _parsed_store(spark, tables_dir, "rejected_lines", store_root).rejects.read()
+    """Lines that fail a parser check, with the first reason, written to the rejects table alone."""
+    store = Store(spark, store_root or work_dir(spark, "rejected_lines"))
+    store.rejects.replace_batches(parse.rejects_of(_classified(_tables(spark, tables_dir), *parse.REJECT_FIELDS)))
+    return store.rejects.read()
 
 
 def drop_ipv6(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted lines dropped for an IPv6 source."""
-    return parse.ipv6_of(_classified(_tables(spark, tables_dir)))
+    return parse.ipv6_of(_classified(_tables(spark, tables_dir), "batch_id", "source"))
 
 
 def line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export, lines by outcome; they balance exactly."""
     t = _tables(spark, tables_dir)
-    return parse.line_accounting(_classified(t), exports.latest_deliveries(t.manifest))
+    return parse.line_accounting(_classified(t, "batch_id"), exports.latest_deliveries(t.manifest))
 
 
 def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The activity key of every packet next to its source line."""
-    return parse.row_ids(_classified(_tables(spark, tables_dir)))
+    return parse.row_ids(_classified(_tables(spark, tables_dir), "batch_id"))
 
 
 def import_legacy_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,13 +166,13 @@ def import_legacy_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sources of every export's packets."""
-    return lookup.distinct_sources(_packets(_tables(spark, tables_dir)))
+    return lookup.distinct_sources(_packets(_tables(spark, tables_dir), "source"))
 
 
 def new_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packet sources the lookup table does not know yet."""
     t = _tables(spark, tables_dir)
-    return lookup.new_sources(_packets(t), t.lookup)
+    return lookup.new_sources(_packets(t, "source"), t.lookup)
 
 
 def pending_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,20 +183,19 @@ def pending_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup rows without a country after registering new sources."""
     t = _tables(spark, tables_dir)
-    return lookup.pending_count(lookup.register_sources(t.lookup, _packets(t)))
+    return lookup.pending_count(lookup.register_sources(t.lookup, _packets(t, "source")))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packets, distinct sources and sources still without a country."""
     t = _tables(spark, tables_dir)
-    packets = _packets(t)
-    return lookup.run_summary(packets, lookup.register_sources(t.lookup, packets))
+    return lookup.run_summary(_packets(t, "source"), t.lookup)
 
 
 def batch_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export: packets, distinct sources and sources new to the lookup table."""
     t = _tables(spark, tables_dir)
-    return lookup.batch_run_summary(_packets(t), t.lookup)
+    return lookup.batch_run_summary(_packets(t, "batch_id", "source"), t.lookup)
 
 
 def registry_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,88 +249,88 @@ def lookup_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity sources with no lookup row, with packets and dates."""
     t = _tables(spark, tables_dir)
-    return lookup.lookup_coverage(_all_activity(t), t.lookup)
+    return lookup.lookup_coverage(_all_activity(t, "source", "event_date"), t.lookup)
 
 
 def invalid_source_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packet sources that are not valid dotted IPv4 addresses."""
-    return lookup.invalid_source_addresses(_packets(_tables(spark, tables_dir)))
+    return lookup.invalid_source_addresses(_packets(_tables(spark, tables_dir), "source"))
 
 
 def activity_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every packet with its source's country label."""
     t = _tables(spark, tables_dir)
-    keyed = parse.packets_with_keys(_classified(t)).select("delivery_id", "line_no", "batch_id", "source")
+    keyed = parse.packets_with_keys(_classified(t, "batch_id", "source")).select("delivery_id", "line_no", "batch_id", "source")
     return lookup.with_country(keyed, t.lookup).select("delivery_id", "line_no", "batch_id", "source", "country")
 
 
 def unresolved_sources(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
     """Sources behind one export's unresolved labels, with their packets."""
     t = _tables(spark, tables_dir)
-    return reports.unresolved_sources(_batch_packets(t, batch), t.lookup)
+    return reports.unresolved_sources(_batch_packets(t, batch, "source"), t.lookup)
 
 
 # ---- reports for one export -----------------------------------------------
 
 def latest_top_ports(spark: SparkSession, tables_dir: str, batch: str | None = None, k: int = 15) -> DataFrame:
     """Destination ports hit most in one export (default: the newest)."""
-    return reports.top_ports(_batch_packets(_tables(spark, tables_dir), batch), k)
+    return reports.top_ports(_batch_packets(_tables(spark, tables_dir), batch, "dpt"), k)
 
 
 def latest_top_hostnames(spark: SparkSession, tables_dir: str, batch: str | None = None, k: int = 15) -> DataFrame:
     """Host names seen most in one export, compared exactly."""
-    return reports.top_hostnames(_batch_packets(_tables(spark, tables_dir), batch), k)
+    return reports.top_hostnames(_batch_packets(_tables(spark, tables_dir), batch, "hostname"), k)
 
 
 def latest_policy_usage(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
     """Packets per firewall rule in one export, the default rule included."""
-    return reports.policy_usage(_batch_packets(_tables(spark, tables_dir), batch))
+    return reports.policy_usage(_batch_packets(_tables(spark, tables_dir), batch, "policy"))
 
 
 def latest_top_countries(spark: SparkSession, tables_dir: str, batch: str | None = None, k: int = 15) -> DataFrame:
     """Country labels with the most packets in one export."""
     t = _tables(spark, tables_dir)
-    return reports.top_countries(_batch_packets(t, batch), t.lookup, k)
+    return reports.top_countries(_batch_packets(t, batch, "source"), t.lookup, k)
 
 
 def latest_unresolved_countries(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
     """Packets per unresolved label in one export."""
     t = _tables(spark, tables_dir)
-    return reports.unresolved_countries(_batch_packets(t, batch), t.lookup)
+    return reports.unresolved_countries(_batch_packets(t, batch, "source"), t.lookup)
 
 
 # ---- reports for every export in one job ----------------------------------
 
 def batch_top_ports(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """Top destination ports of every export, in one job."""
-    return reports.top_ports(_packets(_tables(spark, tables_dir)), k, BATCH).select("batch_id", "dpt", "hits")
+    return reports.top_ports(_packets(_tables(spark, tables_dir), "batch_id", "dpt"), k, BATCH).select("batch_id", "dpt", "hits")
 
 
 def batch_top_hostnames(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """Top host names of every export, in one job."""
-    return reports.top_hostnames(_packets(_tables(spark, tables_dir)), k, BATCH).select("batch_id", "hostname", "hits")
+    return reports.top_hostnames(_packets(_tables(spark, tables_dir), "batch_id", "hostname"), k, BATCH).select("batch_id", "hostname", "hits")
 
 
 def batch_policy_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule usage of every export, in one job."""
-    return reports.policy_usage(_packets(_tables(spark, tables_dir)), BATCH).select("batch_id", "policy", "hits")
+    return reports.policy_usage(_packets(_tables(spark, tables_dir), "batch_id", "policy"), BATCH).select("batch_id", "policy", "hits")
 
 
 def batch_top_countries(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """Top country labels by packets of every export, in one job."""
     t = _tables(spark, tables_dir)
-    return reports.top_countries(_packets(t), t.lookup, k, BATCH).select("batch_id", "country", "hits")
+    return reports.top_countries(_packets(t, "batch_id", "source"), t.lookup, k, BATCH).select("batch_id", "country", "hits")
 
 
 def batch_unresolved_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unresolved labels by packets of every export, in one job."""
     t = _tables(spark, tables_dir)
-    return reports.unresolved_countries(_packets(t), t.lookup, BATCH).select("batch_id", "country", "hits")
+    return reports.unresolved_countries(_packets(t, "batch_id", "source"), t.lookup, BATCH).select("batch_id", "country", "hits")
 
 
 def approx_unique_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct sources of every export."""
-    return reports.approx_unique_sources(_packets(_tables(spark, tables_dir)))
+    return reports.approx_unique_sources(_packets(_tables(spark, tables_dir), "batch_id", "source"))
 
 
 # ---- historical reports ---------------------------------------------------
@@ -356,38 +352,66 @@ def hist_unresolved_countries(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def hist_top_ports(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """Destination ports hit most across all activity."""
-    return reports.top_ports(_all_activity(_tables(spark, tables_dir)), k)
+    return reports.top_ports(_all_activity(_tables(spark, tables_dir), "dpt"), k)
 
 
 def hist_top_hostnames(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """Host names seen most across all activity, ignoring case."""
-    return reports.hist_top_hostnames(_all_activity(_tables(spark, tables_dir)), k)
+    return reports.hist_top_hostnames(_all_activity(_tables(spark, tables_dir), "hostname"), k)
 
 
 def hist_policy_usage(spark: SparkSession, tables_dir: str, default_policy: str = schemas.DEFAULT_POLICY) -> DataFrame:
     """Rule usage across all activity, the default drop rule left out."""
-    return reports.hist_policy_usage(_all_activity(_tables(spark, tables_dir)), default_policy)
+    return reports.hist_policy_usage(_all_activity(_tables(spark, tables_dir), "policy"), default_policy)
 
 
 def hist_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last date of all activity."""
-    return reports.hist_date_range(_all_activity(_tables(spark, tables_dir)))
+    return reports.hist_date_range(_all_activity(_tables(spark, tables_dir), "event_date"))
 
 
 def approx_port_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Ports carrying at least ``share`` of all activity that has a port."""
-    return reports.approx_port_heavy_hitters(_all_activity(_tables(spark, tables_dir)), share)
+    return reports.approx_port_heavy_hitters(_all_activity(_tables(spark, tables_dir), "dpt"), share)
 
 
 def top_sources(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The sources with the most packets across all activity, for follow-up on scanners."""
     t = _tables(spark, tables_dir)
-    return reports.top_sources(_all_activity(t), t.lookup, k)
+    return reports.top_sources(_all_activity(t, "source", "dpt", "event_date"), t.lookup, k)
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packets and distinct sources per export and day across all activity."""
-    return reports.daily_activity(_all_activity(_tables(spark, tables_dir)))
+    return reports.daily_activity(_all_activity(_tables(spark, tables_dir), "batch_id", "event_date", "source"))
+
+
+def port_trends(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Each port's share of the latest ``days`` days' packets against all earlier ones, to spot new targets."""
+    checkpoint_root(spark)
+    return reports.port_trends(_all_activity(_tables(spark, tables_dir), "dpt", "event_date"), days)
+
+
+# ---- following up on scanners ----------------------------------------------
+
+def scan_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each source's scan sessions across all firewalls: how long, how widely and at how many ports it probed."""
+    t = _tables(spark, tables_dir)
+    checkpoint_root(spark)
+    packets = parse.packets_with_keys(_classified(t, "source", "event_date", "event_time", "dpt"))
+    return sessions.scan_sessions(packets.join(t.manifest.select("delivery_id", "device"), "delivery_id"), gap_minutes)
+
+
+def build_blocklist(spark: SparkSession, tables_dir: str, policy: str = schemas.DEFAULT_POLICY) -> DataFrame:
+    """The fewest networks that hold exactly the public sources that a drop rule caught, for a router's blocklist."""
+    return networks.blocklist(_all_activity(_tables(spark, tables_dir), "policy", "source"), policy)
+
+
+def abuse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry networks that all packets came from, with their announcing systems, for abuse complaints."""
+    t = _tables(spark, tables_dir)
+    checkpoint_root(spark)
+    return networks.abuse_report(_all_activity(t, "source", "event_date"), t.registry)
 
 
 # ---- reports after a full run's lookup refresh -----------------------------
@@ -405,13 +429,13 @@ def refreshed_unresolved_countries(spark: SparkSession, tables_dir: str) -> Data
 def refreshed_latest_top_countries(spark: SparkSession, tables_dir: str, batch: str | None = None, k: int = 15) -> DataFrame:
     """The newest export's country report on the lookup table a full run leaves."""
     t = _tables(spark, tables_dir)
-    return reports.top_countries(_batch_packets(t, batch), _final_lookup(t), k)
+    return reports.top_countries(_batch_packets(t, batch, "source"), _final_lookup(t), k)
 
 
 def refreshed_latest_unresolved(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
     """The newest export's unresolved report on the lookup table a full run leaves."""
     t = _tables(spark, tables_dir)
-    return reports.unresolved_countries(_batch_packets(t, batch), _final_lookup(t))
+    return reports.unresolved_countries(_batch_packets(t, batch, "source"), _final_lookup(t))
 
 
 # ---- jobs that write ------------------------------------------------------
@@ -434,6 +458,7 @@ def reload_export(spark: SparkSession, tables_dir: str, batch: str | None = None
         again = parse.classify_lines(t.lines, t.manifest, only=chosen)
         loaded = spark.createDataFrame([(chosen.export_name,)], "batch_id string")
         store.activity.replace_batches(parse.packets_of(again), loaded=loaded)
+        store.rejects.replace_batches(parse.rejects_of(again), loaded=loaded)
     return store.activity.read()
 
 
@@ -456,16 +481,17 @@ def refresh_countries(spark: SparkSession, tables_dir: str, store_root: str | No
 def save_reports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The ten chart reports on the given tables, each saved as its own table.
 
-    The parsed activity feeds four of the reports, so it is kept (memory,
-    then disk) while they are written and released afterwards.
+    The columns that several reports read are kept (memory, then disk)
+    while they are written and released afterwards.
     """
     t = _tables(spark, tables_dir)
     store = Store(spark, store_root or work_dir(spark, "save_reports"))
     newest = exports.newest_export(t.manifest)
-    activity = _all_activity(t).persist(StorageLevel.MEMORY_AND_DISK)
+    activity = _all_activity(t, "dpt", "hostname", "policy", "event_date").persist(StorageLevel.MEMORY_AND_DISK)
+    latest = _batch_packets(t, None, "dpt", "hostname", "policy", "source").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         inputs = chart_reports.ReportInputs(
-            latest_packets=_batch_packets(t, None),
+            latest_packets=latest,
             latest_name=None if newest is None else newest.export_name,
             activity=activity,
             lookup=t.lookup,
@@ -473,9 +499,36 @@ def save_reports(spark: SparkSession, tables_dir: str, store_root: str | None =
         return chart_reports.save_reports(store, inputs)
     finally:
         activity.unpersist()
+        latest.unpersist()
 
 
 def incremental_run(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The end-to-end run on a (new) store; returns the final lookup table."""
     t = _tables(spark, tables_dir)
     return full_run.incremental_run(t, store_root or work_dir(spark, "incremental_run")).lookup
+
+
+def recheck_countries(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Check settled country labels against today's registry answers and codes.
+
+    The corrected lookup table is written as a new snapshot; the result shows
+    each source's label before and after.
+    """
+    t = _tables(spark, tables_dir)
+    snapshots = LookupSnapshots(spark, f"{store_root or work_dir(spark, 'recheck_countries')}/lookup")
+    checked = registry.recheck_countries(t.lookup, t.registry, t.country_codes)
+    snapshots.write(checked, "manual", "rechecked")
+    return checked
+
+
+def repair_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The stored packet history without the days that were loaded a second time.
+
+    The removed rows are written to ``history_repeats``, the others to
+    ``history``, which is returned as read back.
+    """
+    root = store_root or work_dir(spark, "repair_history")
+    marked = legacy.mark_repeated_loads(_tables(spark, tables_dir).history)
+    write_table(marked.where("repeated").drop("repeated"), f"{root}/history_repeats")
+    write_table(marked.where("NOT repeated").drop("repeated"), f"{root}/history")
+    return spark.read.schema(schemas.LEGACY_ACTIVITY).parquet(f"{root}/history")

@@ -478,7 +478,103 @@ SAVE_REPORTS = "\nUNION ALL\n".join([
     _saved("fw_policy_usage_historical", HIST_POLICY_USAGE, "policy", _HIST_PERIOD),
 ])
 
+PORT_TRENDS = _with(ACTIVITY) + """,
+counted AS (
+  SELECT dpt,
+    count(*) FILTER (WHERE event_date > (SELECT max(event_date) FROM activity) - 7) AS recent_hits,
+    count(*) FILTER (WHERE event_date <= (SELECT max(event_date) FROM activity) - 7) AS earlier_hits
+  FROM activity WHERE dpt IS NOT NULL GROUP BY dpt
+),
+shares AS (
+  SELECT *, recent_hits / nullif((SELECT sum(recent_hits) FROM counted), 0) AS recent_share,
+            earlier_hits / nullif((SELECT sum(earlier_hits) FROM counted), 0) AS earlier_share
+  FROM counted
+)
+SELECT *, recent_share / nullif(earlier_share, 0) AS lift FROM shares"""
+
+SCAN_SESSIONS = _with(PARSED_LINES) + """,
+timed AS (
+  SELECT p.source, p.event_date, p.event_time, p.dpt, f.device,
+         CAST(p.event_date || ' ' || p.event_time AS TIMESTAMP) AS moment
+  FROM packets p JOIN export_files f ON f.delivery_id = p.delivery_id
+),
+marked AS (
+  SELECT *, CASE WHEN moment - lag(moment) OVER (PARTITION BY source ORDER BY moment) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM timed
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY source ORDER BY moment, starts DESC ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT source, CAST(min(moment) AS DATE) AS first_date, arg_min(event_time, moment) AS first_time,
+       CAST(max(moment) AS DATE) AS last_date, arg_max(event_time, moment) AS last_time,
+       count(*) AS packets, count(DISTINCT device) AS firewalls, count(DISTINCT dpt) AS ports
+FROM numbered GROUP BY source, session"""
+
+# Every network of every address is tried: it is full if it holds as many addresses as fit, and the largest full one counts.
+BUILD_BLOCKLIST = _with(ACTIVITY) + r""",
+caught AS (
+  SELECT list_reduce(list_transform(string_split(source, '.'), lambda x: TRY_CAST(x AS BIGINT)), lambda a, b: a * 256 + b) AS ip,
+         count(*) AS packets
+  FROM activity
+  WHERE lower(trim(policy)) = 'wan_local-default-d'
+    AND regexp_matches(source, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$')
+    AND list_bool_and(list_transform(string_split(source, '.'), lambda x: TRY_CAST(x AS INT) <= 255))
+  GROUP BY 1
+),
+public AS (
+  SELECT * FROM caught WHERE ip // 16777216 <> 10 AND ip // 1048576 <> 172 * 16 + 1 AND ip // 65536 <> 192 * 256 + 168
+),
+tried AS (
+  SELECT ip, packets, len, ip // CAST(pow(2, 32 - len) AS BIGINT) AS net FROM public, range(0, 33) r(len)
+),
+full_nets AS (
+  SELECT len, net, sum(packets)::BIGINT AS packets FROM tried GROUP BY len, net HAVING count(*) = CAST(pow(2, 32 - len) AS BIGINT)
+),
+largest AS (
+  SELECT f.*, f.net * CAST(pow(2, 32 - f.len) AS BIGINT) AS first FROM full_nets f
+  WHERE NOT EXISTS (SELECT 1 FROM full_nets g WHERE g.len = f.len - 1 AND g.net = f.net // 2)
+)
+SELECT concat_ws('.', first // 16777216, first // 65536 % 256, first // 256 % 256, first % 256) || '/' || len AS cidr, packets
+FROM largest"""
+
+ABUSE_REPORT = _with(ACTIVITY, _registry("SELECT DISTINCT source FROM activity")) + """
+SELECT m.cidr, any_value(r.asn) AS asn, any_value(r.asn_registry) AS asn_registry, count(*) AS packets,
+       count(DISTINCT a.source) AS sources, min(a.event_date) AS first_date, max(a.event_date) AS last_date
+FROM activity a JOIN matched m ON m.source = a.source LEFT JOIN ip_registry r ON r.cidr = m.cidr
+GROUP BY m.cidr"""
+
+RECHECK_COUNTRIES = _with(REGISTRY) + """
+SELECT s.source, s.country AS old_country,
+  CASE WHEN s.country IS NULL OR lower(s.country) LIKE '%http%' THEN s.country
+       ELSE coalesce(
+         (SELECT nullif(c.name, '') FROM codes c WHERE m.error IS NULL AND c.code = upper(trim(m.asn_country_code))),
+         (SELECT nullif(c.name, '') FROM codes c WHERE length(s.country) = 2 AND c.code = upper(s.country)),
+         s.country) END AS country
+FROM source_lookup s JOIN matched m ON m.source = s.source"""
+
+# Loads are compared by the sorted list of all their rows.
+REPAIR_HISTORY = """
+WITH runs AS (
+  SELECT *, id - row_number() OVER (PARTITION BY event_date ORDER BY id) AS run FROM fw_activity_history
+),
+loads AS (
+  SELECT event_date, run, min(id) AS first_id,
+    list_sort(list(CAST((dow, event_time, policy, protocol, source, dpt, do_not_fragment, hostname) AS VARCHAR))) AS content
+  FROM runs GROUP BY event_date, run
+),
+copies AS (
+  SELECT event_date, run, row_number() OVER (PARTITION BY event_date, content ORDER BY first_id) AS copy FROM loads
+)
+SELECT r.id, r.dow, r.event_date, r.event_time, r.policy, r.protocol, r.source, r.dpt, r.do_not_fragment, r.hostname
+FROM runs r JOIN copies c ON c.event_date = r.event_date AND c.run = r.run AND c.copy = 1"""
+
 _QUERIES = {
+    "port_trends": PORT_TRENDS,
+    "scan_sessions": SCAN_SESSIONS,
+    "build_blocklist": BUILD_BLOCKLIST,
+    "abuse_report": ABUSE_REPORT,
+    "recheck_countries": RECHECK_COUNTRIES,
+    "repair_history": REPAIR_HISTORY,
     "scan_export_lines": SCAN_EXPORT_LINES,
     "latest_deliveries": LATEST_DELIVERIES,
     "manifest_reconcile": MANIFEST_RECONCILE,
