@@ -41,3 +41,10 @@ def test_history_scan_reads_only_needed_columns(spark, sf0001):
     assert legacy_scans
     for line in legacy_scans:
         assert "hostname" not in line.split("ReadSchema")[-1]
+
+
+def test_a_port_report_shuffles_no_other_fields(spark, sf0001):
+    keys = [line for line in plan_of(q.hist_top_ports(spark, sf0001)).splitlines() if "HashAggregate(keys=[delivery_id" in line]
+    assert keys
+    for line in keys:
+        assert not any(name in line for name in ("hostname", "policy", "message"))
