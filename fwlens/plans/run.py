@@ -120,12 +120,31 @@ def export_packets(store: Store) -> DataFrame:
     return store.activity.read().where(F.col("batch_id") != F.lit(LEGACY_BATCH))
 
 
-def refresh_lookup(store: Store, tables: FirewallTables, packets: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
-    """Register new sources and resolve pending ones; return (registered, final) snapshots."""
+def packets_loaded_since(store: Store, covered: DataFrame | None) -> DataFrame:
+    """Packets of the exports that were loaded from other deliveries, or with other lines, than ``covered`` lists."""
+    packets = export_packets(store)
+    if covered is None:
+        return packets
+    changed = store.loaded_deliveries().where("n_lines > 0").join(
+        covered, ["export_name", "delivery_id", "n_lines"], "left_anti"
+    )
+    return packets.join(changed.select(F.col("export_name").alias("batch_id")), "batch_id", "left_semi")
+
+
+def refresh_lookup(store: Store, tables: FirewallTables, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """Register new sources and resolve pending ones; return (registered, final) snapshots.
+
+    Only exports that the snapshot it starts from does not cover are read for
+    new sources. What a run covers is recorded after its sources are
+    registered, so a stop in between makes the next run read more, never less.
+    """
     snapshots = store.lookup
     base_path = snapshots.latest(not_from_run=run_id)
     base = tables.lookup if base_path is None else snapshots.read(base_path)
+    covered = None if base_path is None else store.covered_deliveries(snapshots.run_of(base_path))
+    packets = packets_loaded_since(store, covered)
     registered_path = snapshots.write(lookup.register_sources(base, packets), run_id, "registered")
+    write_table(store.loaded_deliveries(), store.covered_path(run_id))
     registered = snapshots.read(registered_path)
     refreshed = registry.refresh_countries(registered, tables.registry, tables.country_codes)
     final = snapshots.read(snapshots.write(refreshed, run_id, "refreshed"))
@@ -147,9 +166,8 @@ def incremental_run(tables: FirewallTables, store_root: str, run_id: str | None
     run_id = run_id or run_fingerprint(tables.manifest)
 
     load_activity(store, tables)
-    packets = export_packets(store)
-    registered, final = refresh_lookup(store, tables, packets, run_id)
-    write_table(lookup.run_summary(packets, registered), store.run_summary_path)
+    registered, final = refresh_lookup(store, tables, run_id)
+    write_table(lookup.run_summary(export_packets(store), registered), store.run_summary_path)
 
     activity = store.activity.read()
     newest = newest_export(tables.manifest)

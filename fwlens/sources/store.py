@@ -6,6 +6,7 @@ Layout under one store folder::
     rejects/batch_id=<export>/...    lines set aside by the parser
     lookup/v00000001_<run>_<step>/   complete lookup snapshots, newest wins
     loaded_deliveries/               the delivery each export was loaded from
+    lookup_covers/<run>/             the deliveries whose sources a run's snapshots hold
     reports/<name>/                  one table per chart report
     run_summary/                     counts of the last run
 
@@ -162,6 +163,11 @@ class LookupSnapshots:
                 return f"{self.path}/{name}"
         return None
 
+    @staticmethod
+    def run_of(snapshot_path: str) -> str:
+        """The run that wrote the snapshot."""
+        return _SNAPSHOT.match(snapshot_path.rsplit("/", 1)[-1]).group(2)
+
     def read(self, snapshot_path: str) -> DataFrame:
         return self.spark.read.schema(schemas.LOOKUP).parquet(snapshot_path)
 
@@ -220,11 +226,21 @@ class Store:
     def loaded_path(self) -> str:
         return f"{self.root}/loaded_deliveries"
 
+    def covered_path(self, run_id: str) -> str:
+        return f"{self.root}/lookup_covers/{run_id}"
+
+    def _deliveries(self, path: str) -> DataFrame | None:
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        return self.spark.read.schema("export_name string, delivery_id bigint, n_lines bigint").parquet(path)
+
     def loaded_deliveries(self) -> DataFrame | None:
         """``export_name, delivery_id, n_lines``: the delivery each export was last loaded from, and its lines then."""
-        if not path_exists(self.spark, f"{self.loaded_path}/_SUCCESS"):
-            return None
-        return self.spark.read.schema("export_name string, delivery_id bigint, n_lines bigint").parquet(self.loaded_path)
+        return self._deliveries(self.loaded_path)
+
+    def covered_deliveries(self, run_id: str) -> DataFrame | None:
+        """Like :meth:`loaded_deliveries`, as it was when the run registered the sources of all these exports."""
+        return self._deliveries(self.covered_path(run_id))
 
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"

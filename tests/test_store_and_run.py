@@ -110,6 +110,28 @@ def test_incremental_run_is_repeatable_and_survives_a_stop(spark, tmp_path):
     assert sorted(resumed.activity.collect()) == expected_activity
 
 
+def test_a_later_run_reads_only_new_exports_for_registration(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    folder = make_inputs(spark, str(tmp_path / "in1"), with_redelivery=False)
+    tables = FirewallTables(spark, folder)
+    full_run.incremental_run(tables, store.root)
+    first = full_run.run_fingerprint(tables.manifest)
+
+    later = write_tables(
+        spark, str(tmp_path / "in2"),
+        fw_export_lines=[*map(tuple, tables.lines.collect()), (4, 1, LINE.format(src="10.0.0.4", port=25))],
+        export_files=[*map(tuple, tables.manifest.collect()), manifest_row(4, "c.csv", 6)],
+    )
+    more = FirewallTables(spark, later)
+    full_run.load_activity(store, more)
+    # The run stopped here; the next one still finds what was loaded but not registered.
+    fresh = full_run.packets_loaded_since(store, store.covered_deliveries(first))
+    assert [(r.batch_id, r.source) for r in fresh.collect()] == [("c.csv", "10.0.0.4")]
+    for _ in range(2):
+        found = full_run.incremental_run(more, store.root).lookup
+        assert sorted(r.source for r in found.collect()) == ["10.0.0.1", "10.0.0.2", "10.0.0.3", "10.0.0.4", "10.0.0.9"]
+
+
 def test_refresh_is_idempotent(spark, sf0001):
     t = FirewallTables(spark, sf0001)
     once = registry.refresh_countries(t.lookup, t.registry, t.country_codes)
