@@ -3,18 +3,22 @@
 Fixed base rules reject very short texts and texts that mostly repeat
 themselves. Further rules compare a measure of the text (symbols per word,
 capitals, repeated lines, repeated phrases) with a cutoff. The cutoffs come
-from labelled documents: for each stratum (a language, say) and rule, cutoffs
-are tried from the mildest to the strictest, and the last one is kept whose
-share of wrongly rejected good documents is provably small, by an exact
-binomial test. Trying them in a fixed order costs no extra confidence; the
-tests of different rules and strata share the allowed error equally
-(Bonferroni). A rule that cannot be certified for a stratum, because it has
-too few labelled documents, rejects nothing there.
+from labelled documents: for each stratum (a language, say), all rules are
+tightened together, from the mildest cutoffs to the strictest, and the last
+ones are kept with which the share of good documents that any rule rejects is
+provably small, by an exact binomial test. Trying them in a fixed order costs
+no extra confidence; the strata share the allowed error equally (Bonferroni),
+except those with too few labelled good documents to pass any test. In these,
+the rules reject nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 
 from fwlens.llm.storage import settled, text_of
 
+Cutoff = TypeVar("Cutoff")
+
 SYMBOLS = "#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WHITE_SPACE = " \t\n\r\v\f"
@@ -40,6 +46,11 @@ RULES: Mapping[str, Sequence[float]] = {
     "repeated_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3),
     "repeated_phrase_share": (0.5, 0.45, 0.4, 0.35, 0.3),
 }
+#: The cutoffs of all rules at each step; a rule with fewer cutoffs stays at its strictest.
+STEPS = [
+    tuple(cutoffs[min(step, len(cutoffs) - 1)] for cutoffs in RULES.values())
+    for step in range(max(map(len, RULES.values())))
+]
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -114,8 +125,8 @@ def chance_of_so_few(errors: int, trials: int, rate: float) -> float:
 
 
 def strictest_cutoff(
-    cutoffs: Sequence[float], errors: Sequence[int], trials: int, rate: float, error: float
-) -> float | None:
+    cutoffs: Sequence[Cutoff], errors: Sequence[int], trials: int, rate: float, error: float
+) -> Cutoff | None:
     """The last cutoff, from the mildest on, whose true rate of false rejections is below ``rate``.
 
     ``errors`` counts the rejected good documents for each cutoff. The first
@@ -142,7 +153,8 @@ def choose_cutoffs(
     ``docs`` has doc_id, text and the stratum column; ``labels`` has doc_id
     and quality (1: good). At most ``max_false_rejection`` of a stratum's good
     documents are rejected by all rules together, with confidence 1 -
-    ``error`` for all strata at once. Documents with the null stratum form a
+    ``error`` for all strata at once. The cutoffs are null where too few good
+    documents are labelled to show this. Documents with the null stratum form a
     stratum. A doc_id labelled several times is good only if all its labels
     say so. Without labelled good documents the result is empty.
     """
@@ -152,24 +164,24 @@ def choose_cutoffs(
         value.alias(rule) for rule, value in rule_values(F.col("m")).items()
     ))
     counts = settled(
-        values.join(good, "doc_id").groupBy("stratum").agg(F.count("*").alias("trials"), *(
-            F.array(*(F.count_if(F.col(rule) > cutoff) for cutoff in cutoffs)).alias(rule)
-            for rule, cutoffs in RULES.items()
-        )),
+        values.join(good, "doc_id").groupBy("stratum").agg(F.count("*").alias("trials"), F.array(*(
+            F.count_if(reduce(or_, (F.col(rule) > cutoff for rule, cutoff in zip(RULES, step, strict=True))))
+            for step in STEPS
+        )).alias("rejected")),
         "quality-counts",
     )
-    tests = max(1, counts.count() * len(RULES))
-    rate = max_false_rejection / len(RULES)
+    # With fewer good documents, not even a step that rejects none of them passes a test.
+    fewest = math.log(error) / math.log1p(-max_false_rejection)
+    tests = max(1, counts.where(F.col("trials") >= fewest).count())
 
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"stratum": rows["stratum"]} | {
-                rule: pd.Series([
-                    strictest_cutoff(cutoffs, wrong, n, rate, error / tests)
-                    for wrong, n in zip(rows[rule], rows["trials"], strict=True)
-                ], rows.index, "float64")
-                for rule, cutoffs in RULES.items()
-            })
+            steps = [
+                strictest_cutoff(STEPS, wrong, n, max_false_rejection, error / tests) or (None,) * len(RULES)
+                for wrong, n in zip(rows["rejected"], rows["trials"], strict=True)
+            ]
+            cutoffs = pd.DataFrame(steps, rows.index, list(RULES), "float64")
+            yield pd.concat([rows["stratum"], cutoffs], axis=1)
 
     schema = f"stratum {values.schema['stratum'].dataType.simpleString()}, " + ", ".join(f"{r} double" for r in RULES)
     return settled(counts.mapInPandas(chosen, schema), "quality-cutoffs")

@@ -65,6 +65,20 @@ def test_quality_keeps_every_row_and_good_documents(spark, docs, empty):
     assert quality.measure("a b c a b c\na\na") == (8, 8, 0, 1, 7, 3, 0)
 
 
+def test_quality_rules_apply_with_few_hundred_good_documents(spark):
+    rng = random.Random(6)
+    sizes = {"aa": 240, "bb": 240, "cc": 230, "dd": 230, "ee": 100}
+    texts = [(lang, prose(rng, 60)) for lang, n in sizes.items() for _ in range(n)]
+    # Made-up junk: a symbol after every word.
+    texts += [(lang, prose(rng, 60).replace(" ", " # ")) for lang in sizes]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, lang string, text string")
+    good = sum(sizes.values())
+    labels = spark.createDataFrame([(i, int(i < good)) for i in range(len(texts))], "doc_id long, quality int")
+    judged = quality.rated_documents(docs, labels).select("doc_id", "lang", "quality.kept").collect()
+    assert all(r.kept for r in judged if r.doc_id < good)
+    assert {r.lang for r in judged if r.doc_id >= good and r.kept} == {"ee"}
+
+
 def test_tokens_equal_the_tokenizer():
     encode = tokens.encoder(TOKENIZER)
     texts = ["a  b\n\n c", "it's <|endoftext|> x", "", "\t tab \u00e4 m\u00b23 ?..  "]
