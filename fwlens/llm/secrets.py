@@ -3,7 +3,8 @@
 Three plain patterns find keyword assignments, access keys and long
 hexadecimal strings. On top of them, a small lexer reads assignments as they
 stand in source code and configuration files (``name = "literal"``,
-``"name": "literal"``, ``name := other + "literal"``). It follows constants:
+``"name": "literal"``, ``name := other + "literal"``, ``name: type = "literal"``,
+``table["name"] = "literal"``). It follows constants:
 a name may stand for a literal given earlier, or for several joined ones. A
 literal counts as a secret if a sensitive name gets it and it looks like a
 key rather than a word.
@@ -33,9 +34,19 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
 
 TERM = r"""(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z0-9_][\w./+=@-]*+)"""
+BLANKS = r"[\x20\t]*+"
+#: Types of texts have no digits, which tells most of them from values: str, Optional[str], str | None, &'static str.
+TYPE_NAME = r"[A-Za-z_][A-Za-z_.]*+"
+TYPE = (
+    rf"""&?(?:'[a-z]++\x20)?{TYPE_NAME}(?:[\[<][A-Za-z_.,|\x20\[\]<>]{{1,60}}[\]>])?\??"""
+    rf"""(?:{BLANKS}\|{BLANKS}{TYPE_NAME})*+"""
+)
+#: A type and the equals sign after it; ``name: a=b`` without blanks or quotes is a name with the value a=b.
+TYPED = rf""":{BLANKS}{TYPE}(?:[\x20\t]++=(?!=)|=(?={BLANKS}["']))"""
 PAIR = re.compile(
-    rf"""(?<![\w.-])(?P<quote>["']?)(?P<name>[A-Za-z_][\w.-]{{0,99}}+)(?P=quote)\x20*+(?::=|=>|=(?!=)|:)\x20*+"""
-    rf"""(?P<value>{TERM}(?:\x20*+\+\x20*+{TERM})*+)"""
+    rf"""(?<![\w.-])(?P<quote>["']?)(?P<name>[A-Za-z_][\w.-]{{0,99}}+)(?P=quote){BLANKS}"""
+    rf"""(?:(?P<subscript>\]){BLANKS}(?:{TYPED}|=(?![=>]))|{TYPED}|:=|=>|=(?!=)|:){BLANKS}"""
+    rf"""(?P<value>{TERM}(?:{BLANKS}\+{BLANKS}{TERM})*+)"""
 )
 TERMS = re.compile(TERM)
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -75,7 +86,8 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
                 value, spans = value + constants[word][0], spans + constants[word][1]
                 continue
             value, spans = value + word, (*spans, (start, end))
-        constants[pair["name"]] = value, spans
+        if not pair["subscript"]:  # table[name] = ... leaves the constant called name as it is
+            constants[pair["name"]] = value, spans
         sensitive = name_score(pair["name"])
         if sensitive >= 2 and sensitive + literal_score(value) > ENOUGH:
             found.update(span for span in spans if span[0] < span[1])

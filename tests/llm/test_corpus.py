@@ -120,6 +120,25 @@ def test_secrets_follow_constants():
     assert "q8Zt" not in secrets.redact(text) and "hello there" in secrets.redact(text)
 
 
+@pytest.mark.parametrize("line", [
+    # Invented credentials.
+    'db_password: str = "S3cr3tX9"', 'db_password: Optional[str]="S3cr3tX9"', "db_password: str | None = 'S3cr3tX9'",
+    'const DB_PASSWORD: &\'static str = "S3cr3tX9";', 'let dbPassword: string = "S3cr3tX9"',
+    'os.environ["DB_PASSWORD"] = "S3cr3tX9"', "$config['db_password']='S3cr3tX9';", 'db_password\t=\t"S3cr3tX9"',
+    'db_password:\t"S3cr3tX9"', 'base: str = "S3cr3tX9"\ntable[base] = "hello"\ndb_password: str = base',
+])
+def test_secrets_in_typed_subscript_and_tabbed_assignments(line):
+    assert "S3cr3tX9" in [line[a:b] for kind, a, b in secrets.find_secrets(line) if kind == "literal"]
+    assert "S3cr3tX9" not in secrets.redact(line)
+
+
+def test_secrets_read_no_type_into_plain_values():
+    # Invented credentials.
+    for line, value in (("pwd: user=Q8zt31Lm", "user=Q8zt31Lm"), ("pwd: Q8zt31Lm = note", "Q8zt31Lm")):
+        assert [line[a:b] for _, a, b in secrets.find_secrets(line)] == [value]
+    assert secrets.find_secrets('if table["token"] == "Q8zt31Lm": stop') == []
+
+
 def test_shards_are_exact_and_whole(docs, empty):
     dealt = sharding.shuffled_into_shards(docs, shards=4, rows_per_block=5).collect()
     slots: dict[int, list[int]] = {}
