@@ -93,9 +93,11 @@ def smallest_linked(links: np.ndarray) -> np.ndarray:
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
-    """``docs`` (doc_id, text) with ``text_key``, ``class_id`` and ``n_links``.
+    """``docs`` (doc_id, text) with ``text_key``, ``root``, ``class_id`` and ``n_links``.
 
-    ``class_id`` is the smallest doc_id of all documents that links connect;
+    ``root`` is the smallest text_key of all texts that links connect, and
+    null for a null key. It tells groups apart also where doc_ids are null or
+    repeated. ``class_id`` is the smallest doc_id of all documents that links connect;
     ``n_links`` counts the other documents at ``similarity`` or more, copies
     of the text included. A text of one to four words has one shingle of all
     its words. A null text, or one without words, is like no other: its class
@@ -168,8 +170,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         "text-classes",
     )
     named = members.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return keyed.join(members.join(named, "root").select("text_key", "class_id", "n_links"), "text_key", "left").select(
-        "doc_id", "text", "text_key",
+    return keyed.join(members.join(named, "root").select("text_key", "root", "class_id", "n_links"), "text_key", "left").select(
+        "doc_id", "text", "text_key", "root",
         F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
@@ -184,7 +186,7 @@ def one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes = near_duplicates(docs, similarity)
     keep = settled(
         classes.where(F.col("text_key").isNotNull() & F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .groupBy("class_id").agg(F.min("text_key").alias("_key")).select(F.col("class_id").alias("_id"), "_key"),
+        .groupBy("root").agg(F.min("text_key").alias("_key"), F.any_value("class_id").alias("_id")).select("_id", "_key"),
         "kept-texts",
     )
     key = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text"))

@@ -183,6 +183,15 @@ def test_near_duplicates_and_one_of_each(docs, empty):
     assert near_duplicates.one_of_each(empty).count() == 0
 
 
+def test_one_of_each_keeps_unrelated_texts_with_null_or_equal_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    made = [(None, a), (None, b), (None, f"{b} end"), (7, c), (7, d), (8, d)]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {r.text for r in kept} - {f"{b} end"} >= {a, c, d}
+    assert [r.doc_id for r in kept if r.text in (c, d)] == [7, 7]
+
+
 def test_token_totals_follow_changes_and_replays(spark, docs, tmp_path):
     store = token_counts.TokenTotals(spark, str(tmp_path / "totals"))
     row = lambda i, n, source="s": (i, source, "en", "v1", n)
