@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fwlens.llm.storage import text_of
-from fwlens.llm.tokens import encoder
+from fwlens.llm.tokens import encode
 
 END_OF_TEXT = (1).to_bytes(4, "little")
 TEXTS_AT_ONCE = 500
@@ -82,7 +82,6 @@ def packed(docs: DataFrame, tokenizer: str, window: int = 2048, with_ids: bool =
     schema = PIECES + (", ids binary" if with_ids else "")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
         sequence = TaskContext.get().partitionId() << 33
         pool: dict[int, list[tuple]] = defaultdict(list)
         waiting = 0
@@ -115,7 +114,7 @@ def packed(docs: DataFrame, tokenizer: str, window: int = 2048, with_ids: bool =
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(at, TEXTS_AT_ONCE)
-                ids_of = encode(some.column(1).to_pylist())
+                ids_of = encode(tokenizer, some.column(1).to_pylist())
                 for doc_id, ids in zip(some.column(0).to_pylist(), ids_of, strict=True):
                     ids += END_OF_TEXT
                     total = len(ids) // 4

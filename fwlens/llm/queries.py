@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm import mixing, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, top_k, toxicity
+from fwlens.llm import (
+    alignment, mixing, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, top_k, toxicity,
+)
 from fwlens.llm.storage import read_table, text_of
 from fwlens.session import work_dir
 
@@ -20,9 +22,9 @@ from fwlens.session import work_dir
 WEIGHTS = {"good": 0.93, "poor": 0.02, "toxic": 0.05}
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file (byte-level BPE if not named) in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,3 +118,9 @@ def best_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     whole = vectors.select("vec_id", top_k.whole_numbers(F.col("embedding")).alias("vector"))
     return top_k.best_inner_products(whole, F.col("vec_id") % 20 == 0)
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model correspond in each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return alignment.linked_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))

@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from fwlens.llm.storage import text_of
-from fwlens.llm.tokens import encoder
+from fwlens.llm.tokens import encode
 
 GROUP = ["source", "lang", "tokenizer"]
 ENTRIES = "doc_id long, source string, lang string, tokenizer string, n_tokens long, sign int, batch long"
@@ -32,9 +32,8 @@ def counted(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(tokenizer).encode
         for batch in texts:
-            yield pd.Series([len(ids) // 4 for ids in encode(batch.to_list())], dtype="int64")
+            yield pd.Series([len(ids) // 4 for ids in encode(tokenizer, batch.to_list())], dtype="int64")
 
     return docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"),

@@ -1,62 +1,67 @@
-"""Token ids of whole texts, with each distinct word encoded once."""
+"""Token ids of whole texts, by a byte-level BPE file."""
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
-from itertools import chain
+from functools import cache
+from itertools import pairwise
 
-import numpy as np
-import regex
-from tokenizers import Tokenizer
+import tiktoken
 
 #: How byte-level BPE divides a text before it joins bytes within each part.
-PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-MOST_PARTS = 600_000
-TEXTS_AT_ONCE = 200
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+BLANK = r"[^\S\x1c-\x1f]"
+#: A long run of blanks up to the last one, at which a new part starts.
+LONG_RUN = re.compile(rf"{BLANK}{{1000,}}(?={BLANK}(?!{BLANK}))")
 
 
-class PartEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, as ``Tokenizer.encode`` without special tokens does.
+def letter_bytes() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for.
 
-    Words recur, so their ids are kept as bytes (unsigned 32-bit,
-    little-endian) and a text's ids are the joined bytes of its parts. The
-    memory for parts is bounded; when full, it starts anew.
+    Printable characters of Latin-1 stand for themselves; all other bytes got,
+    in order, the letters from U+0100 on.
     """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def learn(self, parts: set[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(list(parts), add_special_tokens=False)
-        self.known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(parts, encoded, strict=True))
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Each text's token ids, as the bytes of little-endian unsigned 32-bit numbers."""
-        found = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts[at : at + TEXTS_AT_ONCE]
-            divided = [PARTS.findall(text) for text in some]
-            new = {part for part in chain.from_iterable(divided) if part not in self.known}
-            if len(self.known) + len(new) > MOST_PARTS:
-                self.known.clear()
-                new = set(chain.from_iterable(divided))
-            self.learn(new)
-            for text, parts in zip(some, divided, strict=True):
-                if any(token in text for token in self.special):
-                    ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                    found.append(np.array(ids, "<u4").tobytes())
-                else:
-                    found.append(b"".join(map(self.known.__getitem__, parts)))
-        return found
-
-
-_encoders: dict[str, PartEncoder] = {}
-
-
-def encoder(path: str) -> PartEncoder:
-    """The worker process's encoder for a tokenizer file; its parts serve later tasks too."""
-    if path not in _encoders:
-        _encoders[path] = PartEncoder(path)
-    return _encoders[path]
+
+@cache
+def token_bytes(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of ordinary tokens by their bytes, and those of special tokens by their text."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    joined = (merge.replace(" ", "") if isinstance(merge, str) else "".join(merge) for merge in merges)
+    if any(vocabulary[token] != 256 + order for order, token in enumerate(joined)):
+        raise ValueError("the merges are not in the order of their tokens' ids")
+    of = letter_bytes()
+    return {bytes(of[c] for c in token): i for token, i in vocabulary.items() if token not in special}, special
+
+
+@cache
+def encoding(path: str) -> tiktoken.Encoding:
+    """The worker process's encoder for a tokenizer file."""
+    ordinary, special = token_bytes(path)
+    return tiktoken.Encoding(path, pat_str=PARTS, mergeable_ranks=ordinary, special_tokens=special)
+
+
+def encode(path: str, texts: Sequence[str], special: bool = True) -> list[bytes]:
+    """Each text's token ids as the bytes of little-endian unsigned 32-bit numbers.
+
+    They are those of ``tokenizers``' ``encode`` without added special tokens.
+    A special token's name in a text is that token, or plain text without ``special``.
+    """
+    coder, allowed = encoding(path), "all" if special else set()
+    ids = lambda text: coder.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).astype("<u4").tobytes()
+    found = []
+    for text in texts:
+        try:
+            found.append(ids(text))
+        except ValueError:  # a run of blanks is too long for the encoder's pattern
+            cuts = [0, *(run.end() for run in LONG_RUN.finditer(text)), len(text)]
+            found.append(b"".join(ids(text[start:end]) for start, end in pairwise(cuts)))
+    return found

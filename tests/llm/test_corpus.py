@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fwlens.llm import (
     mixing, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, tokens, top_k, toxicity,
@@ -80,11 +81,18 @@ def test_quality_rules_apply_with_few_hundred_good_documents(spark):
 
 
 def test_tokens_equal_the_tokenizer():
-    encode = tokens.encoder(TOKENIZER)
-    texts = ["a  b\n\n c", "it's <|endoftext|> x", "", "\t tab \u00e4 m\u00b23 ?..  "]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode.encode(texts)] == [
-        encode.tokenizer.encode(text, add_special_tokens=False).ids for text in texts
-    ]
+    plain = Tokenizer.from_file(TOKENIZER)
+    texts = ["a  b\n\n c", "it's <|endoftext|> x", "", "\t tab \u00e4 m\u00b23 ?..  ", " " * 5000 + "x", "\x1c" + " " * 5000]
+    ids = lambda: [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    found = lambda **how: [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode(TOKENIZER, texts, **how)]
+    assert found() == ids()
+    plain.encode_special_tokens = True
+    assert found(special=False) == ids()
+
+
+def test_very_long_runs_of_blanks_have_tokens():
+    whole = tokens.encode(TOKENIZER, ["a" + " " * 3_000_000 + "b"])[0]
+    assert len(whole) == 4 * 3_000_001
 
 
 def test_packing_round_trip(docs, empty):
@@ -95,8 +103,7 @@ def test_packing_round_trip(docs, empty):
     for parts in sequences.values():
         ends = np.cumsum([length for _, length in sorted(parts)])
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 2048
-    encoder = tokens.encoder(TOKENIZER)
-    whole = Counter((i, encoder.encode([text])[0] + packing.END_OF_TEXT) for i, text in text_rows())
+    whole = Counter((i, tokens.encode(TOKENIZER, [text])[0] + packing.END_OF_TEXT) for i, text in text_rows())
     for (doc_id, ids), times in whole.items():
         own = [p for p in pieces if p.doc_id == doc_id]
         assert sorted((p.start, bytes(p.ids)) for p in own) == sorted(
