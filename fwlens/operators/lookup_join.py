@@ -20,8 +20,10 @@ def frequent_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in top if row["n"] * FREQUENT > total]
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread: str, frequent: list | None = None) -> DataFrame:
-    """All ``rows`` with the columns of ``lookup``, null where it lacks the key.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread: str, frequent: list | None = None, how: str = "left"
+) -> DataFrame:
+    """All ``rows`` with the columns of ``lookup``, null where it lacks the key (or without these rows, if ``how`` is inner).
 
     ``lookup`` has each ``key`` once. The rows of a frequent key, and those
     without a key, are spread over many tasks by ``spread``, a column that
@@ -34,4 +36,4 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread: str, frequ
     is_frequent = F.col(key).isin(frequent) if frequent else F.lit(False)
     spread_rows = rows.withColumn("_part", F.when(F.col(key).isNull() | is_frequent, part).otherwise(0))
     parts = F.when(is_frequent, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
-    return spread_rows.join(lookup.withColumn("_part", F.explode(parts)), [key, "_part"], "left").drop("_part")
+    return spread_rows.join(lookup.withColumn("_part", F.explode(parts)), [key, "_part"], how).drop("_part")
