@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fwlens.llm.fingerprints import portions
 from fwlens.llm.storage import settled, text_of
 from fwlens.llm.tokens import encode, token_bytes
 from fwlens.operators.lookup_join import join_lookup
@@ -118,17 +119,6 @@ def aligner(path_a: str, path_b: str) -> TokenAligner:
     return TokenAligner(path_a, path_b)
 
 
-def portions(texts: list[str], most: int) -> Iterator[slice]:
-    """Runs of texts with about ``most`` characters together, or a single longer one."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > most:
-            yield slice(start, i)
-            start, size = i, 0
-        size += len(text)
-    yield slice(start, len(texts))
-
-
 def aligned_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """Every document's alignment by itself; ``row`` numbers the rows of ``docs`` (doc_id, text)."""
 

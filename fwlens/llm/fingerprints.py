@@ -7,6 +7,8 @@ subtraction and one product, whatever its length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -52,6 +54,17 @@ def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), bounds
 
 
+def portions(texts: list[str] | list[bytes], most: int) -> Iterator[slice]:
+    """Runs of texts with about ``most`` characters (or bytes) together, or a single longer one."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text) > most:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    yield slice(start, len(texts))
+
+
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of every five successive words of each text, and each text's bounds among them.
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwlens.llm import (
-    alignment, mixing, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, top_k, toxicity,
+    alignment, mixing, near_duplicates, odd_sketches, packing, quality, repeats, secrets, sharding, token_counts, top_k,
+    toxicity,
 )
 from fwlens.llm.storage import read_table, text_of
 from fwlens.session import work_dir
@@ -124,3 +125,8 @@ def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level BPE and a SentencePiece model correspond in each document."""
     docs = read_table(spark, tables_dir, "documents")
     return alignment.linked_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest doc_id that each document is connected with by similar pairs of words."""
+    return odd_sketches.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
