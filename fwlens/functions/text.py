@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after its comma: a double-quoted field that may hold commas
-# (and "" for a quote), or else any run of characters up to the next comma. The
-# possessive quantifier keeps long quoted fields from recursing per character.
-_CSV_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
-_QUOTED = r'(?s)^".*"\z'
+# One CSV field after its comma: a closed quoted part that may hold commas (and
+# "" for a quote) with the text after it, or else any text up to the next comma.
+# Possessive quantifiers keep long quoted parts from recursing per character.
+_CSV_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"([^,]*+)|([^,]*+))'
 
 
 def strip_ws(col: Column) -> Column:
@@ -42,18 +41,15 @@ def empty_to_null(col: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """Split a CSV line into an array of field values.
 
-    Commas separate fields; a field wrapped in double quotes may hold commas,
-    and a doubled quote inside it stands for one quote. Unquoted fields are
-    returned exactly as written, spaces kept.
+    Commas separate fields. Where a field begins with a quote that is closed
+    later, commas in between belong to it, both quotes are dropped, and a
+    doubled quote between them stands for one. Everything else, such as text
+    after the closing quote or a quote never closed, is kept as written.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike(_QUOTED) & (F.length(f) >= 2),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    part = lambda group: F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(group))
+    # Only one of the two kinds of field matches, so the other's parts are empty.
+    quoted = F.zip_with(part(1), part(2), lambda inside, after: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    return F.when(line.contains('"'), F.zip_with(quoted, part(3), lambda a, b: F.concat(a, b))).otherwise(F.split(line, ","))
 
 
 def text_after(col: Column, marker: str) -> Column:

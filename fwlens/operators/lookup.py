@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fwlens.functions.ipv4 import is_valid_ipv4
 from fwlens.functions.labels import UNKNOWN, needs_lookup
+from fwlens.operators.lookup_join import join_lookup
 
 
 def distinct_sources(packets: DataFrame) -> DataFrame:
@@ -85,13 +86,14 @@ def batch_run_summary(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def with_country(packets: DataFrame, lookup: DataFrame) -> DataFrame:
+def with_country(packets: DataFrame, lookup: DataFrame, spread: str) -> DataFrame:
     """Each packet with the country of its source's lookup row (NULL when absent).
 
-    This is a per-packet join, so a hot source is a skewed key; adaptive
-    execution splits the skewed partitions of the packet side.
+    Sources with many packets are found by counting, and their packets are
+    spread over many tasks by ``spread``, a column that differs among them.
+    ``packets`` are read twice, so they should be stored ones.
     """
-    return packets.join(lookup.select("source", "country"), "source", "left")
+    return join_lookup(packets, lookup.select("source", "country"), "source", spread)
 
 
 def source_countries(packets: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:

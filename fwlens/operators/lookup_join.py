@@ -13,11 +13,12 @@ PARTS = 256
 
 def frequent_keys(rows: DataFrame, key: str) -> list:
     """The keys that hold more than one in ``FREQUENT`` of all rows; fewer than ``FREQUENT`` of them."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
-    # The largest counts suffice, and their number is fixed.
-    top = counts.orderBy(F.desc("n")).limit(FREQUENT).collect()
-    total = rows.count() if top else 0
-    return [row[key] for row in top if row["n"] * FREQUENT > total]
+    counts = rows.groupBy(key).agg(F.count("*").alias("n")).persist()
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        return [row[key] for row in counts.where(F.col(key).isNotNull() & (F.col("n") * FREQUENT > total)).collect()]
+    finally:
+        counts.unpersist()
 
 
 def join_lookup(

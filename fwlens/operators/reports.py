@@ -42,12 +42,17 @@ def _hits_desc() -> Column:
     return F.col("hits").desc()
 
 
+def _packets(rows: DataFrame) -> Column:
+    """The number of packets in a group of ``rows``, each of which may stand for several."""
+    return F.sum("packets") if "packets" in rows.columns else F.count("*")
+
+
 def top_ports(activity: DataFrame, k: int | None = 15, by: Sequence[str] = ()) -> DataFrame:
     """Destination ports by packets; ports without a value are left out."""
     counts = (
         activity.where(F.col("dpt").isNotNull())
         .groupBy(*by, "dpt")
-        .agg(F.count("*").alias("hits"))
+        .agg(_packets(activity).alias("hits"))
     )
     return top_k(counts, [_hits_desc(), F.col("dpt").asc()], k, by)
 
@@ -118,10 +123,10 @@ def hist_top_hostnames(activity: DataFrame, k: int | None = 15) -> DataFrame:
     """Host names by rows, grouped without case; shown by the smallest spelling."""
     name = strip_ws(F.col("hostname"))
     counts = (
-        activity.select(name.alias("name"))
+        activity.withColumn("name", name)
         .where(F.col("name").isNotNull() & (F.col("name") != ""))
         .groupBy("name")
-        .agg(F.count("*").alias("hits"))
+        .agg(_packets(activity).alias("hits"))
         .groupBy(F.lower("name").alias("group"))
         .agg(F.min("name").alias("hostname"), F.sum("hits").alias("hits"))
     )
@@ -133,10 +138,10 @@ def hist_policy_usage(activity: DataFrame, default_policy: str = DEFAULT_POLICY)
     """Rows per rule, compared trimmed and without case, the default rule left out."""
     name = strip_ws(F.col("policy"))
     counts = (
-        activity.select(name.alias("name"))
+        activity.withColumn("name", name)
         .where(F.lower("name") != F.lower(strip_ws(F.lit(default_policy))))
         .groupBy("name")
-        .agg(F.count("*").alias("hits"))
+        .agg(_packets(activity).alias("hits"))
         .groupBy(F.lower("name").alias("group"))
         .agg(F.min("name").alias("policy"), F.sum("hits").alias("hits"))
     )

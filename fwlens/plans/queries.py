@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwlens import schemas
-from fwlens.operators import legacy, lookup, networks, parse, registry, reports, sessions
+from fwlens.operators import legacy, lookup, networks, parse, registry, reports, sessions, summaries
 from fwlens.plans import reports as chart_reports
 from fwlens.plans import run as full_run
 from fwlens.session import checkpoint_root, work_dir
@@ -131,14 +131,16 @@ def parse_exports(spark: SparkSession, tables_dir: str, store_root: str | None =
     """
     store = Store(spark, store_root or work_dir(spark, "parse_exports"))
     full_run.load_activity(store, _tables(spark, tables_dir), include_legacy=False)
-    return store.activity.read()
+    return store.activity()
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Lines that fail a parser check, with the first reason, written to the rejects table alone."""
     store = Store(spark, store_root or work_dir(spark, "rejected_lines"))
-    store.rejects.replace_batches(parse.rejects_of(_classified(_tables(spark, tables_dir), *parse.REJECT_FIELDS)))
-    return store.rejects.read()
+    t = _tables(spark, tables_dir)
+    exported = t.manifest.select(F.col("export_name").alias("batch_id"))
+    store.batches.replace({"rejects": parse.rejects_of(_classified(t, *parse.REJECT_FIELDS))}, exported)
+    return store.rejects()
 
 
 def drop_ipv6(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +263,9 @@ def activity_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every packet with its source's country label."""
     t = _tables(spark, tables_dir)
     keyed = parse.packets_with_keys(_classified(t, "batch_id", "source")).select("delivery_id", "line_no", "batch_id", "source")
-    return lookup.with_country(keyed, t.lookup).select("delivery_id", "line_no", "batch_id", "source", "country")
+    stored = f"{work_dir(spark, 'activity_with_country')}/packets"
+    keyed.write.parquet(stored)
+    return lookup.with_country(spark.read.schema(keyed.schema).parquet(stored), t.lookup, "line_no").select("delivery_id", "line_no", "batch_id", "source", "country")
 
 
 def unresolved_sources(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
@@ -445,7 +449,7 @@ def load_activity(spark: SparkSession, tables_dir: str, store_root: str | None =
     t = _tables(spark, tables_dir)
     store = Store(spark, store_root or work_dir(spark, "load_activity"))
     full_run.load_activity(store, t)
-    return store.activity.read()
+    return store.activity()
 
 
 def reload_export(spark: SparkSession, tables_dir: str, batch: str | None = None, store_root: str | None = None) -> DataFrame:
@@ -457,16 +461,36 @@ def reload_export(spark: SparkSession, tables_dir: str, batch: str | None = None
     if chosen is not None:
         again = parse.classify_lines(t.lines, t.manifest, only=chosen)
         loaded = spark.createDataFrame([(chosen.export_name,)], "batch_id string")
-        store.activity.replace_batches(parse.packets_of(again), loaded=loaded)
-        store.rejects.replace_batches(parse.rejects_of(again), loaded=loaded)
-    return store.activity.read()
+        store.batches.replace(full_run.batch_rows(again), loaded)
+    return store.activity()
+
+
+def compact_activity(spark: SparkSession, tables_dir: str, keep_days: int = 90, store_root: str | None = None) -> DataFrame:
+    """Load all activity, then replace packets older than ``keep_days`` days by daily counts, which are returned."""
+    store = Store(spark, store_root or work_dir(spark, "compact_activity"))
+    full_run.load_activity(store, _tables(spark, tables_dir))
+    return full_run.compact_activity(store, keep_days).select("batch_id", "event_date", "field", "value", "hits")
+
+
+def rolling_sources(spark: SparkSession, tables_dir: str, days: int = 7, store_root: str | None = None) -> DataFrame:
+    """About how many sources each firewall, and all together, saw in every span of ``days`` days.
+
+    Loading the exports stores a small summary of each one's sources; the
+    answer comes from these alone.
+    """
+    t = _tables(spark, tables_dir)
+    store = Store(spark, store_root or work_dir(spark, "rolling_sources"))
+    full_run.load_activity(store, t, include_legacy=False)
+    latest = exports.latest_deliveries(t.manifest).select("delivery_id")
+    named = t.manifest.join(latest, "delivery_id").select(F.col("export_name").alias("batch_id"), "device", "period_start")
+    return summaries.rolling_sources(store.source_sketches(), named, days)
 
 
 def register_sources(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Register new packet sources; the result is written as a complete lookup snapshot."""
     t = _tables(spark, tables_dir)
     snapshots = LookupSnapshots(spark, f"{store_root or work_dir(spark, 'register_sources')}/lookup")
-    path = snapshots.write(lookup.register_sources(t.lookup, _packets(t)), "manual", "registered")
+    path = snapshots.write(lookup.register_sources(t.lookup, _packets(t, "source")), "manual", "registered")
     return snapshots.read(path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fwlens.operators import reports
+from fwlens.operators.summaries import counted_values
 from fwlens.schemas import DEFAULT_POLICY
 from fwlens.sources.store import Store, write_table
 
@@ -35,14 +36,19 @@ class ReportInputs:
     latest_name: str | None  # that export's name
     activity: DataFrame  # all stored activity
     lookup: DataFrame  # the lookup table
+    counts: DataFrame | None = None  # daily counts of all activity, which the historical reports then use
     top_k: int = 15
     hist_countries_k: int = 30
     default_policy: str = DEFAULT_POLICY
 
+    def history(self, field: str) -> DataFrame:
+        """All activity with at least ``event_date`` and ``field``, as packets or as counts of them."""
+        return self.activity if self.counts is None else counted_values(self.counts, field)
+
 
 def report_frames(inp: ReportInputs) -> dict[str, tuple[DataFrame, str]]:
     """Each report by name, with the name of its key column."""
-    p, lk, act = inp.latest_packets, inp.lookup, inp.activity
+    p, lk = inp.latest_packets, inp.lookup
     return {
         "top_ports": (reports.top_ports(p, inp.top_k), "dpt"),
         "top_hostnames": (reports.top_hostnames(p, inp.top_k), "hostname"),
@@ -51,9 +57,9 @@ def report_frames(inp: ReportInputs) -> dict[str, tuple[DataFrame, str]]:
         "no_countries": (reports.unresolved_countries(p, lk), "country"),
         "top_countries_historical": (reports.hist_top_countries(lk, inp.hist_countries_k), "country"),
         "no_countries_historical": (reports.hist_unresolved_countries(lk), "country"),
-        "top_ports_historical": (reports.top_ports(act, inp.top_k), "dpt"),
-        "top_hostnames_historical": (reports.hist_top_hostnames(act, inp.top_k), "hostname"),
-        "fw_policy_usage_historical": (reports.hist_policy_usage(act, inp.default_policy), "policy"),
+        "top_ports_historical": (reports.top_ports(inp.history("dpt"), inp.top_k), "dpt"),
+        "top_hostnames_historical": (reports.hist_top_hostnames(inp.history("hostname"), inp.top_k), "hostname"),
+        "fw_policy_usage_historical": (reports.hist_policy_usage(inp.history("policy"), inp.default_policy), "policy"),
     }
 
 
@@ -79,7 +85,7 @@ def all_report_rows(inp: ReportInputs) -> dict[str, DataFrame]:
     latest_period = None
     if inp.latest_name is not None:
         latest_period = inp.latest_name.split(".", 1)[0]
-    hist_period = historical_period(inp.activity)
+    hist_period = historical_period(inp.history("policy"))
     out = {}
     for name, (frame, key) in report_frames(inp).items():
         period = latest_period if name in LATEST_REPORTS else hist_period

@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fwlens.operators import legacy, lookup, parse, registry
+from fwlens.operators.summaries import daily_counts, source_sketches
 from fwlens.plans.reports import ReportInputs, save_reports
 from fwlens.schemas import LEGACY_BATCH
+from fwlens.sources.export_files import read_export_files
 from fwlens.sources.exports import latest_deliveries, newest_export
 from fwlens.sources.store import Store, write_table
 from fwlens.sources.tables import FirewallTables
@@ -66,18 +68,25 @@ def exports_to_load(store: Store, arrived: DataFrame) -> DataFrame:
     return arrived.join(loaded, ["export_name", "delivery_id", "n_lines"], "left_anti")
 
 
+def batch_rows(classified: DataFrame) -> dict[str, DataFrame]:
+    """What the store keeps of classified lines, by table."""
+    packets = parse.packets_of(classified)
+    return {
+        "activity": packets, "rejects": parse.rejects_of(classified),
+        "daily_counts": daily_counts(packets), "source_sketches": source_sketches(packets),
+    }
+
+
 def load_exports(store: Store, arrived: DataFrame, classified_lines: Callable[[DataFrame], DataFrame]) -> None:
     """Bring the activity and rejects tables up to date with the ``arrived`` deliveries.
 
     Only exports whose latest delivery, or its number of lines, differs from
     what they were last loaded from are read: ``classified_lines`` gets those
-    (``export_name, delivery_id``) and returns their classified lines. Each
-    export replaces its partition (one whose latest delivery has no packets
-    is emptied). The loaded deliveries are recorded last, so a stop before
-    that point simply reloads the same exports.
+    (``export_name, delivery_id``) and returns their classified lines. Their
+    packets, rejected lines and summaries replace what the store holds of these
+    exports. The loaded deliveries are recorded last, so a stop before that
+    point simply reloads the same exports.
     """
-    store.activity.create_if_absent()
-    store.rejects.create_if_absent()
     # Counted before parsing: lines that arrive meanwhile make the next run load the export again.
     arriving = f"{store.loaded_path}-next"
     write_table(arrived, arriving)
@@ -89,8 +98,7 @@ def load_exports(store: Store, arrived: DataFrame, classified_lines: Callable[[D
         classified = classified_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             batches = todo.select(F.col("export_name").alias("batch_id"))
-            store.activity.replace_batches(parse.packets_of(classified), loaded=batches)
-            store.rejects.replace_batches(parse.rejects_of(classified), loaded=batches)
+            store.batches.replace(batch_rows(classified), batches)
         finally:
             classified.unpersist()
     finally:
@@ -99,14 +107,15 @@ def load_exports(store: Store, arrived: DataFrame, classified_lines: Callable[[D
 
 
 def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = True) -> None:
-    """Create the activity and rejects tables if absent and load what changed.
+    """Load what changed into the store, which may be new.
 
     The legacy history is imported once, as batch ``legacy``; exports load
     as :func:`load_exports` describes.
     """
-    store.activity.create_if_absent()
-    if include_legacy and LEGACY_BATCH not in store.activity.batches():
-        store.activity.replace_batches(legacy.import_legacy_activity(tables.history))
+    if include_legacy and not store.batches.has("activity", LEGACY_BATCH):
+        history = legacy.import_legacy_activity(tables.history)
+        batch = store.spark.createDataFrame([(LEGACY_BATCH,)], "batch_id string")
+        store.batches.replace({"activity": history, "daily_counts": daily_counts(history)}, batch)
     counts = tables.lines.groupBy("delivery_id").agg(F.count("*").alias("n_lines"))
     load_exports(
         store,
@@ -115,9 +124,42 @@ def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = T
     )
 
 
+def import_export_files(store: Store, folder: str, manifest: DataFrame) -> DataFrame:
+    """Load a folder of delivered files (see :func:`read_export_files`); return the packets with their line keys.
+
+    Of each export in ``manifest``, only the latest delivery counts. Its packets and
+    rejected lines replace what the store holds of the export.
+    """
+    lines = read_export_files(store.spark, folder)
+    counts = lines.groupBy("delivery_id").agg(F.count("*").alias("n_lines"))
+    load_exports(
+        store, arrived_lines(manifest, counts), lambda todo: parse.classify_lines(lines, manifest, deliveries=todo)
+    )
+    loaded = store.loaded_deliveries().select(F.col("export_name").alias("batch_id"), "delivery_id")
+    # A packet's id is its line number.
+    return export_packets(store).join(loaded, "batch_id").withColumnRenamed("id", "line_no")
+
+
+def compact_activity(store: Store, keep_days: int = 90) -> DataFrame:
+    """Drop packets more than ``keep_days`` days older than the latest; return the daily counts that stand for them.
+
+    The historical reports read the counts, so they stay the same. Only
+    batches with old packets are written anew. A second call changes nothing,
+    and so does one that is stopped. An export loaded again brings its packets back.
+    """
+    counts = store.daily_counts()
+    latest = counts.agg(F.max("event_date")).first()[0]
+    old = F.coalesce(F.col("event_date") < F.date_sub(F.lit(latest).cast("date"), keep_days), F.lit(False))
+    packets = store.activity()
+    affected = packets.where(old).select("batch_id").distinct()
+    if not affected.isEmpty():
+        store.batches.replace({"activity": packets.where(~old).join(affected, "batch_id", "left_semi")}, affected)
+    return counts.where(old)
+
+
 def export_packets(store: Store) -> DataFrame:
     """Stored packets of every export (the legacy history left out)."""
-    return store.activity.read().where(F.col("batch_id") != F.lit(LEGACY_BATCH))
+    return store.activity().where(F.col("batch_id") != F.lit(LEGACY_BATCH))
 
 
 def packets_loaded_since(store: Store, covered: DataFrame | None) -> DataFrame:
@@ -169,10 +211,10 @@ def incremental_run(tables: FirewallTables, store_root: str, run_id: str | None
     registered, final = refresh_lookup(store, tables, run_id)
     write_table(lookup.run_summary(export_packets(store), registered), store.run_summary_path)
 
-    activity = store.activity.read()
+    activity = store.activity()
     newest = newest_export(tables.manifest)
     latest_name = None if newest is None else newest.export_name
     latest_packets = activity.where(F.col("batch_id") == F.lit(latest_name))
-    saved = save_reports(store, ReportInputs(latest_packets, latest_name, activity, final))
+    saved = save_reports(store, ReportInputs(latest_packets, latest_name, activity, final, store.daily_counts()))
     summary = spark.read.parquet(store.run_summary_path)
     return RunResult(final, activity, saved, summary)

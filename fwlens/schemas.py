@@ -97,6 +97,21 @@ REJECTS = _schema(
 
 REJECT_COLUMNS = [f.name for f in REJECTS.fields]
 
+# Packets per day with one value of a field: dpt, hostname or policy, as text.
+DAILY_COUNTS = _schema(
+    ("event_date", T.DateType()),
+    ("field", T.StringType()),
+    ("value", T.StringType()),
+    ("hits", T.LongType()),
+    ("batch_id", T.StringType()),
+)
+
+# A mergeable sketch of an export's distinct sources.
+SOURCE_SKETCHES = _schema(
+    ("sketch", T.BinaryType()),
+    ("batch_id", T.StringType()),
+)
+
 # One row of a saved chart report.
 REPORT_ROWS = _schema(
     ("report", T.StringType()),

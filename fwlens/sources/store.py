@@ -2,32 +2,33 @@
 
 Layout under one store folder::
 
-    activity/batch_id=<export>/...   packets, one partition per export (and 'legacy')
-    rejects/batch_id=<export>/...    lines set aside by the parser
+    activity/load=<id>/batch_id=<export>/...   packets, by export (and 'legacy')
+    rejects/...                      lines set aside by the parser, likewise
+    daily_counts/..., source_sketches/...      small summaries of each export, likewise
+    current_loads/v00000001/         which load of each batch counts, newest wins
     lookup/v00000001_<run>_<step>/   complete lookup snapshots, newest wins
     loaded_deliveries/               the delivery each export was loaded from
     lookup_covers/<run>/             the deliveries whose sources a run's snapshots hold
     reports/<name>/                  one table per chart report
     run_summary/                     counts of the last run
 
-Reloading an export replaces its partition with a dynamic partition
-overwrite, so other exports are never touched. Parquet has no ``UPDATE``
-and a table cannot be overwritten while it is read, so the lookup table is
+Reloading an export writes its rows anew and then switches to them in all
+tables at once. Parquet has no ``UPDATE`` and a table cannot be overwritten while it is read, so the lookup table is
 written as a new numbered snapshot; a reader takes the newest one whose
 write committed (``_SUCCESS``), and a failed run leaves the previous
-snapshot in place. Nothing here deletes files itself: replacements are
-Spark overwrites of the partitions or tables being rewritten.
+snapshot in place. Nothing here deletes files itself.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from urllib.parse import unquote
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fwlens import schemas
 
@@ -53,89 +54,68 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> None:
-    """Create an empty table with ``schema`` at ``path`` if nothing is there yet."""
-    if path_exists(spark, path):
-        return
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
 @dataclass
-class PartitionedTable:
-    """A Parquet table partitioned by ``batch_id``, replaced one batch at a time."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def create_if_absent(self) -> None:
-        ensure_table(self.spark, self.path, self.schema, "batch_id")
+class BatchTables:
+    """Tables divided into batches, whose batches are replaced together.
 
-    def read(self) -> DataFrame:
-        cols = [f.name for f in self.schema.fields]
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*cols)
+    Each load writes its rows to folders of its own. They count as soon as the
+    next list of current loads is written, so readers see either all tables
+    before a load or all after it, and a load that stops halfway changes
+    nothing. A batch without rows is simply listed with a load that has none.
+    Rows that a later load replaced stay on disk until someone removes them.
+    """
 
-    def batches(self) -> list[str]:
-        """Batch ids that currently have a partition folder.
+    spark: SparkSession
+    root: str
+    schemas: dict[str, StructType]
 
-        Spark writes special characters of a partition value as ``%XX``
-        escapes in the folder name; they are decoded here.
+    @property
+    def _lists(self) -> str:
+        return f"{self.root}/current_loads"
+
+    def current(self) -> DataFrame:
+        """``table, batch_id, load``: where each batch of each table is stored now."""
+        schema = "table string, batch_id string, load string"
+        for name in sorted(list_dir_names(self.spark, self._lists), reverse=True):
+            if path_exists(self.spark, f"{self._lists}/{name}/_SUCCESS"):
+                return self.spark.read.schema(schema).parquet(f"{self._lists}/{name}")
+        return self.spark.createDataFrame([], schema)
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table; empty before its first load.
+
+        The list of loads has one short row per batch. Spark sends it to every
+        task if it is small enough, and skips the folders that it doesn't name.
         """
-        names = list_dir_names(self.spark, self.path)
-        return [unquote(n[len("batch_id="):]) for n in names if n.startswith("batch_id=")]
-
-    def replace_batches(self, rows: DataFrame, loaded: DataFrame | None = None) -> None:
-        """Overwrite the partitions of the batches in ``rows``; leave all others.
-
-        ``loaded`` lists (``batch_id``) every batch this load covers. A batch
-        that is listed but has no rows (its latest delivery is empty) has its
-        old partition emptied, so a reload never leaves stale rows behind.
-        The rows are rebalanced on ``batch_id`` first: adaptive execution
-        splits an oversized batch into several tasks, and each task writes
-        few files.
+        schema, path = self.schemas[name], f"{self.root}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(StructType([*schema.fields, StructField("load", StringType())])).parquet(path)
+        listed = self.current().where(F.col("table") == name).select("load", "batch_id")
+        return rows.join(listed, ["load", "batch_id"], "left_semi").select(*schema.fieldNames())
+
+    def has(self, name: str, batch_id: str) -> bool:
+        """Whether a batch was loaded, be it without rows."""
+        return not self.current().where((F.col("table") == name) & (F.col("batch_id") == batch_id)).isEmpty()
+
+    def replace(self, rows: Mapping[str, DataFrame], loaded: DataFrame) -> None:
+        """Replace the batches that ``loaded`` lists (``batch_id``) in each table of ``rows``; leave all others.
+
+        Rows of other batches must not be given. They are rebalanced on
+        ``batch_id`` first: adaptive execution splits an oversized batch into
+        several tasks, and each task writes few files. Of two loads that end at
+        the same time, one fails.
         """
-        self.create_if_absent()
-        cols = [f.name for f in self.schema.fields]
-        (
-            rows.select(*cols)
-            .hint("rebalance", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
-        if loaded is not None:
-            existing = set(self.batches())
-            if existing:
-                gone = loaded.select("batch_id").distinct().join(
-                    rows.select("batch_id").distinct(), "batch_id", "left_anti"
-                )
-                stale = [r["batch_id"] for r in gone.collect() if r["batch_id"] in existing]
-                self.empty_batches(stale)
-
-    def empty_batches(self, batch_ids: list[str]) -> None:
-        """Replace the rows of each listed batch by nothing (static partition overwrite)."""
-        if not batch_ids:
-            return
-        name = f"fwlens_table_{uuid.uuid4().hex}"
-        data_cols = [f for f in self.schema.fields if f.name != "batch_id"]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (batch_id) LOCATION :loc",
-            args={"loc": self.path},
-        )
-        try:
-            for batch_id in batch_ids:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION (batch_id = :b) SELECT {empty} WHERE false",
-                    args={"b": batch_id},
-                )
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        load = uuid.uuid4().hex
+        for name, own in rows.items():
+            own.select(*self.schemas[name].fieldNames()).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(
+                f"{self.root}/{name}/load={load}"
+            )
+        table = F.explode(F.array(*map(F.lit, rows))).alias("table")
+        new = loaded.select("batch_id").distinct().select(table, "batch_id", F.lit(load).alias("load"))
+        listed = self.current().join(new, ["table", "batch_id"], "left_anti").select("table", "batch_id", "load").union(new)
+        number = max((int(name[1:]) for name in list_dir_names(self.spark, self._lists)), default=0) + 1
+        listed.coalesce(1).write.mode("errorifexists").parquet(f"{self._lists}/v{number:08d}")
 
 
 @dataclass
@@ -211,12 +191,28 @@ class Store:
     root: str
 
     @property
-    def activity(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/activity", schemas.ACTIVITY)
-
-    @property
-    def rejects(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/rejects", schemas.REJECTS)
+    def batches(self) -> BatchTables:
+        """The tables that every load of an export replaces together."""
+        return BatchTables(self.spark, self.root, {
+            "activity": schemas.ACTIVITY, "rejects": schemas.REJECTS,
+            "daily_counts": schemas.DAILY_COUNTS, "source_sketches": schemas.SOURCE_SKETCHES,
+        })
+
+    def activity(self) -> DataFrame:
+        """All packets, those of the older job included."""
+        return self.batches.read("activity")
+
+    def rejects(self) -> DataFrame:
+        """Lines that the parser set aside."""
+        return self.batches.read("rejects")
+
+    def daily_counts(self) -> DataFrame:
+        """Packets by day and port, host name or policy, for all activity ever loaded."""
+        return self.batches.read("daily_counts")
+
+    def source_sketches(self) -> DataFrame:
+        """A small summary of each export's distinct sources."""
+        return self.batches.read("source_sketches")
 
     @property
     def lookup(self) -> LookupSnapshots:

@@ -81,8 +81,6 @@ def load_streamed(store: Store, manifest: DataFrame) -> None:
     """
     spark = store.spark
     if not path_exists(spark, f"{store.root}/streamed_counts"):
-        store.activity.create_if_absent()
-        store.rejects.create_if_absent()
         return
     counts = spark.read.parquet(f"{store.root}/streamed_counts")
     parsed = spark.read.parquet(f"{store.root}/streamed_lines")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from fwlens.operators import lookup, registry
 from fwlens.plans import run as full_run
@@ -42,19 +44,20 @@ def test_reload_replaces_batch_and_empty_redelivery_clears_it(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     t1 = FirewallTables(spark, first)
     full_run.load_activity(store, t1)
-    assert batch_counts(store.activity.read()) == {"a.csv": 2, "b.csv": 1}
-    files_before = sorted(os.listdir(str(tmp_path / "store" / "activity" / "batch_id=b.csv")))
+    assert batch_counts(store.activity()) == {"a.csv": 2, "b.csv": 1}
+    loads = lambda: sorted(map(tuple, store.batches.current().where("batch_id = 'b.csv'").collect()))
+    before = loads()
     full_run.load_activity(store, t1)
-    once = sorted(store.activity.read().collect())
-    assert batch_counts(store.activity.read()) == {"a.csv": 2, "b.csv": 1}
+    once = sorted(store.activity().collect())
+    assert batch_counts(store.activity()) == {"a.csv": 2, "b.csv": 1}
     # Nothing changed, so nothing was parsed or rewritten.
-    assert sorted(os.listdir(str(tmp_path / "store" / "activity" / "batch_id=b.csv"))) == files_before
+    assert loads() == before
     second = make_inputs(spark, str(tmp_path / "in2"), with_redelivery=True)
     t2 = FirewallTables(spark, second)
     full_run.load_activity(store, t2)
-    assert batch_counts(store.activity.read()) == {"b.csv": 1}
-    assert sorted(os.listdir(str(tmp_path / "store" / "activity" / "batch_id=b.csv"))) == files_before
-    assert sorted(r for r in once if r["batch_id"] == "b.csv") == sorted(store.activity.read().collect())
+    assert batch_counts(store.activity()) == {"b.csv": 1}
+    assert loads() == before
+    assert sorted(r for r in once if r["batch_id"] == "b.csv") == sorted(store.activity().collect())
 
 
 def test_lines_that_arrive_after_a_load_are_loaded_next_time(spark, tmp_path):
@@ -69,7 +72,7 @@ def test_lines_that_arrive_after_a_load_are_loaded_next_time(spark, tmp_path):
         part = make_inputs(spark, str(tmp_path / f"in{step}"), with_redelivery=False)
         lines.where(there).write.mode("overwrite").parquet(f"{part}/fw_export_lines.parquet")
         full_run.load_activity(store, FirewallTables(spark, part))
-        assert batch_counts(store.activity.read()) == expected
+        assert batch_counts(store.activity()) == expected
 
 
 def test_lookup_snapshots_never_reuse_numbers(spark, tmp_path):
@@ -159,14 +162,39 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
 
 def test_batches_with_special_characters_are_replaced_and_emptied(spark, tmp_path):
     from fwlens.schemas import ACTIVITY
-    from fwlens.sources.store import PartitionedTable
 
-    table = PartitionedTable(spark, str(tmp_path / "t"), ACTIVITY)
-    d = dt.date(2024, 3, 1)
+    store = Store(spark, str(tmp_path / "t"))
     odd_name = "fw 01:a=b%c/d.csv"
-    row = (1, "Friday", d, "01:00:00.000000", "P", "TCP", "1.1.1.1", 22, False, None)
-    table.replace_batches(spark.createDataFrame([row + (odd_name,), row + ("plain.csv",)], ACTIVITY))
-    assert sorted(table.batches()) == sorted([odd_name, "plain.csv"])
-    loaded = spark.createDataFrame([(odd_name,)], "batch_id string")
-    table.replace_batches(spark.createDataFrame([], ACTIVITY), loaded=loaded)
-    assert [r["batch_id"] for r in table.read().collect()] == ["plain.csv"]
+    row = (1, "Friday", dt.date(2024, 3, 1), "01:00:00.000000", "P", "TCP", "1.1.1.1", 22, False, None)
+    names = lambda *batches: spark.createDataFrame([(b,) for b in batches], "batch_id string")
+    assert store.activity().count() == 0
+    store.batches.replace({"activity": spark.createDataFrame([row + (odd_name,), row + ("plain.csv",)], ACTIVITY)}, names(odd_name, "plain.csv"))
+    assert sorted(r["batch_id"] for r in store.activity().collect()) == sorted([odd_name, "plain.csv"])
+    store.batches.replace({"activity": spark.createDataFrame([], ACTIVITY)}, names(odd_name))
+    assert [r["batch_id"] for r in store.activity().collect()] == ["plain.csv"]
+    assert store.batches.has("activity", odd_name) and not store.batches.has("activity", "other")
+
+
+def test_a_load_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch):
+    tables = FirewallTables(spark, make_inputs(spark, str(tmp_path / "in1"), with_redelivery=False))
+    store = Store(spark, str(tmp_path / "store"))
+    full_run.load_activity(store, tables)
+    everything = lambda: [sorted(map(repr, read().collect())) for read in (store.activity, store.rejects, store.daily_counts, store.source_sketches)]
+    before = everything()
+    changed = FirewallTables(spark, make_inputs(spark, str(tmp_path / "in2"), with_redelivery=True))
+
+    def stopped(classified):
+        rows = full_run_rows(classified)
+        return {**rows, "daily_counts": rows["daily_counts"].withColumn("hits", F.raise_error(F.lit("stopped")).cast("long"))}
+
+    full_run_rows = full_run.batch_rows
+    monkeypatch.setattr(full_run, "batch_rows", stopped)
+    lines = tables.lines.where("delivery_id = 2").withColumn("delivery_id", F.lit(3).cast("long"))
+    changed.lines.union(lines).write.parquet(str(tmp_path / "in3" / "fw_export_lines.parquet"))
+    changed._cache["fw_export_lines"] = spark.read.parquet(str(tmp_path / "in3" / "fw_export_lines.parquet"))
+    with pytest.raises(Exception, match="stopped"):
+        full_run.load_activity(store, changed)
+    assert everything() == before
+    monkeypatch.undo()
+    full_run.load_activity(store, changed)
+    assert batch_counts(store.activity()) == {"a.csv": 1, "b.csv": 1}

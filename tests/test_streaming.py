@@ -49,7 +49,7 @@ def run_two_phases(spark, root, start):
 
 
 def packets(store):
-    return sorted((r.batch_id, r.source, r.dpt) for r in store.activity.read().collect())
+    return sorted((r.batch_id, r.source, r.dpt) for r in store.activity().collect())
 
 
 def test_later_deliveries_replace_earlier_rows_across_restarts(spark, tmp_path):
@@ -58,7 +58,7 @@ def test_later_deliveries_replace_earlier_rows_across_restarts(spark, tmp_path):
         spark, str(tmp_path),
         lambda landing, manifest: stream.start_ingest(spark, landing, manifest, store, str(tmp_path / "ckpt")))
     assert packets(store) == [("a.csv", "10.0.0.4", 443)]
-    assert store.rejects.read().count() == 0
+    assert store.rejects().count() == 0
     assert [tuple(r) for r in stream.streamed_port_counts(store).collect()] == [(443, 1)]
 
 
@@ -69,7 +69,7 @@ def test_a_manifest_row_may_arrive_after_its_lines(spark, tmp_path):
     assert packets(store) == [("b.csv", "10.0.0.2", 80), ("b.csv", "10.0.0.3", 80)]
     stream.load_streamed(store, spark.createDataFrame(MANIFESTS[0], EXPORT_FILES))
     assert packets(store) == [("a.csv", "10.0.0.1", 22), ("b.csv", "10.0.0.2", 80), ("b.csv", "10.0.0.3", 80)]
-    assert [r.reject_reason for r in store.rejects.read().collect()] == ["bad_csv"]
+    assert [r.reject_reason for r in store.rejects().collect()] == ["bad_csv"]
 
 
 def test_copies_of_a_line_in_two_micro_batches_count_once(spark, tmp_path):
