@@ -64,34 +64,51 @@ def name_score(name: str) -> int:
     return sum(SENSITIVE.get(part.lower(), 0) for part in NAME_PARTS.findall(name))
 
 
-def literal_score(value: str) -> int:
-    """0 to 3: whether a value looks random rather than like a word or a sentence."""
-    if len(value) < 6 or " " in value:
+def literal_score(letters: Counter[str]) -> int:
+    """0 to 3: whether a value with these characters looks random rather than like a word or a sentence."""
+    size = letters.total()
+    if size < 6 or " " in letters:
         return 0
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    return 1 + (entropy >= 3) + any(c.isdigit() for c in value)
+    entropy = -sum(n / size * math.log2(n / size) for n in letters.values())
+    return 1 + (entropy >= 3) + any(c.isdigit() for c in letters)
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Spans of the literals that sensitive names get, directly or through constants."""
-    constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
-    found = set()
+    """Spans of the literals that sensitive names get, directly or through constants.
+
+    A constant is kept as its parts, which are spans of literals or other
+    constants' parts, and the counts of its characters. So joining constants
+    over and over takes no more memory than the text that does it.
+    """
+    constants: dict[str, tuple[tuple, Counter[str]]] = {}
+    found: set[tuple[int, int]] = set()
+    resolved: dict[int, tuple] = {}
     for pair in PAIR.finditer(text):
-        value, spans = "", ()
+        parts, letters = [], Counter()
         for term in TERMS.finditer(text, *pair.span("value")):
             word, start, end = term.group(), *term.span()
             if word[0] in "\"'":
                 word, start, end = word[1:-1], start + 1, end - 1
             elif word in constants:
-                value, spans = value + constants[word][0], spans + constants[word][1]
+                part, own = constants[word]
+                parts.append(part)
+                letters.update(own)
                 continue
-            value, spans = value + word, (*spans, (start, end))
+            parts.append((start, end))
+            letters.update(word)
+        value = tuple(parts)
         if not pair["subscript"]:  # table[name] = ... leaves the constant called name as it is
-            constants[pair["name"]] = value, spans
+            constants[pair["name"]] = value, letters
         sensitive = name_score(pair["name"])
-        if sensitive >= 2 and sensitive + literal_score(value) > ENOUGH:
-            found.update(span for span in spans if span[0] < span[1])
-    return sorted(found)
+        if sensitive >= 2 and sensitive + literal_score(letters) > ENOUGH:
+            left = [value]
+            while left:
+                parts = left.pop()
+                if id(parts) not in resolved:
+                    resolved[id(parts)] = parts
+                    found.update(part for part in parts if isinstance(part[0], int))
+                    left.extend(part for part in parts if not isinstance(part[0], int))
+    return sorted(span for span in found if span[0] < span[1])
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:

@@ -11,6 +11,7 @@ own rows and nothing else.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +65,12 @@ class TokenTotals:
         ones. An id that comes several times in one batch counts as often as
         it comes. Deleting an unknown id does nothing.
         """
+        touched = [frame.select("doc_id") for frame in (new, deleted) if frame is not None]
+        ids = reduce(DataFrame.union, touched, self.spark.createDataFrame([], "doc_id long")).distinct()
         last = F.max("batch").over(W.partitionBy("doc_id", "tokenizer"))
         known = (
             self._read("entries", ENTRIES).where((F.col("batch") < batch) & F.col("doc_id").isNotNull())
-            .withColumn("last", last).where("batch = last and sign = 1").select(*COLUMNS)
+            .join(ids, "doc_id", "left_semi").withColumn("last", last).where("batch = last and sign = 1").select(*COLUMNS)
         )
         rows = self.spark.createDataFrame([], ENTRIES).select(*COLUMNS)
         taken_back = [] if deleted is None else [known.join(deleted.select("doc_id"), "doc_id", "left_semi")]

@@ -6,7 +6,8 @@ value read, so each vector has a lower and an upper bound on its score. A
 vector is out once the k-th best lower bound passes its upper bound. The
 scores of those left are then resolved exactly. For one reading depth the
 bounds of all vectors and queries are matrix products, because a value not yet
-read is simply replaced by the last one read (or the list's worst).
+read is simply replaced by the last one read (or the list's worst). If many
+vectors are left, the lists are read deeper.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-#: The share of each list that is read before bounds are compared.
-DEPTH = 0.3
-#: With a larger share of pairs left, one matrix product resolves them faster than picking pairs.
-FEW = 0.02
+#: The shares of each list that are read, one after the other, until few vectors are left for a query.
+DEPTHS = (0.5, 0.8, 0.9, 0.95, 0.98, 1.0)
+#: So many times the wanted number of vectors are few enough to resolve their scores one by one.
+FEW = 4
 #: Queries that are compared with a block of vectors at once.
 QUERIES_AT_ONCE = 512
+PAIRS_AT_ONCE = 100_000
 
 
 def whole_numbers(vector: Column, scale: int = 64) -> Column:
@@ -38,19 +40,27 @@ def exact_kind(queries: np.ndarray, vectors: np.ndarray) -> type:
 
 
 def still_possible(q: np.ndarray, x: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
-    """Which (query, vector) pairs can be among the query's ``k`` best after reading part of each list."""
-    n = len(x)
-    if n <= 4 * k:
-        return ~own
+    """Which (query, vector) pairs can be among the query's ``k`` best after reading part of each list.
+
+    Lists are read deeper until ``FEW`` times ``k`` vectors a query are left on
+    average. At full depth the bounds are the scores themselves.
+    """
+    n, left = len(x), ~own
+    if n <= FEW * k:
+        return left
     lists = np.sort(x, axis=0)
-    read = max(k, int(DEPTH * n))
-    last_high, last_low = lists[-read], lists[read - 1]
     up, down = np.maximum(q, 0), np.minimum(q, 0)
-    read_high, read_low = x >= last_high, x <= last_low
-    upper = up @ np.where(read_high, x, last_high).T + down @ np.where(read_low, x, last_low).T
-    lower = up @ np.where(read_high, x, lists[0]).T + down @ np.where(read_low, x, lists[-1]).T
-    lower[own] = lower.min()
-    return (upper >= np.partition(lower, n - k, axis=1)[:, n - k, None]) & ~own
+    for depth in DEPTHS:
+        read = max(k, int(depth * n))
+        last_high, last_low = lists[-read], lists[read - 1]
+        read_high, read_low = x >= last_high, x <= last_low
+        upper = up @ np.where(read_high, x, last_high).T + down @ np.where(read_low, x, last_low).T
+        lower = up @ np.where(read_high, x, lists[0]).T + down @ np.where(read_low, x, lists[-1]).T
+        lower[own] = lower.min()
+        left = (upper >= np.partition(lower, n - k, axis=1)[:, n - k, None]) & ~own
+        if left.sum() <= FEW * k * len(q):
+            break
+    return left
 
 
 def best_of(
@@ -62,17 +72,11 @@ def best_of(
     """
     kind = exact_kind(queries, vectors)
     q, x = queries.astype(kind), vectors.astype(kind)
-    left = still_possible(q, x, own, k)
-    if left.mean() > FEW:
-        scores = q @ x.T
-        if len(x) > k:
-            scores[~left] = scores.min()
-            left &= scores >= np.partition(scores, len(x) - k, axis=1)[:, len(x) - k, None]
-        who, which = np.nonzero(left)
-        score = scores[who, which]
-    else:
-        who, which = np.nonzero(left)
-        score = np.einsum("ij,ij->i", q[who], x[which])
+    who, which = np.nonzero(still_possible(q, x, own, k))
+    score = np.concatenate([np.zeros(0, kind), *(
+        np.einsum("ij,ij->i", q[who[at : at + PAIRS_AT_ONCE]], x[which[at : at + PAIRS_AT_ONCE]])
+        for at in range(0, len(who), PAIRS_AT_ONCE)
+    )])
     order = np.lexsort((which, -score, who))
     who, which, score = who[order], which[order], score[order]
     place = np.arange(len(who)) - np.searchsorted(who, who)

@@ -21,6 +21,8 @@ from fwlens.llm.storage import text_of
 
 FEATURES = 1000
 SHRINK = 1e-4
+#: Totals are counted in steps of this size, up to the widest on either side of 0.
+STEP, WIDEST = 0.02, 60.0
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -39,18 +41,40 @@ def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
         harmless_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
         return (as_toxic + as_harmless if harmless_risk >= 0 else -as_harmless) + SHRINK * w
 
-    w = descend(gradient, (toxic.shape[1],))
-    w[-1] -= dividing_total(unlabelled @ w, prior)
-    return w
+    return descend(gradient, (toxic.shape[1],))
 
 
-def dividing_total(totals: np.ndarray, prior: float) -> float:
-    """Where the unlabelled totals divide best if about a share ``prior`` of them is toxic: in the widest gap."""
-    totals = np.sort(totals)
-    low, high = (int((1 - share * prior) * (len(totals) - 1)) for share in (1.3, 0.7))
-    near = totals[max(0, low) : high + 2]
-    gap = int(np.argmax(np.diff(near))) if len(near) > 1 else 0
-    return float(near[gap : gap + 2].mean())
+def dividing_total(counts: np.ndarray, prior: float) -> float:
+    """Where totals divide best if about a share ``prior`` of them is toxic: where fewest lie nearby.
+
+    ``counts`` has the totals in each step of ``STEP`` from -``WIDEST`` to ``WIDEST``.
+    """
+    reached = np.cumsum(counts) / max(1, counts.sum())
+    low, high = (int(np.searchsorted(reached, 1 - share * prior)) for share in (1.2, 0.85))
+    high = min(max(high, low + 1), len(counts) - 1)
+    reach = max(1, (high - low) // 4)
+    near = np.convolve(counts, np.bartlett(2 * reach + 3), "same")[low : high + 1]
+    fewest = np.flatnonzero(near <= near.min() + 1e-9)
+    return (low + fewest[len(fewest) // 2] + 0.5) * STEP - WIDEST
+
+
+def histogram(docs: DataFrame, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How many of ``docs`` have a total in each step, counted where the texts are."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(int(2 * WIDEST / STEP), np.int64)
+        for batch in batches:
+            totals = linear_scores(batch["text"].to_list(), chosen, weights[:-1, None])[:, 0] + weights[-1]
+            steps = np.clip((totals + WIDEST) / STEP, 0, len(counts) - 1).astype(np.int64)
+            counts += np.bincount(steps, minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"step": used, "n": counts[used]})
+
+    found = docs.select(text_of("text").alias("text")).mapInPandas(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n"))
+    counts = np.zeros(int(2 * WIDEST / STEP), np.int64)
+    for step, n in found.collect():
+        counts[step] = n
+    return counts
 
 
 def learn(docs: DataFrame, labels: DataFrame, may_learn: Column, most: int = 3000) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +84,8 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column, most: int = 300
     rows with ``may_learn``, a condition on doc_id, are used. The labels give
     the toxic texts and the share of toxic ones; the other texts are taken
     from all documents, whatever their label. At most ``most`` texts of either
-    kind are read. Without toxic texts every document scores 0.
+    kind are read to fit the weights; where scores divide depends on all
+    documents with ``may_learn``. Without toxic texts every document scores 0.
     """
     known = labels.where(may_learn).agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not known[1]:
@@ -74,7 +99,9 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column, most: int = 300
     has = table_of(features, chosen)
     if not toxic.any() or toxic.all():
         return np.zeros(0, np.int64), np.array([-50.0])
-    return chosen, fit(has[toxic], has[~toxic], prior)
+    weights = fit(has[toxic], has[~toxic], prior)
+    weights[-1] -= dividing_total(histogram(docs.where(may_learn), chosen, weights), prior)
+    return chosen, weights
 
 
 def with_scores(docs: DataFrame, chosen: np.ndarray, weights: np.ndarray) -> DataFrame:

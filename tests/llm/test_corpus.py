@@ -246,3 +246,11 @@ def test_best_vectors_equal_brute_force(spark):
         best = sorted((-int(x[q] @ v), i) for i, v in x.items() if i != q)[:5]
         own = sorted((r["rank"], r.score, r.vec_id) for r in found if r.query_id == q)
         assert own == [(k + 1, -score, i) for k, (score, i) in enumerate(best)]
+
+
+def test_joining_constants_over_and_over_stays_small():
+    # Invented credentials.
+    text = 'a = "q8Zt31LmPx"\n' + "a = a + a\n" * 3000 + "service_password_hash := a\n"
+    assert [text[start:end] for _, start, end in secrets.find_secrets(text)] == ["q8Zt31LmPx"]
+    text = 's = "q8Zt31LmPx"\n' + 's = s + "abc"\n' * 20_000 + "service_password_hash := s\n"
+    assert len(secrets.find_secrets(text)) == 20_001
