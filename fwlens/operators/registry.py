@@ -40,19 +40,19 @@ def validate_registry(registry: DataFrame) -> DataFrame:
     network = ipv4.cidr_network(F.col("cidr"))
     length = ipv4.cidr_length(F.col("cidr"))
     parsed = registry.select("cidr", "asn_country_code", "error", network.alias("network"), length.alias("prefix_len"))
-    same_net = Window.partitionBy("network", "prefix_len")
     valid = F.col("network").isNotNull() & F.col("prefix_len").isNotNull()
-    copies = F.when(valid, F.count("*").over(same_net))
+    # Malformed rows have no network to compare, so they stay out of the shuffle by network.
+    malformed = parsed.where(~valid).select("cidr", F.lit("bad_cidr").alias("problem"))
     problem = (
-        F.when(~valid, "bad_cidr")
-        .when(ipv4.has_host_bits(F.col("network"), F.col("prefix_len")), "host_bits")
-        .when(copies > 1, "duplicate")
+        F.when(ipv4.has_host_bits(F.col("network"), F.col("prefix_len")), "host_bits")
+        .when(F.count("*").over(Window.partitionBy("network", "prefix_len")) > 1, "duplicate")
         .when(
             F.coalesce(F.col("asn_country_code") != "", F.lit(False)) & F.col("error").isNotNull(),
             "conflict",
         )
     )
-    return parsed.select("cidr", problem.alias("problem")).where(F.col("problem").isNotNull())
+    others = parsed.where(valid).select("cidr", problem.alias("problem")).where(F.col("problem").isNotNull())
+    return malformed.unionByName(others)
 
 
 def clean_registry(registry: DataFrame) -> DataFrame:
