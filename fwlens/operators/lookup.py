@@ -27,15 +27,17 @@ def new_sources(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     return distinct_sources(packets).join(lookup.select("source"), "source", "left_anti")
 
 
+def new_rows(packets: DataFrame, lookup: DataFrame) -> DataFrame:
+    """A lookup row without a country for each new source."""
+    return new_sources(packets, lookup).select("source", F.lit(None).cast("string").alias("country"))
+
+
 def register_sources(lookup: DataFrame, packets: DataFrame) -> DataFrame:
     """Every lookup row unchanged plus a NULL-country row for each new source.
 
     Running it again on its own output adds nothing.
     """
-    added = new_sources(packets, lookup).select(
-        "source", F.lit(None).cast("string").alias("country")
-    )
-    return lookup.select("source", "country").unionByName(added)
+    return lookup.select("source", "country").unionByName(new_rows(packets, lookup))
 
 
 def pending_lookups(lookup: DataFrame) -> DataFrame:

@@ -181,6 +181,13 @@ def refresh_countries(lookup: DataFrame, registry: DataFrame, country_codes: Dat
     )
 
 
+def refreshed_rows(lookup: DataFrame, registry: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Only those rows of :func:`refresh_countries` whose country differs from the one in ``lookup``."""
+    pending = lookup.where(needs_lookup(F.col("country"))).withColumnRenamed("country", "old")
+    resolved = resolve_countries(pending.select("source"), registry, country_codes)
+    return resolved.join(pending, "source").where(~F.col("country").eqNullSafe(F.col("old"))).select("source", "country")
+
+
 def recheck_countries(lookup: DataFrame, registry: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Settled labels checked against today's answers: ``source, old_country, country``.
 

@@ -12,8 +12,8 @@ Restart safety comes from determinism plus replace-style writes:
 
 * packet ids are line numbers, so a recomputed batch is byte-for-byte the
   same, and loading replaces whole batches;
-* every lookup step writes a new snapshot, and a run always starts from the
-  newest snapshot *not written by itself* (runs are identified by a
+* every lookup step writes its changes as a new version, and a run always starts
+  from the newest version *not written by itself* (runs are identified by a
   fingerprint of the deliveries they load), so a rerun after a crash, or
   after success, recomputes exactly what one clean run produces;
 * reports and the summary replace their tables.
@@ -174,23 +174,26 @@ def packets_loaded_since(store: Store, covered: DataFrame | None) -> DataFrame:
 
 
 def refresh_lookup(store: Store, tables: FirewallTables, run_id: str) -> tuple[DataFrame, DataFrame]:
-    """Register new sources and resolve pending ones; return (registered, final) snapshots.
+    """Register new sources and resolve pending ones; return the lookup table after each of these steps.
 
-    Only exports that the snapshot it starts from does not cover are read for
-    new sources. What a run covers is recorded after its sources are
-    registered, so a stop in between makes the next run read more, never less.
+    Only exports that the version it starts from does not cover are read for
+    new sources, and only new or changed rows are written. The first run
+    copies the given table. What a run covers is recorded after its sources
+    are registered, so a stop in between makes the next run read more, never less.
     """
-    snapshots = store.lookup
-    base_path = snapshots.latest(not_from_run=run_id)
-    base = tables.lookup if base_path is None else snapshots.read(base_path)
-    covered = None if base_path is None else store.covered_deliveries(snapshots.run_of(base_path))
-    packets = packets_loaded_since(store, covered)
-    registered_path = snapshots.write(lookup.register_sources(base, packets), run_id, "registered")
+    versions = store.lookup
+    base_path = versions.latest(not_from_run=run_id)
+    if base_path is None:
+        registered = lookup.register_sources(tables.lookup, packets_loaded_since(store, None))
+        registered_path = versions.write(registered, run_id, "registered")
+    else:
+        packets = packets_loaded_since(store, store.covered_deliveries(versions.run_of(base_path)))
+        added = lookup.new_rows(packets, versions.read(base_path))
+        registered_path = versions.write_changes(added, base_path, run_id, "registered")
     write_table(store.loaded_deliveries(), store.covered_path(run_id))
-    registered = snapshots.read(registered_path)
-    refreshed = registry.refresh_countries(registered, tables.registry, tables.country_codes)
-    final = snapshots.read(snapshots.write(refreshed, run_id, "refreshed"))
-    return registered, final
+    registered = versions.read(registered_path)
+    changed = registry.refreshed_rows(registered, tables.registry, tables.country_codes)
+    return registered, versions.read(versions.write_changes(changed, registered_path, run_id, "refreshed"))
 
 
 @dataclass

@@ -6,17 +6,19 @@ Layout under one store folder::
     rejects/...                      lines set aside by the parser, likewise
     daily_counts/..., source_sketches/...      small summaries of each export, likewise
     current_loads/v00000001/         which load of each batch counts, newest wins
-    lookup/v00000001_<run>_<step>/   complete lookup snapshots, newest wins
+    lookup/v00000001_<run>_<step>/   a complete lookup table
+    lookup/v00000002_<run>_<step>_on00000001/   the rows that differ from version 1
     loaded_deliveries/               the delivery each export was loaded from
     lookup_covers/<run>/             the deliveries whose sources a run's snapshots hold
     reports/<name>/                  one table per chart report
     run_summary/                     counts of the last run
 
 Reloading an export writes its rows anew and then switches to them in all
-tables at once. Parquet has no ``UPDATE`` and a table cannot be overwritten while it is read, so the lookup table is
-written as a new numbered snapshot; a reader takes the newest one whose
-write committed (``_SUCCESS``), and a failed run leaves the previous
-snapshot in place. Nothing here deletes files itself.
+tables at once. Parquet has no ``UPDATE`` and a table cannot be overwritten
+while it is read, so each change of the lookup table is a new numbered version.
+It holds only the changed rows and names the version that it changes. A reader
+takes the newest version whose write committed (``_SUCCESS``), and a failed run
+leaves the previous one in place. Nothing here deletes files itself.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fwlens import schemas
 
-_SNAPSHOT = re.compile(r"^v(\d{8})_([A-Za-z0-9]+)_([a-z]+)$")
+_SNAPSHOT = re.compile(r"^v(\d{8})_([A-Za-z0-9]+)_([a-z]+?)(?:_on(\d{8}))?$")
+#: After so many versions that hold only changes, the next one is complete again.
+MERGE_AFTER = 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -120,51 +124,82 @@ class BatchTables:
 
 @dataclass
 class LookupSnapshots:
-    """Numbered, complete snapshots of the lookup table under one folder."""
+    """Numbered versions of the lookup table under one folder, complete ones and changes to earlier ones."""
 
     spark: SparkSession
     path: str
 
-    def _versions(self) -> list[tuple[int, str, str, str]]:
-        found = []
-        for name in list_dir_names(self.spark, self.path):
-            m = _SNAPSHOT.match(name)
-            if m:
-                found.append((int(m.group(1)), m.group(2), m.group(3), name))
-        return sorted(found)
+    def _versions(self) -> dict[int, str]:
+        """Folder names by number, in order, those of interrupted writes included."""
+        names = list_dir_names(self.spark, self.path)
+        return {int(m.group(1)): m.group(0) for m in map(_SNAPSHOT.match, sorted(names)) if m}
 
     def _committed(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")
 
     def latest(self, not_from_run: str | None = None) -> str | None:
-        """Path of the newest committed snapshot (optionally one not written by ``not_from_run``)."""
-        for _, run, _, name in reversed(self._versions()):
-            if run != not_from_run and self._committed(name):
+        """Path of the newest committed version (optionally one not written by ``not_from_run``)."""
+        for name in reversed(self._versions().values()):
+            if self.run_of(name) != not_from_run and self._committed(name):
                 return f"{self.path}/{name}"
         return None
 
     @staticmethod
     def run_of(snapshot_path: str) -> str:
-        """The run that wrote the snapshot."""
+        """The run that wrote the version."""
         return _SNAPSHOT.match(snapshot_path.rsplit("/", 1)[-1]).group(2)
 
+    def _layers(self, snapshot_path: str) -> list[str]:
+        """The version's own folder, those it builds on, and last the complete one."""
+        versions = self._versions()
+        names = [snapshot_path.rsplit("/", 1)[-1]]
+        while (base := _SNAPSHOT.match(names[-1]).group(4)) is not None:
+            names.append(versions[int(base)])
+        return names
+
     def read(self, snapshot_path: str) -> DataFrame:
-        return self.spark.read.schema(schemas.LOOKUP).parquet(snapshot_path)
+        """The whole lookup table as of a version.
+
+        The newest change of each source is found first. Few sources change
+        between two complete versions, so Spark can send these to all tasks
+        and need not shuffle the complete table.
+        """
+        *changed, complete = self._layers(snapshot_path)
+        rows = self.spark.read.schema(schemas.LOOKUP).parquet(f"{self.path}/{complete}")
+        if not changed:
+            return rows
+        log = self.spark.read.schema(schemas.LOOKUP).parquet(*[f"{self.path}/{name}" for name in changed])
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d{8})_[^/]*/[^/]*$", 1)
+        newest = log.groupBy("source").agg(F.max_by(F.struct("country"), number).alias("row")).select("source", "row.country")
+        return rows.join(newest, "source", "left_anti").unionByName(newest)
 
     def read_latest(self) -> DataFrame | None:
         latest = self.latest()
         return None if latest is None else self.read(latest)
 
     def write(self, lookup: DataFrame, run_id: str, step: str) -> str:
-        """Write ``lookup`` as the next snapshot and return its path.
+        """Write ``lookup`` as the next, complete version and return its path."""
+        return self._write(lookup, f"{run_id}_{step}")
+
+    def write_changes(self, changes: DataFrame, base_path: str, run_id: str, step: str) -> str:
+        """Write the version that differs from ``base_path`` in the rows ``changes``, and return its path.
 
-        The number is one past every snapshot folder present, committed or
-        not, so an interrupted write is never reused and never overwritten.
+        ``changes`` has new sources and known ones with another country, each
+        once. Now and then the version is written as a complete table, so that
+        reading never has to put together more than ``MERGE_AFTER`` changes.
         """
-        versions = self._versions()
-        number = (versions[-1][0] + 1) if versions else 1
-        target = f"{self.path}/v{number:08d}_{run_id}_{step}"
-        lookup.select("source", "country").write.mode("errorifexists").parquet(target)
+        layers = self._layers(base_path)
+        written = self._write(changes, f"{run_id}_{step}_on{_SNAPSHOT.match(layers[0]).group(1)}")
+        return written if len(layers) <= MERGE_AFTER else self.write(self.read(written), run_id, step)
+
+    def _write(self, rows: DataFrame, label: str) -> str:
+        """Write the next version.
+
+        The number is one past every folder present, committed or not, so an
+        interrupted write is never reused and never overwritten.
+        """
+        target = f"{self.path}/v{max(self._versions(), default=0) + 1:08d}_{label}"
+        rows.select("source", "country").write.mode("errorifexists").parquet(target)
         return target
 
 

@@ -86,6 +86,30 @@ def test_lookup_snapshots_never_reuse_numbers(spark, tmp_path):
     assert snaps.latest(not_from_run="r2").endswith("v00000001_r1_registered")
 
 
+def test_lookup_changes_are_laid_over_the_version_they_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fwlens.sources.store.MERGE_AFTER", 2)
+    snaps = LookupSnapshots(spark, str(tmp_path / "lookup"))
+
+    def rows(**countries):
+        return spark.createDataFrame([(k, v) for k, v in countries.items()], "source string, country string")
+
+    def read(path):
+        return {r.source: r.country for r in snaps.read(path).collect()}
+
+    first = snaps.write(rows(a="X", b=None), "r1", "registered")
+    second = snaps.write_changes(rows(b="Y", c="Z"), first, "r1", "refreshed")
+    other = snaps.write_changes(rows(d=None), first, "r2", "registered")
+    third = snaps.write_changes(rows(c=None), second, "r3", "registered")
+    assert read(first) == {"a": "X", "b": None}
+    assert read(second) == {"a": "X", "b": "Y", "c": "Z"}
+    assert read(other) == {"a": "X", "b": None, "d": None}
+    assert read(third) == {"a": "X", "b": "Y", "c": None}
+    # The third change in a row is merged into a complete table.
+    merged = snaps.write_changes(rows(a="W"), third, "r4", "registered")
+    assert "_on" not in merged and spark.read.parquet(merged).count() == 3
+    assert read(merged) == {"a": "W", "b": "Y", "c": None} and snaps.latest() == merged
+
+
 def test_incremental_run_is_repeatable_and_survives_a_stop(spark, tmp_path):
     folder = make_inputs(spark, str(tmp_path / "in"), with_redelivery=False)
     tables = FirewallTables(spark, folder)
@@ -134,6 +158,8 @@ def test_a_later_run_reads_only_new_exports_for_registration(spark, tmp_path):
     for _ in range(2):
         found = full_run.incremental_run(more, store.root).lookup
         assert sorted(r.source for r in found.collect()) == ["10.0.0.1", "10.0.0.2", "10.0.0.3", "10.0.0.4", "10.0.0.9"]
+        # Only the new source was written, when it was registered and when it was resolved.
+        assert [r.source for r in spark.read.parquet(store.lookup.latest()).collect()] == ["10.0.0.4"]
 
 
 def test_refresh_is_idempotent(spark, sf0001):
