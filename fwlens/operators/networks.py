@@ -1,4 +1,4 @@
-"""Source addresses as networks: the shortest exact blocklist, and activity per registry network."""
+"""Source addresses as networks: the shortest exact blocklist, how well one would have worked, and activity per registry network."""
 
 from __future__ import annotations
 
@@ -70,10 +70,15 @@ def smallest_cover(addresses: DataFrame) -> DataFrame:
     return parts.unionByName(joined).select(cidr.alias("cidr"), "packets")
 
 
+def caught_by(policy: str) -> Column:
+    """Whether the rule ``policy`` (any case, trimmed) caught a packet."""
+    return F.lower(strip_ws(F.col("policy"))) == F.lit(policy.strip().lower())
+
+
 def blocklist(activity: DataFrame, policy: str) -> DataFrame:
     """The smallest cover of the valid public sources that ``policy`` (any case, trimmed) caught."""
     hits = (
-        activity.where(F.lower(strip_ws(F.col("policy"))) == F.lit(policy.strip().lower()))
+        activity.where(caught_by(policy))
         .groupBy("source")
         .agg(F.count("*").alias("packets"))
         .select(ipv4.ipv4_to_long(F.col("source")).alias("ip"), "packets")
@@ -83,6 +88,53 @@ def blocklist(activity: DataFrame, policy: str) -> DataFrame:
     return smallest_cover(public.groupBy("ip").agg(F.sum("packets").alias("packets")))
 
 
+def blocklist_backtest(activity: DataFrame, policy: str, keep_days: list[int]) -> DataFrame:
+    """What a blocklist of recent sources would have stopped on each day with hits, per number of days entries stay.
+
+    Hits are the packets from valid public sources that ``policy`` caught. On
+    any day, the list holds the addresses with a hit on one of the
+    ``keep_days`` days before. ``other_packets`` counts the day's packets from
+    listed addresses that the policy let pass. Packets without a date are left out.
+
+    Packets are counted per address and day first, so no address fills a
+    task. Each day with hits then keeps its address listed for some further
+    days. Adding up where these spans begin and end gives the length of the
+    list on every day, without building any list.
+    """
+    day, previous = F.col("event_date"), F.col("previous")
+    hit = F.coalesce(caught_by(policy), F.lit(False))
+    daily = (
+        activity.select("event_date", ipv4.ipv4_to_long(F.col("source")).alias("ip"), hit.alias("hit"))
+        .where(F.col("ip").isNotNull() & day.isNotNull() & ~_is_private(F.col("ip")))
+        .groupBy("ip", "event_date")
+        .agg(F.count_if("hit").alias("hits"), F.count_if(~F.col("hit")).alias("others"))
+    )
+    earlier = Window.partitionBy("ip").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    seen = daily.withColumn("previous", F.max(F.when(F.col("hits") > 0, day)).over(earlier))
+
+    def change(date: Column, keep: int, listed: int, **counts: Column) -> Column:
+        fields = [counts.get(name, F.lit(0).cast("long")).alias(name) for name in ("hits", "blocked", "others")]
+        return F.struct(date.alias("event_date"), F.lit(keep).alias("keep_days"), F.lit(listed).alias("listed"), *fields)
+
+    changes = []
+    for keep in keep_days:
+        is_listed = F.coalesce(F.date_diff(day, previous) <= keep, F.lit(False)).cast("long")
+        changes.append(change(day, keep, 0, hits=F.col("hits"), blocked=F.col("hits") * is_listed, others=F.col("others") * is_listed))
+        # What the previous day with hits keeps listed anyway is not counted again.
+        begin = F.date_add(F.greatest(day, F.date_add(previous, keep)), 1)
+        changes += [F.when(F.col("hits") > 0, change(begin, keep, 1)), F.when(F.col("hits") > 0, change(F.date_add(day, keep + 1), keep, -1))]
+    totals = (
+        seen.select(F.inline(F.filter(F.array(*changes), lambda c: c.isNotNull())))
+        .groupBy("event_date", "keep_days")
+        .agg(*[F.sum(name).alias(name) for name in ("listed", "hits", "blocked", "others")])
+    )
+    so_far = Window.partitionBy("keep_days").orderBy("event_date")  # one row per calendar day
+    return totals.withColumn("listed", F.sum("listed").over(so_far)).where("hits > 0").select(
+        "event_date", "keep_days", "listed", "hits", "blocked", F.col("others").alias("other_packets"),
+        (F.col("blocked") / F.col("hits")).alias("blocked_share"),
+    )
+
+
 def abuse_report(activity: DataFrame, registry: DataFrame) -> DataFrame:
     """Packets, sources and dates per registry network; one row of NULLs for sources without a network.
 

@@ -13,12 +13,14 @@ delivery has the greatest ``delivered_at`` (then ``delivery_id``).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwlens import schemas
-from fwlens.operators import legacy, lookup, networks, parse, registry, reports, sessions, summaries
+from fwlens.operators import legacy, lookup, networks, parse, pseudonyms, registry, reports, sessions, summaries
 from fwlens.plans import reports as chart_reports
 from fwlens.plans import run as full_run
 from fwlens.session import checkpoint_root, work_dir
@@ -411,6 +413,23 @@ def build_blocklist(spark: SparkSession, tables_dir: str, policy: str = schemas.
     return networks.blocklist(_all_activity(_tables(spark, tables_dir), "policy", "source"), policy)
 
 
+def blocklist_backtest(
+    spark: SparkSession, tables_dir: str, policy: str = schemas.DEFAULT_POLICY, keep_days: tuple[int, ...] = (1, 7, 30)
+) -> DataFrame:
+    """What a blocklist of recent sources would have stopped each day, by how long entries stay on it."""
+    activity = _all_activity(_tables(spark, tables_dir), "policy", "source", "event_date")
+    return networks.blocklist_backtest(activity, policy, list(keep_days))
+
+
+def anonymise_activity(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """All packets, fit to publish: pseudonyms instead of addresses, which still show shared networks.
+
+    The same ``secret`` gives the same pseudonyms in every run; without one, each call draws its own.
+    """
+    activity = _all_activity(_tables(spark, tables_dir), *pseudonyms.PUBLISHED)
+    return pseudonyms.anonymise(activity, secret or secrets.token_hex(32))
+
+
 def abuse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry networks that all packets came from, with their announcing systems, for abuse complaints."""
     t = _tables(spark, tables_dir)

@@ -537,6 +537,36 @@ largest AS (
 SELECT concat_ws('.', first // 16777216, first // 65536 % 256, first // 256 % 256, first % 256) || '/' || len AS cidr, packets
 FROM largest"""
 
+BLOCKLIST_BACKTEST = _with(ACTIVITY) + r""",
+addressed AS (
+  SELECT event_date, coalesce(lower(trim(policy)) = 'wan_local-default-d', false) AS hit,
+         list_reduce(list_transform(string_split(source, '.'), lambda x: TRY_CAST(x AS BIGINT)), lambda a, b: a * 256 + b) AS ip
+  FROM activity
+  WHERE regexp_matches(source, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$')
+    AND list_bool_and(list_transform(string_split(source, '.'), lambda x: TRY_CAST(x AS INT) <= 255))
+),
+daily AS (
+  SELECT event_date, ip, count(*) FILTER (hit) AS hits, count(*) FILTER (NOT hit) AS others FROM addressed
+  WHERE ip // 16777216 <> 10 AND ip // 1048576 <> 172 * 16 + 1 AND ip // 65536 <> 192 * 256 + 168
+  GROUP BY 1, 2
+),
+days AS (
+  SELECT event_date, keep_days, sum(hits)::BIGINT AS hits FROM daily, (VALUES (1), (7), (30)) k(keep_days)
+  GROUP BY 1, 2 HAVING sum(hits) > 0
+),
+listed AS (
+  SELECT DISTINCT d.event_date, d.keep_days, p.ip FROM days d JOIN daily p
+    ON p.hits > 0 AND p.event_date < d.event_date AND p.event_date >= d.event_date - d.keep_days
+),
+stopped AS (
+  SELECT l.event_date, l.keep_days, count(*) AS listed, coalesce(sum(p.hits), 0)::BIGINT AS blocked,
+         coalesce(sum(p.others), 0)::BIGINT AS other_packets
+  FROM listed l LEFT JOIN daily p ON p.ip = l.ip AND p.event_date = l.event_date GROUP BY 1, 2
+)
+SELECT d.event_date, d.keep_days, coalesce(s.listed, 0) AS listed, d.hits, coalesce(s.blocked, 0) AS blocked,
+       coalesce(s.other_packets, 0) AS other_packets, coalesce(s.blocked, 0) / d.hits AS blocked_share
+FROM days d LEFT JOIN stopped s ON s.event_date = d.event_date AND s.keep_days = d.keep_days"""
+
 ABUSE_REPORT = _with(ACTIVITY, _registry("SELECT DISTINCT source FROM activity")) + """
 SELECT m.cidr, any_value(r.asn) AS asn, any_value(r.asn_registry) AS asn_registry, count(*) AS packets,
        count(DISTINCT a.source) AS sources, min(a.event_date) AS first_date, max(a.event_date) AS last_date
@@ -572,6 +602,7 @@ _QUERIES = {
     "port_trends": PORT_TRENDS,
     "scan_sessions": SCAN_SESSIONS,
     "build_blocklist": BUILD_BLOCKLIST,
+    "blocklist_backtest": BLOCKLIST_BACKTEST,
     "abuse_report": ABUSE_REPORT,
     "recheck_countries": RECHECK_COUNTRIES,
     "repair_history": REPAIR_HISTORY,

@@ -1,10 +1,12 @@
-"""Exact rows of the blocklist, the scan sessions and the history repair, on small made-up inputs."""
+"""Blocklists, scan sessions, pseudonyms and the history repair, on small made-up inputs."""
 
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
+import random
 
-from fwlens.operators import legacy, networks, sessions
+from fwlens.operators import legacy, networks, pseudonyms, sessions
 from fwlens.schemas import LEGACY_ACTIVITY
 
 DAY = dt.date(2024, 3, 1)
@@ -23,6 +25,39 @@ def test_smallest_cover_joins_across_16_bit_blocks(spark):
     assert [tuple(r) for r in networks.smallest_cover(every).collect()] == [("198.18.0.0/15", 2**17)]
 
 
+def test_backtest_lists_an_address_until_its_days_run_out(spark):
+    def packet(day, source, policy="drop"):
+        return (DAY + dt.timedelta(day), source, policy)
+
+    packets = [packet(0, "192.0.2.1"), packet(1, "192.0.2.2"), packet(1, "192.0.2.001"), packet(1, "10.0.0.1"),
+               packet(3, "192.0.2.2"), packet(3, "192.0.2.1", " Pass"), packet(3, "192.0.2.1", None), packet(4, "192.0.2.9", "pass")]
+    activity = spark.createDataFrame(packets, "event_date date, source string, policy string")
+    rows = networks.blocklist_backtest(activity, "Drop", [1, 2]).orderBy("event_date", "keep_days").collect()
+    assert [((r[0] - DAY).days, *r[1:]) for r in rows] == [
+        (0, 1, 0, 1, 0, 0, 0.0), (0, 2, 0, 1, 0, 0, 0.0),
+        (1, 1, 1, 2, 1, 0, 0.5), (1, 2, 1, 2, 1, 0, 0.5),
+        (3, 1, 0, 1, 0, 0, 0.0), (3, 2, 2, 1, 1, 2, 1.0)]
+
+
+def test_pseudonyms_share_exactly_the_bits_that_addresses_share(spark):
+    draw = random.Random(3)
+    numbers = [draw.getrandbits(32) for _ in range(40)]
+    numbers += [n ^ (1 << bit) for n in numbers[:3] for bit in range(32)]
+    sources = [str(ipaddress.ip_address(n)) for n in numbers]
+    rows = spark.createDataFrame([(i, s) for i, s in enumerate([*sources, "1.2.3.256", None, "001.2.3.4", "1.2.3.4"])], "i int, source string")
+
+    def names(secret):
+        return [r.source for r in pseudonyms.with_pseudonyms(rows, secret).orderBy("i").collect()]
+
+    found = names("a secret made up for this test")
+    assert found == names("a secret made up for this test") and found[-4:-2] == [None, None] and found[-2] == found[-1]
+    hidden = [int(ipaddress.ip_address(s)) for s in found[:-4]]
+    for a, x in zip(numbers, hidden):
+        for b, y in zip(numbers, hidden):
+            assert (a ^ b).bit_length() == (x ^ y).bit_length()
+    assert sum(a != b for a, b in zip(found, names("another"))) > 100
+
+
 def test_sessions_split_after_a_pause_longer_than_the_gap(spark):
     times = [(DAY, "23:50:00.000000", 22, "a"), (DAY + dt.timedelta(1), "00:20:00.000000", 22, "b"),
              (DAY + dt.timedelta(1), "00:50:00.000001", None, "a")]
