@@ -1,8 +1,8 @@
-"""Scan sessions: a source's packets across all firewalls, split where it paused."""
+"""When sources scanned: sessions split where a source paused, and alerts on many ports within a short time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fwlens.functions.clock import day_and_time_of, micros_of
@@ -46,3 +46,56 @@ def scan_sessions(packets: DataFrame, gap_minutes: int = 30) -> DataFrame:
         last_date.alias("last_date"), last_time.alias("last_time"),
         "packets", "firewalls", "ports",
     )
+
+
+def scan_alerts(packets: DataFrame, window_minutes: int = 60, min_ports: int = 5) -> DataFrame:
+    """The first packet of each source and day by which it had probed ``min_ports`` ports within the window.
+
+    ``packets`` has ``source, event_date, event_time, dpt``; those without a
+    port don't count. The window ends with the packet itself and includes
+    both ends. ``ports`` is the number of ports in it.
+
+    Time is cut into slots as long as the window, which must divide a day. At
+    any moment, the ports in the window are those already seen in this slot
+    and those whose last packet in the slot before is recent enough. So the
+    first and last packet per source, slot and port say everything, and a
+    slot has no more rows than there are ports, however busy the source.
+    """
+    if 24 * 60 % window_minutes:
+        raise ValueError("window_minutes must divide a day")
+    window = window_minutes * 60_000_000
+    slot, at = F.col("slot"), F.col("at")
+    visits = (
+        packets.where(F.col("dpt").isNotNull())
+        .select("source", "dpt", micros_of(F.col("event_date"), F.col("event_time")).alias("at"))
+        .groupBy("source", "dpt", F.floor(at / F.lit(window)).alias("slot"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+    # Each slot also gets the ports of the one before, with the moment they leave the window.
+    carried = F.struct((slot + 1).alias("slot"), F.lit(None).cast("long").alias("first"), (F.col("last") + window + 1).alias("until"))
+    own = F.struct(slot.alias("slot"), F.col("first").alias("first"), F.lit(None).cast("long").alias("until"))
+    ports = (
+        visits.select("source", "dpt", F.inline(F.array(own, carried)))
+        .groupBy("source", "slot", "dpt")
+        .agg(F.max("first").alias("first"), F.max("until").alias("until"))
+    )
+
+    def change(moment: Column, by: int, probed: bool) -> Column:
+        return F.struct(moment.alias("at"), F.lit(by).alias("by"), F.lit(probed).alias("probed"))
+
+    first, until = F.col("first"), F.col("until")
+    changes = F.array(
+        F.when(first.isNotNull(), change(first, 1, True)),
+        F.when(until.isNotNull(), change(slot * window, 1, False)),
+        F.when(until.isNotNull(), change(F.least(until, first), -1, False)),  # a port seen again counts once
+    )
+    so_far = Window.partitionBy("source", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    date, time = day_and_time_of(at)
+    return (
+        ports.select("source", "slot", F.inline(F.filter(changes, lambda c: c.isNotNull())))
+        .withColumn("ports", F.sum("by").over(so_far))
+        .where(F.col("probed") & (F.col("ports") >= min_ports))
+        .groupBy("source", date.alias("event_date"))
+        .agg(F.min_by(F.struct(time.alias("alert_time"), "ports"), at).alias("alert"))
+        .select("source", "event_date", "alert.alert_time", "alert.ports")
+    )

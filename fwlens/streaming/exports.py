@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fwlens import schemas
-from fwlens.operators import lookup, parse, reports
+from fwlens.operators import lookup, parse, reports, sessions
 from fwlens.plans.run import arrived_lines, export_packets, load_exports
 from fwlens.sources.exports import LINE_KEY, latest_deliveries
 from fwlens.sources.store import Store, path_exists
@@ -120,6 +120,48 @@ def streamed_port_counts(store: Store) -> DataFrame:
     return reports.top_ports(export_packets(store), k=None)
 
 
+# ---- alerts on scans ----------------------------------------------------------
+
+def raise_alerts(lines: DataFrame, store: Store, epoch_id: int) -> None:
+    """Write the alerts of the sources and days that one micro-batch brought news of, after it was loaded.
+
+    They take in the packets of all firewalls so far, but only of these days
+    and the one before. A later delivery may withdraw an alert; :func:`scan_alerts` has those that stand.
+    """
+    unnamed = lines.withColumn("export_name", F.lit(None).cast("string"))
+    seen = parse.packets_with_keys(parse.classify(unnamed, ["source", "event_date"])).select("source", "event_date").distinct().persist()
+    try:
+        days = seen.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
+        near = F.col("event_date").between(F.date_sub(F.lit(days["first"]).cast("date"), 1), F.lit(days["last"]).cast("date"))
+        packets = export_packets(store).where(near).join(seen.select("source").distinct(), "source", "left_semi")
+        alerts = sessions.scan_alerts(packets).join(seen, ["source", "event_date"], "left_semi")
+        _replace_epoch(alerts, f"{store.root}/raised_alerts", epoch_id)
+    finally:
+        seen.unpersist()
+
+
+def start_alerts(
+    spark: SparkSession,
+    landing: str,
+    manifest: ManifestSource,
+    store: Store,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+) -> StreamingQuery:
+    """Like :func:`start_ingest`, and write new alerts to the store's ``raised_alerts`` after each micro-batch."""
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        ingest_batch(batch, store, epoch_id)
+        load_streamed(store, manifest())
+        raise_alerts(batch, store, epoch_id)
+
+    return _run(spark, landing, files_per_trigger, checkpoint, each)
+
+
+def scan_alerts(store: Store) -> DataFrame:
+    """The alerts that stand, over the exports ingested so far, each by its latest delivery."""
+    return sessions.scan_alerts(export_packets(store))
+
+
 # ---- source registration ----------------------------------------------------
 
 def register_batch(lines: DataFrame, seen: str, epoch_id: int) -> None:

@@ -68,6 +68,24 @@ def test_sessions_split_after_a_pause_longer_than_the_gap(spark):
         ("192.0.2.1", DAY + dt.timedelta(1), "00:50:00.000001", DAY + dt.timedelta(1), "00:50:00.000001", 1, 1, 0)]
 
 
+def test_alerts_equal_a_plain_count_of_ports_in_the_last_hour(spark):
+    draw = random.Random(7)
+    start = dt.datetime(2024, 3, 1, 20)
+    packets = [(draw.choice("abc"), start + dt.timedelta(minutes=10 * draw.randrange(60), microseconds=draw.randrange(2)),
+                draw.choice([None, *range(9)])) for _ in range(250)]
+    packets += [("edge", start + dt.timedelta(minutes=m), port) for m, port in [(0, 1), (1, 2), (2, 3), (30, 4), (60, 5), (61, 5)]]
+    packets += [("late", start + dt.timedelta(minutes=m, microseconds=m), port) for m, port in [(0, 1), (1, 2), (2, 3), (30, 4), (60, 5)]]
+    expected = {}
+    for source, at, port in sorted(packets, key=lambda p: p[1]):
+        ports = {q for s, t, q in packets if s == source and q is not None and at - dt.timedelta(hours=1) <= t <= at}
+        if port is not None and len(ports) >= 5:
+            expected.setdefault((source, at.date()), (f"{at:%H:%M:%S.%f}", len(ports)))
+    assert ("edge", DAY) in expected and ("late", DAY) not in expected and len(expected) > 4
+    rows = spark.createDataFrame([(s, t.date(), f"{t:%H:%M:%S.%f}", p) for s, t, p in packets],
+                                 "source string, event_date date, event_time string, dpt int")
+    assert {(r[0], r[1]): (r[2], r[3]) for r in sessions.scan_alerts(rows).collect()} == expected
+
+
 def test_only_a_second_load_of_the_same_rows_is_repeated(spark):
     def row(i, protocol, hostname):
         return (i, "Friday", DAY, "01:00:00.000000", "R", protocol, "192.0.2.1", 22, False, hostname)

@@ -108,3 +108,28 @@ def test_a_replayed_micro_batch_changes_nothing(spark, tmp_path):
     assert [source for _, source, _ in packets(store)] == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
     registered = stream.registered_lookup(spark, seen, manifest, spark.createDataFrame([], LOOKUP))
     assert sorted(r.source for r in registered.collect()) == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
+
+
+def test_alerts_are_written_while_lines_arrive_and_withdrawn_by_a_later_delivery(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    manifest = [delivery(1, "a.csv", 0), delivery(2, "b.csv", 1)]
+
+    def ports(d, *found):
+        return [(d, i, LINE.format(src="10.0.0.7", port=port)) for i, port in enumerate(found, 1)]
+
+    steps = [ports(1, 21, 22, 23), ports(2, 23, 80, 443), ports(3, 25)]
+    standing = []
+    for lines in steps:
+        if lines[0][0] == 3:
+            manifest.append(delivery(3, "a.csv", 5))
+        spark.createDataFrame(lines, EXPORT_LINES).coalesce(1).write.parquet(str(tmp_path / f"landing/d{lines[0][0]}"))
+        query = stream.start_alerts(
+            spark, str(tmp_path / "landing/*"), lambda: spark.createDataFrame(manifest, EXPORT_FILES), store, str(tmp_path / "ckpt"))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        standing.append([(r.source, r.ports) for r in stream.scan_alerts(store).collect()])
+    assert standing == [[], [("10.0.0.7", 5)], []]
+    raised = spark.read.parquet(f"{store.root}/raised_alerts").collect()
+    assert [(r.source, r.ports, r.epoch) for r in raised] == [("10.0.0.7", 5, 1)]
