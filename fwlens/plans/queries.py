@@ -18,6 +18,7 @@ import secrets
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from fwlens import schemas
 from fwlens.operators import legacy, lookup, networks, parse, pseudonyms, registry, reports, sessions, summaries
@@ -558,20 +559,21 @@ def recheck_countries(spark: SparkSession, tables_dir: str, store_root: str | No
     each source's label before and after.
     """
     t = _tables(spark, tables_dir)
-    snapshots = LookupSnapshots(spark, f"{store_root or work_dir(spark, 'recheck_countries')}/lookup")
-    checked = registry.recheck_countries(t.lookup, t.registry, t.country_codes)
-    snapshots.write(checked, "manual", "rechecked")
+    root = store_root or work_dir(spark, "recheck_countries")
+    found = registry.recheck_countries(t.lookup, t.registry, t.country_codes)
+    write_table(found, f"{root}/rechecked_countries")
+    checked = spark.read.schema(found.schema).parquet(f"{root}/rechecked_countries")
+    LookupSnapshots(spark, f"{root}/lookup").write(checked, "manual", "rechecked")
     return checked
 
 
 def repair_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The stored packet history without the days that were loaded a second time.
 
-    The removed rows are written to ``history_repeats``, the others to
-    ``history``, which is returned as read back.
+    Both kinds of rows are written to ``history`` in one pass, those set aside
+    under ``repeated=true``; the others are returned as read back.
     """
-    root = store_root or work_dir(spark, "repair_history")
-    marked = legacy.mark_repeated_loads(_tables(spark, tables_dir).history)
-    write_table(marked.where("repeated").drop("repeated"), f"{root}/history_repeats")
-    write_table(marked.where("NOT repeated").drop("repeated"), f"{root}/history")
-    return spark.read.schema(schemas.LEGACY_ACTIVITY).parquet(f"{root}/history")
+    path = f"{store_root or work_dir(spark, 'repair_history')}/history"
+    legacy.mark_repeated_loads(_tables(spark, tables_dir).history).write.mode("overwrite").partitionBy("repeated").parquet(path)
+    marked = spark.read.schema(StructType([*schemas.LEGACY_ACTIVITY.fields, StructField("repeated", BooleanType())])).parquet(path)
+    return marked.where("NOT repeated").drop("repeated")

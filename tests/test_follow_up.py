@@ -7,6 +7,7 @@ import ipaddress
 import random
 
 from fwlens.operators import legacy, networks, pseudonyms, sessions
+from fwlens.plans import queries as q
 from fwlens.schemas import LEGACY_ACTIVITY
 
 DAY = dt.date(2024, 3, 1)
@@ -58,6 +59,15 @@ def test_pseudonyms_share_exactly_the_bits_that_addresses_share(spark):
     assert sum(a != b for a, b in zip(found, names("another"))) > 100
 
 
+def test_anonymised_activity_keeps_every_packet(spark, sf0001, scratch):
+    shared = [c for c in pseudonyms.PUBLISHED if c != "source"]
+    packets = q.load_activity(spark, sf0001, store_root=scratch)
+    found = q.anonymise_activity(spark, sf0001, secret="made up for this test")
+    assert found.columns == pseudonyms.PUBLISHED
+    assert sorted(map(repr, found.select(*shared).collect())) == sorted(map(repr, packets.select(*shared).collect()))
+    assert not {r.source for r in found.limit(50).collect()} & {None, ""}
+
+
 def test_sessions_split_after_a_pause_longer_than_the_gap(spark):
     times = [(DAY, "23:50:00.000000", 22, "a"), (DAY + dt.timedelta(1), "00:20:00.000000", 22, "b"),
              (DAY + dt.timedelta(1), "00:50:00.000001", None, "a")]
