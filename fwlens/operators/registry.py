@@ -3,10 +3,11 @@
 The registry holds one answer per network (``a.b.c.d/len``), and networks
 nest. A source takes the answer of the most specific network containing it.
 Spark has no interval join, and a range condition would plan as a nested
-loop, so the match is an equi-join: each address is expanded once per prefix
-length that occurs in the registry (at most 33) into ``(length, first
-length bits)``, which joins the registry on the same pair. The longest
-matching length then wins per source.
+loop. So the nested networks are first cut into ranges that do not overlap,
+each with the answer that holds there. Addresses and ranges then meet in one
+sorted pass over each /16 block: every address takes the last range that
+starts at or before it. There are far fewer networks than addresses, and an
+address is one row however deep the networks nest.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from fwlens.functions import ipv4
 from fwlens.functions.labels import UNKNOWN, clean_code, error_label, needs_lookup
 from fwlens.functions.text import strip_ws
 
+#: Addresses in a /16 network, the blocks in which addresses and networks are compared.
+BLOCK = 65536
+
 
 def registry_networks(registry: DataFrame) -> DataFrame:
     """Registry rows with a well-formed CIDR, with the network as a number and its length."""
@@ -86,6 +90,32 @@ def clean_country_codes(country_codes: DataFrame) -> DataFrame:
     )
 
 
+def address_ranges(registry: DataFrame) -> DataFrame:
+    """The registry's nested networks as ranges that do not overlap: ``ip, answer``.
+
+    A range begins at the number ``ip`` and ends before the next one, or with
+    its /16 block. ``answer`` (``cidr, asn_country_code, error``) is that of
+    the most specific network there, and NULL where a gap between networks
+    begins. Equal networks written differently tie-break on the smaller
+    ``cidr`` text. Networks wider than a /16 begin again in each of their
+    blocks, which adds at most 65,536 ranges in all.
+    """
+    networks = registry_networks(registry).withColumn("prefix", ipv4.prefix_of(F.col("network"), F.col("prefix_len")))
+    lengths = sorted(r["prefix_len"] for r in networks.select("prefix_len").distinct().collect())  # 33 at most
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(32) - F.col("prefix_len"))
+    first = F.col("prefix") * size
+    starts = F.explode(F.sequence(first, first + size, F.least(size, F.lit(BLOCK))))
+    tried = (
+        networks.select("prefix", "prefix_len").distinct().select(starts.alias("ip")).distinct()
+        .withColumn("prefix_len", F.explode(F.lit(lengths).cast("array<int>")))
+        .withColumn("prefix", ipv4.prefix_of(F.col("ip"), F.col("prefix_len")))
+    )
+    closest = F.when(F.col("cidr").isNotNull(), F.struct((-F.col("prefix_len")).alias("neg_len"), "cidr"))
+    return tried.join(networks, ["prefix_len", "prefix"], "left").groupBy("ip").agg(
+        F.min_by(F.when(F.col("cidr").isNotNull(), F.struct("cidr", "asn_country_code", "error")), closest).alias("answer")
+    )
+
+
 def registry_match(sources: DataFrame, registry: DataFrame) -> DataFrame:
     """For each row of ``sources``, the most specific registry network containing it.
 
@@ -94,41 +124,16 @@ def registry_match(sources: DataFrame, registry: DataFrame) -> DataFrame:
     or one no network contains. Equal networks written differently tie-break
     on the smaller ``cidr`` text.
     """
-    networks = registry_networks(registry)
-    lengths = sorted(r["prefix_len"] for r in networks.select("prefix_len").distinct().collect())
-    keyed = networks.select(
-        "prefix_len",
-        ipv4.prefix_of(F.col("network"), F.col("prefix_len")).alias("prefix"),
-        "cidr",
-        "asn_country_code",
-        "error",
-    )
-    addresses = sources.select("source").distinct().withColumn("ip", ipv4.ipv4_to_long(F.col("source")))
-    if lengths:
-        candidates = addresses.where(F.col("ip").isNotNull()).select(
-            "source",
-            "ip",
-            F.explode(F.array(*[F.lit(n) for n in lengths])).alias("prefix_len"),
-        ).withColumn("prefix", ipv4.prefix_of(F.col("ip"), F.col("prefix_len")))
-        best = (
-            candidates.join(keyed, ["prefix_len", "prefix"])
-            .groupBy("source")
-            .agg(
-                F.min_by(
-                    F.struct("cidr", "asn_country_code", "error"),
-                    F.struct((-F.col("prefix_len")).alias("neg_len"), F.col("cidr")),
-                ).alias("m")
-            )
-        )
-    else:
-        empty = F.lit(None).cast("struct<cidr:string,asn_country_code:string,error:string>")
-        best = addresses.select("source", empty.alias("m")).where(F.lit(False))
-    return addresses.join(best, "source", "left").select(
-        "source",
-        F.col("m").isNotNull().alias("matched"),
-        F.col("m.cidr").alias("cidr"),
-        F.col("m.asn_country_code").alias("asn_country_code"),
-        F.col("m.error").alias("error"),
+    ip = ipv4.ipv4_to_long(F.col("source"))
+    addresses = sources.select("source").distinct().select("source", ip.alias("ip"), F.lit(None).alias("range"))
+    ranges = address_ranges(registry).select(F.lit(None).alias("source"), "ip", F.struct("answer").alias("range"))
+    # Invalid addresses are spread over all blocks; they sort before every range and so take none.
+    block = F.coalesce(F.floor(F.col("ip") / BLOCK), F.pmod(F.xxhash64("source"), F.lit(BLOCK)))
+    so_far = Window.partitionBy("block").orderBy("ip", F.col("range").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    answer = F.last("range", ignorenulls=True).over(so_far)["answer"]
+    met = addresses.unionByName(ranges).withColumn("block", block).withColumn("answer", answer)
+    return met.where(F.col("range").isNull()).select(
+        "source", F.col("answer").isNotNull().alias("matched"), "answer.cidr", "answer.asn_country_code", "answer.error"
     )
 
 
