@@ -480,7 +480,7 @@ def reload_export(spark: SparkSession, tables_dir: str, batch: str | None = None
     chosen = exports.choose_export(t.manifest, batch)
     if chosen is not None:
         again = parse.classify_lines(t.lines, t.manifest, only=chosen)
-        loaded = spark.createDataFrame([(chosen.export_name,)], "batch_id string")
+        loaded = store.batches.loaded().where(F.col("batch_id") == F.lit(chosen.export_name))
         store.batches.replace(full_run.batch_rows(again), loaded)
     return store.activity()
 

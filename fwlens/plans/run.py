@@ -62,10 +62,7 @@ def arrived_lines(manifest: DataFrame, counts: DataFrame) -> DataFrame:
 
 def exports_to_load(store: Store, arrived: DataFrame) -> DataFrame:
     """Those of the ``arrived`` deliveries that are not loaded yet, or not with all lines they have now."""
-    loaded = store.loaded_deliveries()
-    if loaded is None:
-        return arrived
-    return arrived.join(loaded, ["export_name", "delivery_id", "n_lines"], "left_anti")
+    return arrived.join(store.loaded_deliveries(), ["export_name", "delivery_id", "n_lines"], "left_anti")
 
 
 def batch_rows(classified: DataFrame) -> dict[str, DataFrame]:
@@ -77,33 +74,39 @@ def batch_rows(classified: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def load_exports(store: Store, arrived: DataFrame, classified_lines: Callable[[DataFrame], DataFrame]) -> None:
+def load_exports(
+    store: Store,
+    arrived: DataFrame,
+    classified_lines: Callable[[DataFrame], DataFrame],
+    grown: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Bring the activity and rejects tables up to date with the ``arrived`` deliveries.
 
     Only exports whose latest delivery, or its number of lines, differs from
     what they were last loaded from are read: ``classified_lines`` gets those
-    (``export_name, delivery_id``) and returns their classified lines. Their
+    (``export_name, delivery_id, n_lines``) and returns their classified lines. Their
     packets, rejected lines and summaries replace what the store holds of these
-    exports. The loaded deliveries are recorded last, so a stop before that
-    point simply reloads the same exports.
+    exports, or are added to it for those that ``grown`` returns of them
+    (``export_name``). What each export was loaded from is recorded in the same
+    step, so a stop at any point neither loses nor repeats rows.
     """
     # Counted before parsing: lines that arrive meanwhile make the next run load the export again.
-    arriving = f"{store.loaded_path}-next"
+    arriving = f"{store.root}/arriving"
     write_table(arrived, arriving)
-    arrived = store.spark.read.parquet(arriving)
-    todo = exports_to_load(store, arrived).persist()
+    todo = exports_to_load(store, store.spark.read.parquet(arriving)).persist()
     try:
         if todo.isEmpty():
             return
+        batches = todo.withColumn("adds", F.lit(False))
+        if grown is not None:
+            batches = todo.join(grown(todo).select("export_name", F.lit(True).alias("adds")), "export_name", "left").fillna(False, "adds")
         classified = classified_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batches = todo.select(F.col("export_name").alias("batch_id"))
-            store.batches.replace(batch_rows(classified), batches)
+            store.batches.replace(batch_rows(classified), batches.withColumnRenamed("export_name", "batch_id"))
         finally:
             classified.unpersist()
     finally:
         todo.unpersist()
-    write_table(arrived, store.loaded_path)
 
 
 def load_activity(store: Store, tables: FirewallTables, include_legacy: bool = True) -> None:
@@ -154,7 +157,7 @@ def compact_activity(store: Store, keep_days: int = 90) -> DataFrame:
     affected = packets.where(old).select("batch_id").distinct()
     if not affected.isEmpty():
         store.batches.replace({"activity": packets.where(~old).join(affected, "batch_id", "left_semi")}, affected)
-    return counts.where(old)
+    return counts.where(old).groupBy(*[c for c in counts.columns if c != "hits"]).agg(F.sum("hits").alias("hits")).select(counts.columns)
 
 
 def export_packets(store: Store) -> DataFrame:

@@ -5,16 +5,15 @@ Layout under one store folder::
     activity/load=<id>/batch_id=<export>/...   packets, by export (and 'legacy')
     rejects/...                      lines set aside by the parser, likewise
     daily_counts/..., source_sketches/...      small summaries of each export, likewise
-    current_loads/v00000001/         which load of each batch counts, newest wins
+    current_loads/v00000001/         which loads of each batch count, and what they were made from; newest wins
     lookup/v00000001_<run>_<step>/   a complete lookup table
     lookup/v00000002_<run>_<step>_on00000001/   the rows that differ from version 1
-    loaded_deliveries/               the delivery each export was loaded from
     lookup_covers/<run>/             the deliveries whose sources a run's snapshots hold
     reports/<name>/                  one table per chart report
     run_summary/                     counts of the last run
 
 Reloading an export writes its rows anew and then switches to them in all
-tables at once. Parquet has no ``UPDATE`` and a table cannot be overwritten
+tables at once. Lines that come later can be added as a further load. Parquet has no ``UPDATE`` and a table cannot be overwritten
 while it is read, so each change of the lookup table is a new numbered version.
 It holds only the changed rows and names the version that it changes. A reader
 takes the newest version whose write committed (``_SUCCESS``), and a failed run
@@ -78,8 +77,12 @@ class BatchTables:
         return f"{self.root}/current_loads"
 
     def current(self) -> DataFrame:
-        """``table, batch_id, load``: where each batch of each table is stored now."""
-        schema = "table string, batch_id string, load string"
+        """``table, batch_id, load, delivery_id, n_lines``: where each batch of each table is stored now.
+
+        The last two say which delivery the batch came from and how many of
+        its lines were there, this load's included; they are null if unknown.
+        """
+        schema = "table string, batch_id string, load string, delivery_id bigint, n_lines bigint"
         for name in sorted(list_dir_names(self.spark, self._lists), reverse=True):
             if path_exists(self.spark, f"{self._lists}/{name}/_SUCCESS"):
                 return self.spark.read.schema(schema).parquet(f"{self._lists}/{name}")
@@ -102,9 +105,19 @@ class BatchTables:
         """Whether a batch was loaded, be it without rows."""
         return not self.current().where((F.col("table") == name) & (F.col("batch_id") == batch_id)).isEmpty()
 
+    def loaded(self) -> DataFrame:
+        """``batch_id, delivery_id, n_lines, loads``: the delivery each batch came from, its lines then, and in how many loads."""
+        return self.current().where(F.col("delivery_id").isNotNull()).groupBy("batch_id", "delivery_id").agg(
+            F.max("n_lines").alias("n_lines"), F.count_distinct("load").alias("loads")
+        )
+
     def replace(self, rows: Mapping[str, DataFrame], loaded: DataFrame) -> None:
         """Replace the batches that ``loaded`` lists (``batch_id``) in each table of ``rows``; leave all others.
 
+        ``loaded`` may say what a batch was made from (``delivery_id,
+        n_lines``), which is recorded in the same step. Where it has a true
+        ``adds``, the rows are added to those that the batch has already.
+
         Rows of other batches must not be given. They are rebalanced on
         ``batch_id`` first: adaptive execution splits an oversized batch into
         several tasks, and each task writes few files. Of two loads that end at
@@ -115,11 +128,16 @@ class BatchTables:
             own.select(*self.schemas[name].fieldNames()).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(
                 f"{self.root}/{name}/load={load}"
             )
-        table = F.explode(F.array(*map(F.lit, rows))).alias("table")
-        new = loaded.select("batch_id").distinct().select(table, "batch_id", F.lit(load).alias("load"))
-        listed = self.current().join(new, ["table", "batch_id"], "left_anti").select("table", "batch_id", "load").union(new)
+        current = self.current()
+        unknown = {"delivery_id": F.lit(None).cast("long"), "n_lines": F.lit(None).cast("long"), "adds": F.lit(False)}
+        new = (
+            loaded.withColumns({name: value for name, value in unknown.items() if name not in loaded.columns})
+            .select("batch_id", *unknown).distinct()
+            .withColumns({"table": F.explode(F.array(*map(F.lit, rows))), "load": F.lit(load)})
+        )
+        kept = current.join(new.where(~F.col("adds")), ["table", "batch_id"], "left_anti")
         number = max((int(name[1:]) for name in list_dir_names(self.spark, self._lists)), default=0) + 1
-        listed.coalesce(1).write.mode("errorifexists").parquet(f"{self._lists}/v{number:08d}")
+        kept.unionByName(new.drop("adds")).coalesce(1).write.mode("errorifexists").parquet(f"{self._lists}/v{number:08d}")
 
 
 @dataclass
@@ -242,36 +260,33 @@ class Store:
         return self.batches.read("rejects")
 
     def daily_counts(self) -> DataFrame:
-        """Packets by day and port, host name or policy, for all activity ever loaded."""
+        """Packets by day and port, host name or policy, for all activity ever loaded.
+
+        An export to which lines were added may have several rows for a value, to be added up.
+        """
         return self.batches.read("daily_counts")
 
     def source_sketches(self) -> DataFrame:
         """A small summary of each export's distinct sources."""
-        return self.batches.read("source_sketches")
+        return self.batches.read("source_sketches").groupBy("batch_id").agg(F.hll_union_agg("sketch").alias("sketch"))
 
     @property
     def lookup(self) -> LookupSnapshots:
         return LookupSnapshots(self.spark, f"{self.root}/lookup")
 
-    @property
-    def loaded_path(self) -> str:
-        return f"{self.root}/loaded_deliveries"
-
     def covered_path(self, run_id: str) -> str:
         return f"{self.root}/lookup_covers/{run_id}"
 
-    def _deliveries(self, path: str) -> DataFrame | None:
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            return None
-        return self.spark.read.schema("export_name string, delivery_id bigint, n_lines bigint").parquet(path)
-
-    def loaded_deliveries(self) -> DataFrame | None:
+    def loaded_deliveries(self) -> DataFrame:
         """``export_name, delivery_id, n_lines``: the delivery each export was last loaded from, and its lines then."""
-        return self._deliveries(self.loaded_path)
+        return self.batches.loaded().select(F.col("batch_id").alias("export_name"), "delivery_id", "n_lines")
 
     def covered_deliveries(self, run_id: str) -> DataFrame | None:
         """Like :meth:`loaded_deliveries`, as it was when the run registered the sources of all these exports."""
-        return self._deliveries(self.covered_path(run_id))
+        path = self.covered_path(run_id)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        return self.spark.read.schema("export_name string, delivery_id bigint, n_lines bigint").parquet(path)
 
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"

@@ -9,10 +9,10 @@ or after the lines, so the stream decides nothing by it for good:
   stored whole, as its own partition (``epoch=<id>``). A micro-batch replayed
   after a failure rewrites exactly its partition, so restarts never lose or
   duplicate rows;
-* then the store's activity and rejects tables are brought up to date: every
-  export whose latest delivery, or its number of arrived lines, changed is
-  loaded again from the parsed lines. Stored reports and batch runs
-  therefore see streamed packets like any others;
+* then the store's activity and rejects tables are brought up to date: lines
+  that continue an export are added to it, and an export with another latest
+  delivery, or with lines out of order, is loaded again from the parsed lines.
+  Stored reports and batch runs therefore see streamed packets like any others;
 * :func:`load_streamed` does that last step on its own, for a manifest row
   that arrives when no more lines do.
 
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +36,8 @@ from fwlens.sources.exports import LINE_KEY, latest_deliveries
 from fwlens.sources.store import Store, path_exists
 
 ManifestSource = Callable[[], DataFrame]
+#: After so many additions to an export, it is loaded as a whole again.
+MERGE_AFTER = 20
 
 
 def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -66,32 +68,72 @@ def _run(
 # ---- packets and rejected lines ---------------------------------------------
 
 def ingest_batch(lines: DataFrame, store: Store, epoch_id: int) -> None:
-    """Store one micro-batch: its parsed lines, and how many lines of each delivery it held."""
+    """Store one micro-batch: its parsed lines, and how many and which lines of each delivery it held."""
     unnamed = lines.withColumn("export_name", F.lit(None).cast("string"))
     _replace_epoch(parse.classify(unnamed).drop("batch_id"), f"{store.root}/streamed_lines", epoch_id)
-    counts = lines.groupBy("delivery_id").agg(F.count("*").alias("n_lines"))
+    counts = lines.groupBy("delivery_id").agg(
+        F.count("*").alias("n_lines"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
+    )
     _replace_epoch(counts, f"{store.root}/streamed_counts", epoch_id)
 
 
+def lines_to_load(counts: DataFrame, todo: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Which micro-batches hold the lines to load of each export in ``todo``: ``export_name, delivery_id, epoch, adds``.
+
+    If all lines that came since the export was loaded follow those that it
+    has, only these are needed, and ``adds`` is true. Otherwise the export is
+    loaded as a whole. So it is after ``MERGE_AFTER`` additions, which puts its
+    small files together. ``counts`` has the lines of each delivery and
+    micro-batch, ``loaded`` is :meth:`BatchTables.loaded`.
+    """
+    before = loaded.select(F.col("batch_id").alias("export_name"), "delivery_id", F.col("n_lines").alias("n_loaded"), "loads")
+    parts = counts.join(todo.select("export_name", "delivery_id"), "delivery_id").join(
+        before, ["export_name", "delivery_id"], "left"
+    )
+    export = Window.partitionBy("export_name", "delivery_id")
+    is_new = F.coalesce(F.sum("n_lines").over(export.orderBy("epoch")) > F.col("n_loaded"), F.lit(True))
+    new, old = F.col("is_new"), ~F.col("is_new")
+    continues = (
+        (F.min(F.when(new, F.col("first_line"))).over(export) > F.max(F.when(old, F.col("last_line"))).over(export))
+        & (F.sum(F.when(old, F.col("n_lines"))).over(export) == F.col("n_loaded"))
+        & (F.col("loads") <= MERGE_AFTER)
+    )
+    return (
+        parts.withColumn("is_new", is_new)
+        .withColumn("adds", F.coalesce(continues, F.lit(False)))
+        .where(new | ~F.col("adds"))
+        .select("export_name", "delivery_id", "epoch", "adds")
+    )
+
+
 def load_streamed(store: Store, manifest: DataFrame) -> None:
     """Bring the activity and rejects tables up to date with all streamed lines under ``manifest``.
 
-    Only the micro-batches that hold lines of a changed export are read: the
-    join on ``epoch`` prunes the other partitions.
+    Only the folders of the micro-batches that :func:`lines_to_load` names are opened.
     """
     spark = store.spark
     if not path_exists(spark, f"{store.root}/streamed_counts"):
         return
-    counts = spark.read.parquet(f"{store.root}/streamed_counts")
-    parsed = spark.read.parquet(f"{store.root}/streamed_lines")
+    counts = spark.read.schema(
+        "delivery_id bigint, n_lines bigint, first_line bigint, last_line bigint, epoch bigint"
+    ).parquet(f"{store.root}/streamed_counts")
+    loaded = store.batches.loaded()
 
     def classified_lines(todo: DataFrame) -> DataFrame:
-        wanted = counts.join(todo.select("delivery_id", F.col("export_name").alias("batch_id")), "delivery_id")
-        rows = parsed.join(wanted.drop("n_lines"), ["epoch", "delivery_id"]).drop("epoch")
+        wanted = lines_to_load(counts, todo, loaded)
+        folder = f"{store.root}/streamed_lines"
+        folders = [f"{folder}/epoch={row.epoch}" for row in wanted.select("epoch").distinct().collect()]
+        # Without lines to load, any micro-batch tells the columns.
+        parsed = spark.read.option("basePath", folder).parquet(*(folders or [folder]))
+        exports = wanted.select("epoch", "delivery_id", F.col("export_name").alias("batch_id"))
+        rows = parsed.join(exports, ["epoch", "delivery_id"]).drop("epoch")
         return rows.distinct()  # copies of a line may have come in different micro-batches
 
     per_delivery = counts.groupBy("delivery_id").agg(F.sum("n_lines").alias("n_lines"))
-    load_exports(store, arrived_lines(manifest, per_delivery), classified_lines)
+    load_exports(
+        store, arrived_lines(manifest, per_delivery), classified_lines,
+        grown=lambda todo: lines_to_load(counts, todo, loaded).where("adds").select("export_name").distinct(),
+    )
 
 
 def start_ingest(

@@ -82,6 +82,33 @@ def test_copies_of_a_line_in_two_micro_batches_count_once(spark, tmp_path):
     assert [tuple(r) for r in stream.streamed_port_counts(store).collect()] == [(22, 1)]
 
 
+def test_lines_that_continue_an_export_are_added_and_others_load_it_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream, "MERGE_AFTER", 2)
+    store = Store(spark, str(tmp_path / "store"))
+    manifest = spark.createDataFrame(MANIFESTS[0][:1], EXPORT_FILES)
+
+    def arrive(epoch, *numbers):
+        lines = [(1, n, LINE.format(src=f"10.0.0.{n}", port=n)) for n in numbers] + [(1, numbers[0], LINE.format(src=f"10.0.0.{numbers[0]}", port=numbers[0]))]
+        stream.ingest_batch(spark.createDataFrame(lines, EXPORT_LINES), store, epoch)
+        for _ in range(2):  # loading twice changes nothing
+            stream.load_streamed(store, manifest)
+        current = store.batches.current().where("table = 'activity'")
+        assert {r.n_lines for r in store.batches.loaded().collect()} == {sum(r.n_lines for r in spark.read.parquet(f"{store.root}/streamed_counts").collect())}
+        return {r.load for r in current.collect()}
+
+    first = arrive(0, 10, 11)
+    second = arrive(1, 12, 13)
+    assert len(second) == 2 and first < second  # what was loaded stays in place
+    assert packets(store) == [("a.csv", f"10.0.0.{n}", n) for n in (10, 11, 12, 13)]
+    out_of_order = arrive(2, 5, 12)
+    assert len(out_of_order) == 1 and not out_of_order & second
+    assert sorted(port for *_, port in packets(store)) == [5, 10, 11, 12, 13]
+    assert [len(arrive(epoch, 17 + epoch)) for epoch in (3, 4, 5)] == [2, 3, 1]  # put together after two additions
+    assert sorted(port for *_, port in packets(store)) == [5, 10, 11, 12, 13, 20, 21, 22]
+    assert store.daily_counts().where("field = 'dpt'").groupBy().sum("hits").first()[0] == 8
+    assert store.source_sketches().count() == 1
+
+
 def test_registration_adds_each_new_source_of_a_latest_delivery_once(spark, tmp_path):
     known = spark.createDataFrame([("10.0.0.1", "Land AA")], LOOKUP)
     seen = str(tmp_path / "seen")
