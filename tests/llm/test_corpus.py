@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fwlens.llm import (
-    mixing, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, tokens, top_k, toxicity,
+    fingerprints, mixing, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, tokens, top_k,
+    toxicity,
 )
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -179,6 +180,19 @@ def test_repeats_equal_brute_force(docs, empty):
     assert repeats.difference_cover(repeats.COVER, repeats.PERIOD)
 
 
+def test_different_passages_with_equal_fingerprints_stay(spark):
+    # Made up for the test: swapping the letters of each pair leaves the polynomial fingerprint as it is.
+    block = lambda a, b: "".join((a, b)[i.bit_count() % 2] for i in range(32))
+    one = "".join(block(a, b) for a, b in ("2I", "us", "w;", "Y8")) + "z" * 72
+    other = "".join(block(b, a) for a, b in ("2I", "us", "w;", "Y8")) + "z" * 72
+    data, bounds = fingerprints.joined([one.encode(), other.encode()])
+    same = fingerprints.of_spans(fingerprints.running_sums(data), bounds[:-1], bounds[1:])
+    assert one != other and same[0] == same[1]
+    texts = [one, other, one[:-1] + "!", other[:-1] + "!"]  # almost whole copies, so that all places are looked at
+    cut = repeats.without_repeats(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    assert {r.doc_id: bytes(r.kept).decode() for r in cut.collect()} == dict(enumerate(texts))
+
+
 def test_near_duplicates_and_one_of_each(docs, empty):
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert found[43].class_id == found[0].class_id == 0 and found[43].n_links == 1
