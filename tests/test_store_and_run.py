@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fwlens import schemas
 from fwlens.operators import lookup, registry
 from fwlens.plans import run as full_run
 from fwlens.sources.store import LookupSnapshots, Store
@@ -225,3 +226,12 @@ def test_a_load_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch)
     monkeypatch.undo()
     full_run.load_activity(store, changed)
     assert batch_counts(store.activity()) == {"a.csv": 1, "b.csv": 1}
+
+
+def test_files_of_a_load_follow_from_its_size_not_from_the_number_of_exports(spark, scratch):
+    store = Store(spark, f"{scratch}/store")
+    batches = spark.range(300).select(F.format_string("export-%d.csv", "id").alias("batch_id"))
+    rejects = batches.select("batch_id", *(F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REJECTS if f.name != "batch_id"))
+    store.batches.replace({"rejects": rejects}, batches)
+    assert store.rejects().count() == 300
+    assert len(store.rejects().inputFiles()) <= 8
