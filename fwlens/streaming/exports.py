@@ -164,18 +164,18 @@ def streamed_port_counts(store: Store) -> DataFrame:
 
 # ---- alerts on scans ----------------------------------------------------------
 
-def raise_alerts(lines: DataFrame, store: Store, epoch_id: int) -> None:
+def raise_alerts(store: Store, epoch_id: int) -> None:
     """Write the alerts of the sources and days that one micro-batch brought news of, after it was loaded.
 
-    They take in the packets of all firewalls so far, but only of these days
-    and the one before. A later delivery may withdraw an alert; :func:`scan_alerts` has those that stand.
+    They take in the packets of all firewalls so far, but only of each source's
+    days in the micro-batch and the ones before. Its lines were parsed when it was stored.
+    A later delivery may withdraw an alert; :func:`scan_alerts` has those that stand.
     """
-    unnamed = lines.withColumn("export_name", F.lit(None).cast("string"))
-    seen = parse.packets_with_keys(parse.classify(unnamed, ["source", "event_date"])).select("source", "event_date").distinct().persist()
+    parsed = store.spark.read.parquet(f"{store.root}/streamed_lines/epoch={epoch_id}")
+    seen = parse.packets_with_keys(parsed).select("source", "event_date").distinct().persist()
     try:
-        days = seen.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
-        near = F.col("event_date").between(F.date_sub(F.lit(days["first"]).cast("date"), 1), F.lit(days["last"]).cast("date"))
-        packets = export_packets(store).where(near).join(seen.select("source").distinct(), "source", "left_semi")
+        days = F.explode(F.array("event_date", F.date_sub("event_date", 1))).alias("event_date")
+        packets = export_packets(store).join(seen.select("source", days), ["source", "event_date"], "left_semi")
         alerts = sessions.scan_alerts(packets).join(seen, ["source", "event_date"], "left_semi")
         _replace_epoch(alerts, f"{store.root}/raised_alerts", epoch_id)
     finally:
@@ -194,7 +194,7 @@ def start_alerts(
     def each(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(batch, store, epoch_id)
         load_streamed(store, manifest())
-        raise_alerts(batch, store, epoch_id)
+        raise_alerts(store, epoch_id)
 
     return _run(spark, landing, files_per_trigger, checkpoint, each)
 
