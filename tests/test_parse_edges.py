@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from fwlens.operators import parse
 from fwlens.plans import queries as q
 from helpers import lines_table, write_tables
 
@@ -102,3 +104,12 @@ def test_per_field_queries_cover_lines_with_three_or_more_fields(spark, edge_dir
     times = by_line(q.parse_event_datetime(spark, edge_dir))
     assert times[13].event_date is None and times[14].event_time is None
     assert times[17].event_date == dt.date(2024, 3, 1) and times[17].event_time == "13:02:03.400000"
+
+
+def test_copies_are_removed_alike_when_their_keys_are_known(spark):
+    rows = [(1, no, line) for no, line in enumerate(EDGE_LINES, 1)] + [(1, 1, EDGE_LINES[0])] * 3 + [(1, 9, EDGE_LINES[8])]
+    lines = spark.createDataFrame(rows, "delivery_id bigint, line_no bigint, line string").repartition(3)
+    chosen = lines.withColumn("export_name", F.lit("a"))
+    known = parse.classify(chosen, repeated=parse.repeated_keys(lines))
+    assert known.count() == len(EDGE_LINES)
+    assert sorted(map(str, known.collect())) == sorted(map(str, parse.classify(chosen).collect()))
