@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fwlens import schemas
 from fwlens.operators import lookup, parse, reports, sessions
-from fwlens.plans.run import arrived_lines, export_packets, load_exports
+from fwlens.plans.run import arrived_lines, export_packets, load_exports, stored_repeated_keys
 from fwlens.sources.exports import LINE_KEY, latest_deliveries
 from fwlens.sources.store import Store, path_exists
 
@@ -70,7 +70,8 @@ def _run(
 def ingest_batch(lines: DataFrame, store: Store, epoch_id: int) -> None:
     """Store one micro-batch: its parsed lines, and how many and which lines of each delivery it held."""
     unnamed = lines.withColumn("export_name", F.lit(None).cast("string"))
-    _replace_epoch(parse.classify(unnamed).drop("batch_id"), f"{store.root}/streamed_lines", epoch_id)
+    repeated = stored_repeated_keys(store, lines)
+    _replace_epoch(parse.classify(unnamed, repeated=repeated).drop("batch_id"), f"{store.root}/streamed_lines", epoch_id)
     counts = lines.groupBy("delivery_id").agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
     )
@@ -122,17 +123,21 @@ def load_streamed(store: Store, manifest: DataFrame) -> None:
     def classified_lines(todo: DataFrame) -> DataFrame:
         wanted = lines_to_load(counts, todo, loaded)
         folder = f"{store.root}/streamed_lines"
-        folders = [f"{folder}/epoch={row.epoch}" for row in wanted.select("epoch").distinct().collect()]
+        parts = wanted.withColumn("parts", F.count("*").over(Window.partitionBy("delivery_id")))
+        epochs = parts.groupBy("epoch").agg(F.max("parts").alias("parts")).collect()
+        folders = [f"{folder}/epoch={row.epoch}" for row in epochs]
         # Without lines to load, any micro-batch tells the columns.
         parsed = spark.read.option("basePath", folder).parquet(*(folders or [folder]))
         exports = wanted.select("epoch", "delivery_id", F.col("export_name").alias("batch_id"))
         rows = parsed.join(exports, ["epoch", "delivery_id"]).drop("epoch")
-        return rows.distinct()  # copies of a line may have come in different micro-batches
+        # Each micro-batch holds a line once, but copies may have come in different ones.
+        return rows.distinct() if any(row.parts > 1 for row in epochs) else rows
 
     per_delivery = counts.groupBy("delivery_id").agg(F.sum("n_lines").alias("n_lines"))
     load_exports(
         store, arrived_lines(manifest, per_delivery), classified_lines,
         grown=lambda todo: lines_to_load(counts, todo, loaded).where("adds").select("export_name").distinct(),
+        stored=True,
     )
 
 
