@@ -24,6 +24,7 @@ and the lookup table when the registered table is read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from fwlens import schemas
 from fwlens.operators import lookup, parse, reports, sessions
 from fwlens.plans.run import arrived_lines, export_packets, load_exports, stored_repeated_keys
 from fwlens.sources.exports import LINE_KEY, latest_deliveries
-from fwlens.sources.store import Store, path_exists
+from fwlens.sources.store import Store, path_exists, write_table
 
 ManifestSource = Callable[[], DataFrame]
 #: After so many additions to an export, it is loaded as a whole again.
@@ -120,8 +121,15 @@ def load_streamed(store: Store, manifest: DataFrame) -> None:
     ).parquet(f"{store.root}/streamed_counts")
     loaded = store.batches.loaded()
 
+    @cache
+    def parts_to_load(todo: DataFrame) -> DataFrame:
+        """:func:`lines_to_load`, stored, so that it is worked out only once."""
+        parts, path = lines_to_load(counts, todo, loaded), f"{store.root}/parts_to_load"
+        write_table(parts, path)
+        return spark.read.schema(parts.schema).parquet(path)
+
     def classified_lines(todo: DataFrame) -> DataFrame:
-        wanted = lines_to_load(counts, todo, loaded)
+        wanted = parts_to_load(todo)
         folder = f"{store.root}/streamed_lines"
         parts = wanted.withColumn("parts", F.count("*").over(Window.partitionBy("delivery_id")))
         epochs = parts.groupBy("epoch").agg(F.max("parts").alias("parts")).collect()
@@ -129,14 +137,15 @@ def load_streamed(store: Store, manifest: DataFrame) -> None:
         # Without lines to load, any micro-batch tells the columns.
         parsed = spark.read.option("basePath", folder).parquet(*(folders or [folder]))
         exports = wanted.select("epoch", "delivery_id", F.col("export_name").alias("batch_id"))
-        rows = parsed.join(exports, ["epoch", "delivery_id"]).drop("epoch")
+        # A short row for each export. With few columns, Spark may take the lines for the smaller side and send these.
+        rows = parsed.join(F.broadcast(exports), ["epoch", "delivery_id"]).drop("epoch")
         # Each micro-batch holds a line once, but copies may have come in different ones.
         return rows.distinct() if any(row.parts > 1 for row in epochs) else rows
 
     per_delivery = counts.groupBy("delivery_id").agg(F.sum("n_lines").alias("n_lines"))
     load_exports(
         store, arrived_lines(manifest, per_delivery), classified_lines,
-        grown=lambda todo: lines_to_load(counts, todo, loaded).where("adds").select("export_name").distinct(),
+        grown=lambda todo: parts_to_load(todo).where("adds").select("export_name").distinct(),
         stored=True,
     )
 

@@ -160,3 +160,23 @@ def test_alerts_are_written_while_lines_arrive_and_withdrawn_by_a_later_delivery
     assert standing == [[], [("10.0.0.7", 5)], []]
     raised = spark.read.parquet(f"{store.root}/raised_alerts").collect()
     assert [(r.source, r.ports, r.epoch) for r in raised] == [("10.0.0.7", 5, 1)]
+
+
+def test_parsed_lines_are_not_sent_around_to_find_their_export(spark, tmp_path, monkeypatch):
+    plans, load_exports = [], stream.load_exports
+
+    def load(store, arrived, classified_lines, **options):
+        def classified(todo):
+            rows = classified_lines(todo)
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return rows
+        load_exports(store, arrived, classified, **options)
+
+    monkeypatch.setattr(stream, "load_exports", load)
+    store = Store(spark, str(tmp_path / "store"))
+    stream.ingest_batch(spark.createDataFrame(LINES[1] + LINES[2], EXPORT_LINES), store, 0)
+    stream.load_streamed(store, spark.createDataFrame(MANIFESTS[0], EXPORT_FILES))
+    assert packets(store) == [("a.csv", "10.0.0.1", 22), ("b.csv", "10.0.0.2", 80), ("b.csv", "10.0.0.3", 80)]
+    joins = [line for line in plans[0].splitlines() if "Join" in line]
+    # The lines are on the left.
+    assert "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]
