@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fwlens.functions import clock, packet
 from fwlens.operators import parse
 from fwlens.plans import queries as q
 from helpers import lines_table, write_tables
@@ -113,3 +114,26 @@ def test_copies_are_removed_alike_when_their_keys_are_known(spark):
     known = parse.classify(chosen, repeated=parse.repeated_keys(lines))
     assert known.count() == len(EDGE_LINES)
     assert sorted(map(str, known.collect())) == sorted(map(str, parse.classify(chosen).collect()))
+
+
+def test_each_field_searches_the_message_once(spark):
+    messages = spark.createDataFrame([("2024 1:02:03.4 PM [A]IN=eth0 SRC=203.0.113.1 PROTO=UDP DPT=53",)], "message string")
+    for field in (packet.policy, packet.protocol, packet.dest_port):
+        plan = messages.select(field(F.col("message")).alias("found"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract") == 1
+
+
+@pytest.mark.parametrize(("opening", "time"), [
+    ("2024 12:59:59.9 am", "00:59:59.900000"), ("\t2024\t01:00:00.123456\tPM [A]", "13:00:00.123456"),
+    ("2024 0:00:00.1 AM", None), ("2024 13:00:00.1 AM", None), ("2024 1:60:00.1 AM", None), ("2024 1:00:60.1 AM", None),
+    ("2024 1:00:00 AM", None), ("20241:00:00.1 AM", None), ("", None),
+])
+def test_clock(spark, opening, time):
+    assert spark.createDataFrame([(opening,)], "message string").select(clock.event_time(F.col("message"))).first()[0] == time
+
+
+@pytest.mark.parametrize(("text", "found"), [
+    ("DF", True), ("A DF\tB", True), ("PDF DFX DF", True), ("PDF", False), ("DFX", False), ("A DF,", False), ("(DF)", False), ("df", False),
+])
+def test_dont_fragment(spark, text, found):
+    assert spark.createDataFrame([(text,)], "message string").select(packet.dont_fragment(F.col("message"))).first()[0] == found
